@@ -10,10 +10,13 @@ by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketlens.operators import (bottlenecks, distributions, insights, profile, questions,
-                                  resolution, team, trends)
-from ticketlens.sources.tables import read_tickets
+                                  resolution, team, trends, versions)
+from ticketlens.session import work_path
+from ticketlens.sources import exports, staging, storage
+from ticketlens.sources.tables import read_export_files, read_ticket_updates, read_tickets
 
 AS_OF = bottlenecks.DEFAULT_AS_OF
 
@@ -318,3 +321,117 @@ insight_overloaded_assignee = _rule_job("overloaded_assignee")
 def insights_list(spark, tables_dir):
     """Every fired rule in report order, the first five marked for the summary."""
     return insights.insights(_t(spark, tables_dir), AS_OF)
+
+
+# Exports, staging and versions. These jobs persist tables below the shared
+# folder named by ``spark.checkpoint.dir`` (one folder per job and input).
+def land_exports(spark, tables_dir) -> str:
+    """Write the export rows as CSV files (unchanged bytes); return their folder."""
+    folder = work_path(spark, "exports", tables_dir) + "/files"
+    exports.land_export_files(read_export_files(spark, tables_dir), folder).agg(
+        F.count(F.lit(1))).collect()
+    return folder
+
+
+def csv_ingest(spark, tables_dir):
+    """Typed ticket records of every export file, bound by normalized header."""
+    return exports.csv_ingest(spark, land_exports(spark, tables_dir))
+
+
+def normalize_headers(spark, tables_dir):
+    """Each export file's header columns with their normalized names."""
+    return exports.normalize_headers(read_export_files(spark, tables_dir))
+
+
+def date_parse_report(spark, tables_dir):
+    """Missing, parsed and failed timestamp fields per file and column."""
+    fields, files = exports.read_export_fields(spark, land_exports(spark, tables_dir))
+    return exports.date_parse_report(fields, files)
+
+
+def validate_exports(spark, tables_dir):
+    """Split export records into a clean table and a quarantine table with reasons.
+
+    Returns the paths of the two tables and the counts read, accepted and
+    quarantined.
+    """
+    fields, _ = exports.read_export_fields(spark, land_exports(spark, tables_dir))
+    checked = exports.validate_records(fields)
+    root = work_path(spark, "validated", tables_dir)
+    clean = storage.write_version(exports.accepted(checked), f"{root}/accepted")
+    bad = storage.write_version(exports.quarantined(checked), f"{root}/quarantine")
+    counts = spark.read.parquet(clean).count(), spark.read.parquet(bad).count()
+    summary = {"read": counts[0] + counts[1], "accepted": counts[0], "quarantined": counts[1]}
+    storage.write_json(spark, f"{root}/_COUNTS.json", summary)
+    return {"accepted_path": clean, "quarantine_path": bad, "counts": summary}
+
+
+def export_validation(spark, tables_dir):
+    """Quarantined export records with the first reason they fail."""
+    return spark.read.parquet(validate_exports(spark, tables_dir)["quarantine_path"])
+
+
+def profile_size(spark, tables_dir):
+    """Size on storage and exact record count of the landed exports."""
+    folder = land_exports(spark, tables_dir)
+    size = sum(f["size"] for f in storage.list_files(spark, folder))
+    records = exports.csv_ingest(spark, folder).agg(F.count(F.lit(1))).scalar()
+    return spark.range(1).select(
+        F.lit(size).cast("long").alias("size_bytes"),
+        (F.lit(size) / F.lit(float(1 << 20))).alias("size_mb"),
+        (F.lit(size) / F.lit(float(1 << 30))).alias("size_gb"),
+        records.alias("row_count"),
+        (F.lit(size) / F.lit(float(1 << 30)) > 1).alias("staging_advised"))
+
+
+def stage_tickets(spark, tables_dir):
+    """Convert the exports into a staged Parquet table and read it back."""
+    return staging.stage_tickets(spark, land_exports(spark, tables_dir),
+                                 work_path(spark, "staged", tables_dir))
+
+
+def load_staged_tickets(spark, tables_dir):
+    """Tickets through the staged copy (staging forced), reusing a current copy."""
+    return staging.load_staged_tickets(spark, land_exports(spark, tables_dir), mode="forced",
+                                       staged_root=work_path(spark, "staged", tables_dir))
+
+
+def incremental_export_load(spark, tables_dir):
+    """Append export files in arrival order and return the load log."""
+    folder = land_exports(spark, tables_dir)
+    files = read_export_files(spark, tables_dir).select("file_name", "exported_at")
+    return staging.incremental_export_load(spark, files, folder,
+                                           work_path(spark, "incremental", tables_dir))
+
+
+def _merge_in_place(spark, root: str, initial: DataFrame, merge) -> DataFrame:
+    current = storage.read_version(spark, root)
+    merged = merge(initial if current is None else current)
+    return spark.read.parquet(storage.write_version(merged, root))
+
+
+def ticket_dedup(spark, tables_dir):
+    """One current row per issue, written as the deduplicated table."""
+    root = work_path(spark, "deduplicated", tables_dir)
+    path = storage.write_version(versions.ticket_dedup(_t(spark, tables_dir)), root)
+    return spark.read.parquet(path)
+
+
+def duplicate_issue_keys(spark, tables_dir):
+    """Issue keys in more than one staged row."""
+    return versions.duplicate_issue_keys(_t(spark, tables_dir))
+
+
+def ticket_upsert(spark, tables_dir):
+    """The update feed merged into the staged tickets, newest version per issue."""
+    feed = read_ticket_updates(spark, tables_dir)
+    return _merge_in_place(spark, work_path(spark, "upserted", tables_dir), _t(spark, tables_dir),
+                           lambda staged: versions.ticket_upsert(staged, feed))
+
+
+def export_merge(spark, tables_dir):
+    """Accepted export records upserted into the staged tickets by issue key."""
+    accepted = spark.read.parquet(validate_exports(spark, tables_dir)["accepted_path"])
+    files = read_export_files(spark, tables_dir).select("file_name", "exported_at")
+    return _merge_in_place(spark, work_path(spark, "merged", tables_dir), _t(spark, tables_dir),
+                           lambda staged: versions.export_merge(staged, accepted, files))

@@ -7,7 +7,9 @@ from helpers import assert_same_rows, duckdb_rows
 
 from ticketlens import jobs
 from ticketlens.operators import (bottlenecks, distributions, profile, questions, resolution, team,
-                                  trends)
+                                  trends, versions)
+from ticketlens.sources import exports
+from ticketlens.streaming import monthly_volume, ticket_state
 
 CASES = {
     "issue_type_distribution": (jobs.issue_type_distribution, distributions.ISSUE_TYPE_DISTRIBUTION_SQL),
@@ -58,6 +60,14 @@ CASES = {
     "profile_date_range": (jobs.profile_date_range, profile.PROFILE_DATE_RANGE_SQL),
     "headline_metrics": (jobs.headline_metrics, profile.HEADLINE_METRICS_SQL),
     "preview_rows": (jobs.preview_rows, profile.PREVIEW_ROWS_SQL),
+    "normalize_headers": (jobs.normalize_headers, exports.NORMALIZE_HEADERS_SQL),
+    "ticket_dedup": (jobs.ticket_dedup, versions.TICKET_DEDUP_SQL),
+    "duplicate_issue_keys": (jobs.duplicate_issue_keys, versions.DUPLICATE_ISSUE_KEYS_SQL),
+    "ticket_upsert": (jobs.ticket_upsert, versions.TICKET_UPSERT_SQL),
+    "streaming_ticket_state": (jobs.streaming_ticket_state, ticket_state.STREAMING_TICKET_STATE_SQL),
+    "streaming_status_counts": (jobs.streaming_status_counts, ticket_state.STREAMING_STATUS_COUNTS_SQL),
+    "streaming_monthly_volume": (jobs.streaming_monthly_volume,
+                                 monthly_volume.STREAMING_MONTHLY_VOLUME_SQL),
 }
 
 # Two-decimal results may differ by one unit in the last place when a value

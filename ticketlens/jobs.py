@@ -17,6 +17,9 @@ from ticketlens.operators import (bottlenecks, distributions, insights, profile,
 from ticketlens.session import work_path
 from ticketlens.sources import exports, staging, storage
 from ticketlens.sources.tables import read_export_files, read_ticket_updates, read_tickets
+from ticketlens.streaming import monthly_volume as monthly_volume_stream
+from ticketlens.streaming import ticket_state
+from ticketlens.streaming.feeds import read_stream
 
 AS_OF = bottlenecks.DEFAULT_AS_OF
 
@@ -435,3 +438,34 @@ def export_merge(spark, tables_dir):
     files = read_export_files(spark, tables_dir).select("file_name", "exported_at")
     return _merge_in_place(spark, work_path(spark, "merged", tables_dir), _t(spark, tables_dir),
                            lambda staged: versions.export_merge(staged, accepted, files))
+
+
+# Streaming. Each job runs its stream until the available input is processed
+# (a restart resumes from the checkpoint) and returns the table it maintains.
+def _stream_dirs(spark, kind: str, tables_dir: str) -> tuple[str, str]:
+    root = work_path(spark, f"stream-{kind}", tables_dir)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def streaming_ticket_state(spark, tables_dir):
+    """Current version of every issue from the update feed read as a stream."""
+    table, checkpoint = _stream_dirs(spark, "ticket-state", tables_dir)
+    feed = read_stream(spark, tables_dir, "ticket_updates")
+    ticket_state.ticket_state_query(feed, table, checkpoint).awaitTermination()
+    return ticket_state.read_ticket_state(spark, table, read_ticket_updates(spark, tables_dir))
+
+
+def streaming_status_counts(spark, tables_dir):
+    """Issues per current status, kept from the update feed read as a stream."""
+    table, checkpoint = _stream_dirs(spark, "status-counts", tables_dir)
+    feed = read_stream(spark, tables_dir, "ticket_updates")
+    ticket_state.status_count_query(feed, table, checkpoint).awaitTermination()
+    return ticket_state.read_status_counts(spark, table)
+
+
+def streaming_monthly_volume(spark, tables_dir):
+    """Tickets per creation month with the ticket table read as a stream."""
+    table, checkpoint = _stream_dirs(spark, "monthly-volume", tables_dir)
+    tickets = read_stream(spark, tables_dir, "tickets")
+    monthly_volume_stream.monthly_volume_query(tickets, table, checkpoint).awaitTermination()
+    return monthly_volume_stream.read_monthly_volume(spark, table)

@@ -267,3 +267,14 @@ def quarantined(checked: DataFrame) -> DataFrame:
 def accepted(checked: DataFrame) -> DataFrame:
     """Good records, typed."""
     return type_records(checked.where(F.col("reason").isNull()).drop("reason"))
+
+
+# Reference SQL (DuckDB) over a view named ``export_files``.
+NORMALIZE_HEADERS_SQL = """
+WITH h AS (SELECT file_name,
+                  string_split(regexp_replace(split_part(content, chr(10), 1), chr(13) || '$', ''), ',')
+                  AS names FROM export_files)
+SELECT file_name, CAST(i AS INTEGER) AS position, names[i] AS source_header,
+       regexp_replace(names[i], '[ /-]', '_', 'g') AS column_name
+FROM h, range(1, len(names) + 1) r(i)
+"""

@@ -6,8 +6,8 @@ import pytest
 from helpers import assert_same_rows, duckdb_rows
 
 from ticketlens import jobs
-from ticketlens.operators import (bottlenecks, distributions, profile, questions, resolution, team,
-                                  trends, versions)
+from ticketlens.operators import (bottlenecks, distributions, prepare, profile, questions, resolution,
+                                  team, trends, versions)
 from ticketlens.sources import exports
 from ticketlens.streaming import monthly_volume, ticket_state
 
@@ -68,6 +68,7 @@ CASES = {
     "streaming_status_counts": (jobs.streaming_status_counts, ticket_state.STREAMING_STATUS_COUNTS_SQL),
     "streaming_monthly_volume": (jobs.streaming_monthly_volume,
                                  monthly_volume.STREAMING_MONTHLY_VOLUME_SQL),
+    "prepare_tickets": (jobs.prepare_tickets, prepare.PREPARE_TICKETS_SQL),
 }
 
 # Two-decimal results may differ by one unit in the last place when a value

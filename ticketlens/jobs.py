@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.operators import (bottlenecks, distributions, insights, profile, questions,
-                                  resolution, team, trends, versions)
+from ticketlens.operators import (bottlenecks, distributions, insights, prepare, profile,
+                                  questions, resolution, team, trends, versions)
+from ticketlens.plans import report
 from ticketlens.session import work_path
 from ticketlens.sources import exports, staging, storage
 from ticketlens.sources.tables import read_export_files, read_ticket_updates, read_tickets
@@ -469,3 +470,46 @@ def streaming_monthly_volume(spark, tables_dir):
     tickets = read_stream(spark, tables_dir, "tickets")
     monthly_volume_stream.monthly_volume_query(tickets, table, checkpoint).awaitTermination()
     return monthly_volume_stream.read_monthly_volume(spark, table)
+
+
+# Prepared table and whole reports.
+def prepare_tickets(spark, tables_dir):
+    """Duration, calendar fields and priority class of every ticket row."""
+    return prepare.prepare_tickets(_t(spark, tables_dir))
+
+
+def _report_tickets(spark, tables_dir) -> DataFrame:
+    """The staged tickets plus the records of the landed export files.
+
+    The exports are read through the staging rules (staged above 1 GiB,
+    otherwise read as CSV directly).
+    """
+    folder = land_exports(spark, tables_dir)
+    landed = staging.load_staged_tickets(spark, folder, mode="auto",
+                                         staged_root=work_path(spark, "staged", tables_dir))
+    cols = list(report.REPORT_COLUMNS)
+    return _t(spark, tables_dir).select(*cols).unionByName(landed.select(*cols))
+
+
+def chunked_report(spark, tables_dir):
+    """Seven analyses, insights and headline figures over tickets and exports; written tables."""
+    sections = report.chunked_report(_report_tickets(spark, tables_dir), AS_OF)
+    return report.write_report(sections, work_path(spark, "report-chunked", tables_dir))
+
+
+def memory_report(spark, tables_dir):
+    """The in-memory report's sections over the ticket table; written tables."""
+    sections = report.memory_report(_t(spark, tables_dir))
+    return report.write_report(sections, work_path(spark, "report-memory", tables_dir))
+
+
+def report_summary_cut(spark, tables_dir):
+    """The summary's cut of the chunked report, written as JSON tables."""
+    sections = report.chunked_report(_t(spark, tables_dir), AS_OF)
+    return report.write_report(report.summary_cut(sections),
+                               work_path(spark, "report-summary", tables_dir), fmt="json")
+
+
+def chart_series(spark, tables_dir):
+    """The data behind every report chart, in one long table."""
+    return report.chart_series(_t(spark, tables_dir))

@@ -130,15 +130,29 @@ def land_export_files(export_files: DataFrame, folder: str) -> DataFrame:
 
 
 def _raw_scan(spark: SparkSession, folder, max_columns: int) -> DataFrame:
+    """One row per physical CSV record: file name, read position and the field texts.
+
+    Records are split on LF only, so a quoted CR LF stays inside its field
+    exactly as written (the automatic line-end mode would turn it into LF).
+    A CRLF file then leaves its CR on the last field of each record, which is
+    removed again here.
+    """
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
     rows = (spark.read.schema(schema)
-            .option("header", False).option("multiLine", True)
+            .option("header", False).option("multiLine", True).option("lineSep", "\n")
             .option("quote", '"').option("escape", '"')
             .option("mode", "PERMISSIVE").option("nullValue", None).option("emptyValue", "")
             .csv(folder))
-    return rows.select(F.col("_metadata.file_name").alias("file_name"),
-                       F.monotonically_increasing_id().alias("_row_id"),
-                       F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("_fields"))
+    fields = F.array(*[F.col(f"_c{i}") for i in range(max_columns)])
+    tagged = rows.select(F.col("_metadata.file_name").alias("file_name"),
+                         F.monotonically_increasing_id().alias("_row_id"),
+                         fields.alias("_fields"))
+    # 1-based place of the last non-null field.
+    last = F.size("_fields") - F.array_position(
+        F.reverse(F.transform("_fields", lambda x: x.isNotNull())), True) + 1
+    cleaned = F.transform("_fields", lambda x, i: F.when(
+        (i + 1 == last) & x.endswith("\r"), F.regexp_replace(x, "\r\\z", "")).otherwise(x))
+    return tagged.select("file_name", "_row_id", cleaned.alias("_fields"))
 
 
 def read_export_fields(spark: SparkSession, folder, max_columns: int = 128,

@@ -23,7 +23,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="ticketlens-tests", shuffle_partitions=8)
+    # Short-lived test JVM: the quick compiler tier is enough and starts faster.
+    session = build_session("local[4]", app_name="ticketlens-tests", shuffle_partitions=8,
+                            extra={"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1"})
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ticketlens-test-"))
     yield session

@@ -298,12 +298,12 @@ def headline_metrics(spark, tables_dir):
 
 # Insights.
 def _rule_job(rule_id):
+    rule = getattr(insights, f"insight_{rule_id}")
+
     def job(spark, tables_dir):
-        t = _t(spark, tables_dir)
-        fn = insights.RULES[rule_id]
-        return fn(t, AS_OF) if rule_id == "stale_backlog" else fn(t)
+        return rule(_t(spark, tables_dir), AS_OF)
     job.__name__ = f"insight_{rule_id}"
-    job.__doc__ = insights.RULES[rule_id].__doc__
+    job.__doc__ = rule.__doc__
     return job
 
 
@@ -494,7 +494,8 @@ def _report_tickets(spark, tables_dir) -> DataFrame:
 def chunked_report(spark, tables_dir):
     """Seven analyses, insights and headline figures over tickets and exports; written tables."""
     sections = report.chunked_report(_report_tickets(spark, tables_dir), AS_OF)
-    return report.write_report(sections, work_path(spark, "report-chunked", tables_dir))
+    return report.write_report(sections, work_path(spark, "report-chunked", tables_dir),
+                               derived=report.DERIVED)
 
 
 def memory_report(spark, tables_dir):
@@ -506,7 +507,10 @@ def memory_report(spark, tables_dir):
 def report_summary_cut(spark, tables_dir):
     """The summary's cut of the chunked report, written as JSON tables."""
     sections = report.chunked_report(_t(spark, tables_dir), AS_OF)
-    return report.write_report(report.summary_cut(sections),
+    full = report.write_report(sections, work_path(spark, "report-chunked", tables_dir) + "-summary",
+                               derived=report.DERIVED)
+    written = {r.section: spark.read.parquet(r.location) for r in full.collect()}
+    return report.write_report(report.summary_cut(written),
                                work_path(spark, "report-summary", tables_dir), fmt="json")
 
 

@@ -52,17 +52,17 @@ def _rule(df: DataFrame, rule_id: str, subject, value, baseline, message) -> Dat
                      message.alias("message"))
 
 
-def insight_top_issue_type(t: DataFrame) -> DataFrame:
-    """The commonest issue type and its rounded share of typed rows."""
-    first = issue_type_distribution(t).where(F.col("issue_rank") == 1)
+# Rules over the analysis results they read. Each takes the (small) result
+# DataFrame of one analysis, so a report evaluates them on its written sections.
+def rule_top_issue_type(issue_types: DataFrame) -> DataFrame:
+    first = issue_types.where(F.col("issue_rank") == 1)
     msg = F.format_string("%s is the most common issue type, %s%% of typed tickets.",
                           F.col("issue_type"), _fmt(F.col("percentage"), 2))
     return _rule(first, "top_issue_type", F.col("issue_type"), F.col("percentage"), None, msg)
 
 
-def insight_issue_concentration(t: DataFrame) -> DataFrame:
-    """Fires when the five commonest types' rounded shares sum above 60."""
-    top5 = issue_type_distribution(t).where(F.col("issue_rank") <= 5).agg(
+def rule_issue_concentration(issue_types: DataFrame) -> DataFrame:
+    top5 = issue_types.where(F.col("issue_rank") <= 5).agg(
         F.sum("percentage").alias("s"), F.count(F.lit(1)).alias("n"))
     fired = top5.where((F.col("n") > 0) & (F.col("s") > ISSUE_CONCENTRATION_PCT))
     msg = F.format_string("The five most common issue types hold %s%% of typed tickets.",
@@ -70,18 +70,16 @@ def insight_issue_concentration(t: DataFrame) -> DataFrame:
     return _rule(fired, "issue_concentration", None, F.col("s"), ISSUE_CONCENTRATION_PCT, msg)
 
 
-def insight_top_application(t: DataFrame) -> DataFrame:
-    """The application (possibly the null group) with most rows."""
-    first = application_top_issues(t).where((F.col("app_rank") == 1) & (F.col("issue_rank") == 1))
+def rule_top_application(app_issues: DataFrame) -> DataFrame:
+    first = app_issues.where((F.col("app_rank") == 1) & (F.col("issue_rank") == 1))
     msg = F.format_string("%s has the most tickets (%s).",
                           F.coalesce(F.col("application"), F.lit("(no application)")),
                           _fmt(F.col("total_issues"), 0))
     return _rule(first, "top_application", F.col("application"), F.col("total_issues"), None, msg)
 
 
-def insight_application_concentration(t: DataFrame) -> DataFrame:
-    """Fires when the top three of at most fifteen applications hold over 70% of their rows."""
-    apps = application_top_issues(t).select("app_rank", "total_issues").distinct()
+def rule_application_concentration(app_issues: DataFrame) -> DataFrame:
+    apps = app_issues.select("app_rank", "total_issues").distinct()
     agg = apps.agg(F.count(F.lit(1)).alias("n"),
                    F.sum(F.when(F.col("app_rank") <= 3, F.col("total_issues"))).alias("top3"),
                    F.sum("total_issues").alias("all"))
@@ -92,38 +90,38 @@ def insight_application_concentration(t: DataFrame) -> DataFrame:
     return _rule(fired, "application_concentration", None, share, APPLICATION_CONCENTRATION_PCT, msg)
 
 
-def insight_slow_resolution(t: DataFrame) -> DataFrame:
-    """Fires when the rounded mean positive resolution time exceeds 72 hours."""
-    s = resolution_stats(t).where(F.col("mean_hours") > SLOW_RESOLUTION_HOURS)
+def rule_slow_resolution(stats: DataFrame) -> DataFrame:
+    s = stats.where(F.col("mean_hours") > SLOW_RESOLUTION_HOURS)
     msg = F.format_string("Tickets take %s hours (%s days) to resolve on average.",
                           _fmt(F.col("mean_hours")), _fmt(F.col("mean_hours") / 24))
     return _rule(s, "slow_resolution", None, F.col("mean_hours"), SLOW_RESOLUTION_HOURS, msg)
 
 
-def insight_resolution_skew(t: DataFrame) -> DataFrame:
-    """Fires when the rounded mean exceeds twice the rounded median."""
-    s = resolution_stats(t).where(F.col("mean_hours") > SKEW_FACTOR * F.col("median_hours"))
+def rule_resolution_skew(stats: DataFrame) -> DataFrame:
+    s = stats.where(F.col("mean_hours") > SKEW_FACTOR * F.col("median_hours"))
     msg = F.format_string("Resolution times have a long tail: mean %s hours against median %s hours.",
                           _fmt(F.col("mean_hours")), _fmt(F.col("median_hours")))
     return _rule(s, "resolution_skew", None, F.col("mean_hours"), F.col("median_hours"), msg)
 
 
-def insight_priority_inversion(t: DataFrame) -> DataFrame:
-    """Fires when the pooled high class resolves slower than the pooled low class."""
+def priority_class_means(t: DataFrame) -> DataFrame:
+    """Pooled mean positive duration of the high and low priority classes, rounded."""
     cls = priority_class()
     rows = t.where(duration_micros() > 0).select(cls.alias("c"), resolution_hours().alias("h"))
     agg = rows.agg(F.avg(F.when(F.col("c") == "high", F.col("h"))).alias("hm"),
                    F.avg(F.when(F.col("c") == "low", F.col("h"))).alias("lm"))
-    agg = agg.select(round2("hm").alias("hm"), round2("lm").alias("lm"))
-    fired = agg.where(F.col("hm").isNotNull() & F.col("lm").isNotNull() & (F.col("hm") > F.col("lm")))
+    return agg.select(round2("hm").alias("high_mean"), round2("lm").alias("low_mean"))
+
+
+def rule_priority_inversion(class_means: DataFrame) -> DataFrame:
+    hm, lm = F.col("high_mean"), F.col("low_mean")
+    fired = class_means.where(hm.isNotNull() & lm.isNotNull() & (hm > lm))
     msg = F.format_string("High-priority tickets take longer (%s h) than low-priority ones (%s h).",
-                          _fmt(F.col("hm")), _fmt(F.col("lm")))
-    return _rule(fired, "priority_inversion", "high", F.col("hm"), F.col("lm"), msg)
+                          _fmt(hm), _fmt(lm))
+    return _rule(fired, "priority_inversion", "high", hm, lm, msg)
 
 
-def insight_workload_concentration(t: DataFrame) -> DataFrame:
-    """Fires when the five busiest of the top twenty hold more than half of their rows."""
-    team = team_performance(t)
+def rule_workload_concentration(team: DataFrame) -> DataFrame:
     agg = team.agg(F.sum(F.when(F.col("member_rank") <= 5, F.col("total_tickets"))).alias("top5"),
                    F.sum("total_tickets").alias("all"))
     share = 100.0 * F.col("top5") / F.col("all")
@@ -133,9 +131,7 @@ def insight_workload_concentration(t: DataFrame) -> DataFrame:
     return _rule(fired, "workload_concentration", None, share, WORKLOAD_CONCENTRATION_PCT, msg)
 
 
-def insight_low_resolution_rate(t: DataFrame) -> DataFrame:
-    """Fires when busy team members resolve fewer than 70% of their tickets."""
-    team = team_performance(t)
+def rule_low_resolution_rate(team: DataFrame) -> DataFrame:
     agg = team.agg(F.count_if((F.col("resolution_rate") < LOW_RESOLUTION_RATE_PCT)
                               & (F.col("total_tickets") > LOW_RATE_MIN_TICKETS)).alias("n"))
     fired = agg.where(F.col("n") > 0)
@@ -143,73 +139,129 @@ def insight_low_resolution_rate(t: DataFrame) -> DataFrame:
     return _rule(fired, "low_resolution_rate", None, F.col("n"), LOW_RESOLUTION_RATE_PCT, msg)
 
 
-def _last_three(t: DataFrame) -> DataFrame:
-    months = monthly_volume(t)      # at most 24 rows
-    w = Window.orderBy("period")
+def _last_three(months: DataFrame) -> DataFrame:
+    w = Window.orderBy("period")     # at most 24 months reach this window
     seq = months.select("period", F.col("total_tickets").alias("c"),
                         F.lag("total_tickets", 1).over(w).alias("b"),
                         F.lag("total_tickets", 2).over(w).alias("a"))
     return seq.orderBy(F.col("period").desc()).limit(1).where(F.col("a").isNotNull())
 
 
-def insight_volume_rising(t: DataFrame) -> DataFrame:
-    """Fires when the last three observed months rise strictly."""
-    s = _last_three(t).where((F.col("a") < F.col("b")) & (F.col("b") < F.col("c")))
+def rule_volume_rising(months: DataFrame) -> DataFrame:
+    s = _last_three(months).where((F.col("a") < F.col("b")) & (F.col("b") < F.col("c")))
     value = (F.col("c") - F.col("a")) / F.col("a") * 100.0
     msg = F.format_string("Ticket volume rose %s%% over the last three months.", _fmt(value))
     return _rule(s, "volume_rising", F.col("period"), value, F.col("a"), msg)
 
 
-def insight_volume_falling(t: DataFrame) -> DataFrame:
-    """Fires when the last three observed months fall strictly."""
-    s = _last_three(t).where((F.col("a") > F.col("b")) & (F.col("b") > F.col("c")))
+def rule_volume_falling(months: DataFrame) -> DataFrame:
+    s = _last_three(months).where((F.col("a") > F.col("b")) & (F.col("b") > F.col("c")))
     value = (F.col("a") - F.col("c")) / F.col("a") * 100.0
     msg = F.format_string("Ticket volume fell %s%% over the last three months.", _fmt(value))
     return _rule(s, "volume_falling", F.col("period"), value, F.col("a"), msg)
 
 
-def insight_stale_backlog(t: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Fires when more than 1,000 open tickets have had no update for 30 days."""
-    s = stale_summary(t, as_of).where(F.col("stale_total") > STALE_BACKLOG_TICKETS)
+def rule_stale_backlog(stale: DataFrame) -> DataFrame:
+    s = stale.where(F.col("stale_total") > STALE_BACKLOG_TICKETS)
     msg = F.format_string("%s open tickets have not been updated for 30 days.",
                           _fmt(F.col("stale_total"), 0))
     return _rule(s, "stale_backlog", None, F.col("stale_total"), STALE_BACKLOG_TICKETS, msg)
 
 
-def insight_overloaded_assignee(t: DataFrame) -> DataFrame:
-    """Fires when the assignee with most open tickets holds more than 100."""
-    first = overloaded_assignees(t).where((F.col("load_rank") == 1)
-                                          & (F.col("open_tickets") > OVERLOADED_OPEN_TICKETS))
+def rule_overloaded_assignee(loads: DataFrame) -> DataFrame:
+    first = loads.where((F.col("load_rank") == 1) & (F.col("open_tickets") > OVERLOADED_OPEN_TICKETS))
     msg = F.format_string("%s holds %s open tickets.", F.col("assignee"),
                           _fmt(F.col("open_tickets"), 0))
     return _rule(first, "overloaded_assignee", F.col("assignee"), F.col("open_tickets"),
                  OVERLOADED_OPEN_TICKETS, msg)
 
 
-RULES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "top_issue_type": insight_top_issue_type,
-    "issue_concentration": insight_issue_concentration,
-    "top_application": insight_top_application,
-    "application_concentration": insight_application_concentration,
-    "slow_resolution": insight_slow_resolution,
-    "resolution_skew": insight_resolution_skew,
-    "priority_inversion": insight_priority_inversion,
-    "workload_concentration": insight_workload_concentration,
-    "low_resolution_rate": insight_low_resolution_rate,
-    "volume_rising": insight_volume_rising,
-    "volume_falling": insight_volume_falling,
-    "stale_backlog": insight_stale_backlog,
-    "overloaded_assignee": insight_overloaded_assignee,
+# Which analysis result each rule reads, and how to compute it from tickets.
+RULE_INPUTS: dict[str, tuple[str, Callable]] = {
+    "top_issue_type": ("issue_type_distribution", issue_type_distribution),
+    "issue_concentration": ("issue_type_distribution", issue_type_distribution),
+    "top_application": ("application_top_issues", application_top_issues),
+    "application_concentration": ("application_top_issues", application_top_issues),
+    "slow_resolution": ("resolution_stats", resolution_stats),
+    "resolution_skew": ("resolution_stats", resolution_stats),
+    "priority_inversion": ("priority_class_means", priority_class_means),
+    "workload_concentration": ("team_performance", team_performance),
+    "low_resolution_rate": ("team_performance", team_performance),
+    "volume_rising": ("monthly_volume", monthly_volume),
+    "volume_falling": ("monthly_volume", monthly_volume),
+    "stale_backlog": ("stale_summary", stale_summary),
+    "overloaded_assignee": ("overloaded_assignees", overloaded_assignees),
 }
 
+RULE_FUNCTIONS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "top_issue_type": rule_top_issue_type,
+    "issue_concentration": rule_issue_concentration,
+    "top_application": rule_top_application,
+    "application_concentration": rule_application_concentration,
+    "slow_resolution": rule_slow_resolution,
+    "resolution_skew": rule_resolution_skew,
+    "priority_inversion": rule_priority_inversion,
+    "workload_concentration": rule_workload_concentration,
+    "low_resolution_rate": rule_low_resolution_rate,
+    "volume_rising": rule_volume_rising,
+    "volume_falling": rule_volume_falling,
+    "stale_backlog": rule_stale_backlog,
+    "overloaded_assignee": rule_overloaded_assignee,
+}
 
-def insights(t: DataFrame, as_of: str = DEFAULT_AS_OF, rules=RULE_ORDER, summary_size: int = 5) -> DataFrame:
-    """Every rule that fires, numbered in report order; the first five are in the summary."""
-    parts = []
-    for i, rule_id in enumerate(rules):
-        fn = RULES[rule_id]
-        part = fn(t, as_of) if rule_id == "stale_backlog" else fn(t)
-        parts.append(part.withColumn("_order", F.lit(i)))
+
+def rule_sections(t: DataFrame, as_of: str = DEFAULT_AS_OF, rules=RULE_ORDER) -> dict[str, DataFrame]:
+    """The analysis results the given rules read, computed from tickets."""
+    out = {}
+    for rule_id in rules:
+        name, fn = RULE_INPUTS[rule_id]
+        if name not in out:
+            out[name] = fn(t, as_of) if name == "stale_summary" else fn(t)
+    return out
+
+
+def _single(rule_id: str):
+    def run(t: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+        return RULE_FUNCTIONS[rule_id](rule_sections(t, as_of, [rule_id])[RULE_INPUTS[rule_id][0]])
+    run.__name__ = f"insight_{rule_id}"
+    return run
+
+
+insight_top_issue_type = _single("top_issue_type")
+insight_issue_concentration = _single("issue_concentration")
+insight_top_application = _single("top_application")
+insight_application_concentration = _single("application_concentration")
+insight_slow_resolution = _single("slow_resolution")
+insight_resolution_skew = _single("resolution_skew")
+insight_priority_inversion = _single("priority_inversion")
+insight_workload_concentration = _single("workload_concentration")
+insight_low_resolution_rate = _single("low_resolution_rate")
+insight_volume_rising = _single("volume_rising")
+insight_volume_falling = _single("volume_falling")
+insight_stale_backlog = _single("stale_backlog")
+insight_overloaded_assignee = _single("overloaded_assignee")
+
+insight_top_issue_type.__doc__ = "The commonest issue type and its rounded share of typed rows."
+insight_issue_concentration.__doc__ = "Fires when the five commonest types' rounded shares sum above 60."
+insight_top_application.__doc__ = "The application (possibly the null group) with most rows."
+insight_application_concentration.__doc__ = (
+    "Fires when the top three of at most fifteen applications hold over 70% of their rows.")
+insight_slow_resolution.__doc__ = "Fires when the rounded mean positive resolution time exceeds 72 hours."
+insight_resolution_skew.__doc__ = "Fires when the rounded mean exceeds twice the rounded median."
+insight_priority_inversion.__doc__ = "Fires when the pooled high class resolves slower than the low class."
+insight_workload_concentration.__doc__ = (
+    "Fires when the five busiest of the top twenty hold more than half of their rows.")
+insight_low_resolution_rate.__doc__ = "Fires when busy team members resolve fewer than 70% of tickets."
+insight_volume_rising.__doc__ = "Fires when the last three observed months rise strictly."
+insight_volume_falling.__doc__ = "Fires when the last three observed months fall strictly."
+insight_stale_backlog.__doc__ = "Fires when more than 1,000 open tickets had no update for 30 days."
+insight_overloaded_assignee.__doc__ = "Fires when the assignee with most open tickets holds more than 100."
+
+
+def collect_fired(sections: dict[str, DataFrame], rules=RULE_ORDER, summary_size: int = 5) -> DataFrame:
+    """Evaluate the rules on precomputed analysis results; number the fired ones in order."""
+    parts = [RULE_FUNCTIONS[r](sections[RULE_INPUTS[r][0]]).withColumn("_order", F.lit(i))
+             for i, r in enumerate(rules)]
     fired = parts[0]
     for p in parts[1:]:
         fired = fired.unionByName(p)
@@ -217,3 +269,8 @@ def insights(t: DataFrame, as_of: str = DEFAULT_AS_OF, rules=RULE_ORDER, summary
     numbered = fired.withColumn("ordinal", F.row_number().over(Window.orderBy("_order")))
     return numbered.select("ordinal", "rule_id", "subject", "value", "baseline", "message",
                            (F.col("ordinal") <= summary_size).alias("in_summary"))
+
+
+def insights(t: DataFrame, as_of: str = DEFAULT_AS_OF, rules=RULE_ORDER, summary_size: int = 5) -> DataFrame:
+    """Every rule that fires, numbered in report order; the first five are in the summary."""
+    return collect_fired(rule_sections(t, as_of, rules), rules, summary_size)

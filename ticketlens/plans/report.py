@@ -21,6 +21,7 @@ was written. ``summary_cut`` keeps what the written summary shows, and
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -101,15 +102,28 @@ def report_input(t: DataFrame, materialized: bool = True) -> DataFrame:
 
 def chunked_report(t: DataFrame, as_of: str = bottlenecks.DEFAULT_AS_OF,
                    materialized: bool = True) -> dict[str, DataFrame]:
-    """All chunked-report sections plus the ordered insights."""
+    """All chunked-report sections plus the ordered insights.
+
+    The insights read the other sections; ``write_report`` evaluates them on
+    the written section tables (see ``DERIVED``), so no analysis runs twice.
+    """
     base = report_input(t, materialized)
     report = {name: fn(base) for name, fn in _required(CHUNKED_SECTIONS, base).items()}
     report["stale_summary"] = bottlenecks.stale_summary(base, as_of)
     report["stale_by_status"] = bottlenecks.stale_by_status(base, as_of)
-    report["insights"] = insights.insights(base, as_of)
+    report["priority_class_means"] = insights.priority_class_means(base)
     return report
 
 
+def report_insights(sections: dict[str, DataFrame]) -> DataFrame:
+    """The ordered insight list from a report's sections (when all inputs are present)."""
+    return insights.collect_fired(sections)
+
+
+# Sections computed from other sections after those are written.
+DERIVED = {"insights": report_insights}
+
+
 def memory_report(t: DataFrame, materialized: bool = True) -> dict[str, DataFrame]:
     """All in-memory-report sections, plus the prepared table's derived columns."""
     base = report_input(t, materialized)
@@ -118,18 +132,36 @@ def memory_report(t: DataFrame, materialized: bool = True) -> dict[str, DataFram
     return report
 
 
-def write_report(report: dict[str, DataFrame], path: str, fmt: str = "parquet") -> DataFrame:
-    """Write one table per section below ``path``; return (section, row_count, location)."""
+def write_report(report: dict[str, DataFrame], path: str, fmt: str = "parquet",
+                 derived: dict | None = None, parallelism: int = 4) -> DataFrame:
+    """Write one table per section below ``path``; return (section, row_count, location).
+
+    Sections are independent jobs, submitted ``parallelism`` at a time so
+    small sections do not wait on each other. ``derived`` sections are then
+    computed from the written tables.
+    """
     spark = next(iter(report.values())).sparkSession
-    rows = []
-    for name, df in report.items():
-        location = f"{path.rstrip('/')}/{name}"
+    base = path.rstrip("/")
+
+    def write_one(item):
+        name, df = item
+        location = f"{base}/{name}"
         writer = df.write.mode("overwrite").format(fmt)
         if fmt == "csv":
             writer = writer.option("header", True)
         writer.save(location)
-        count = spark.read.format(fmt).option("header", True).load(location).count()
-        rows.append((name, int(count), location))
+        return name, location
+
+    def reader(location):
+        r = spark.read.format(fmt)
+        return (r.option("header", True).option("inferSchema", True) if fmt == "csv" else r).load(location)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        written = dict(pool.map(write_one, report.items()))
+    for name, fn in (derived or {}).items():
+        tables = {n: reader(loc) for n, loc in written.items()}
+        written[name] = write_one((name, fn(tables)))[1]
+    rows = [(name, int(reader(loc).count()), loc) for name, loc in written.items()]
     return spark.createDataFrame(rows, "section string, row_count long, location string")
 
 

@@ -14,7 +14,8 @@ from ticketlens.functions.quantiles import exact_quantiles
 from ticketlens.functions.ranking import rank_all, top_n
 
 
-def test_exact_quantiles_match_numpy(spark):
+@pytest.mark.parametrize("limit", [None, 1_000_000])
+def test_exact_quantiles_match_numpy(spark, limit):
     rng = random.Random(7)
     rows = []
     sizes = {"hot": 4000, "one": 1, "two": 2, None: 9, "const": 50}
@@ -29,16 +30,16 @@ def test_exact_quantiles_match_numpy(spark):
     df = spark.createDataFrame(rows, "g string, v long").repartition(7)
     probs = [0.0, 0.25, 0.5, 0.75, 0.9, 0.95, 1.0]
     names = [f"q{i}" for i in range(len(probs))]
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, names).collect()}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, names, limit).collect()}
     assert set(got) == set(sizes)
     for g in sizes:
         vals = np.array([v for k, v in rows if k == g], dtype=np.float64)
         expected = np.quantile(vals, probs)
         assert got[g]._n == len(vals)
         assert np.allclose([got[g][n] for n in names], expected, rtol=1e-12, atol=1e-3), g
-    overall = exact_quantiles(df, [], "v", [0.5], ["m"]).collect()
+    overall = exact_quantiles(df, [], "v", [0.5], ["m"], limit).collect()
     assert overall[0].m == pytest.approx(float(np.median([v for _, v in rows])))
-    assert exact_quantiles(df.where("v > 9e18"), [], "v", [0.5], ["m"]).count() == 0
+    assert exact_quantiles(df.where("v > 9e18"), [], "v", [0.5], ["m"], limit).count() == 0
 
 
 def test_rank_all_and_top_n_break_ties_by_key(spark):

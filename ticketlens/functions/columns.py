@@ -65,7 +65,8 @@ def period(ts="created") -> Column:
 def day_name(ts="created") -> Column:
     """Full English weekday name of a timestamp."""
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return F.element_at(names, F.weekday(col(ts)) + 1)
+    t = col(ts)
+    return F.when(t.isNotNull(), F.element_at(names, F.weekday(t) + 1))
 
 
 def iso_date(ts) -> Column:

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions.columns import MICROS_PER_HOUR, duration_micros, round2
-from ticketlens.functions.quantiles import approx_quantiles, exact_quantiles
+from ticketlens.functions.quantiles import (approx_quantiles, exact_quantiles, fits_in_memory,
+                                           in_memory_quantiles, radix_quantiles)
 from ticketlens.functions.ranking import count_order, rank_all, top_n
 
 STAT_COLUMNS = ("mean_hours", "median_hours", "std_hours", "min_hours", "max_hours", "ticket_count")
@@ -49,21 +50,27 @@ def duration_stats(timed: DataFrame, group_cols: Sequence[str], sample_std: bool
     if not group_cols:
         timed = timed.withColumn("_all", F.lit(0))
     std = F.stddev_samp("_h") if sample_std else F.stddev_pop("_h")
-    moments = timed.groupBy(*group).agg(
+    moments = [
         F.count(F.lit(1)).alias("ticket_count"),
         (F.sum(F.col("_us").cast("decimal(38,0)")) / F.count(F.lit(1))).cast("double").alias("_mean_us"),
         std.alias("std_hours"),
         F.min("_us").alias("_min_us"),
-        F.max("_us").alias("_max_us"))
+        F.max("_us").alias("_max_us")]
     probs = [0.5, *extra_probs]
     names = ["_median_us", *[f"_{n}_us" for n in extra_names]]
-    quant = exact_quantiles(timed, group, "_us", probs, names).drop("_n")
-    q = quant.select(*[F.col(c).alias("_q_" + c) for c in group], *names)
-    cond = None
-    for c in group:
-        part = moments[c].eqNullSafe(q["_q_" + c])
-        cond = part if cond is None else cond & part
-    joined = moments.join(q, cond).drop(*["_q_" + c for c in group])
+    if fits_in_memory(timed, group, "_us"):
+        # Every group is small enough for Spark's exact percentile: one aggregation.
+        joined = timed.groupBy(*group).agg(*moments, in_memory_quantiles(F.col("_us"), probs).alias("_q"))
+        joined = joined.select("*", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    else:
+        stats = timed.groupBy(*group).agg(*moments)
+        quant = radix_quantiles(timed, group, "_us", probs, names).drop("_n")
+        q = quant.select(*[F.col(c).alias("_q_" + c) for c in group], *names)
+        cond = None
+        for c in group:
+            part = stats[c].eqNullSafe(q["_q_" + c])
+            cond = part if cond is None else cond & part
+        joined = stats.join(q, cond).drop(*["_q_" + c for c in group])
     group = list(group_cols)
     fix = round2 if rounded else (lambda c: c)
     out = joined.select(

@@ -91,7 +91,7 @@ def export_merge(staged: DataFrame, records: DataFrame, exports: DataFrame) -> D
         F.lit(0).alias("_src"), F.lit(None).cast("timestamp_ntz").alias("_at"),
         F.lit(None).cast("string").alias("_file"), F.lit(None).cast("long").alias("_rec"))
     files = exports.select("file_name", F.col("exported_at").alias("_at"))
-    new = records.where(F.col("issue_key").isNotNull()).join(F.broadcast(files), "file_name", "left").select(
+    new = records.where(F.col("issue_key").isNotNull()).join(files, "file_name", "left").select(
         *SHARED_COLUMNS, F.col("file_name").alias("origin"), F.lit(1).alias("_src"), "_at",
         F.col("file_name").alias("_file"), F.col("record_no").alias("_rec"))
     order = _updated_order() + [F.col("_src"), F.col("_at"), F.col("_file"), F.col("_rec")]

@@ -67,22 +67,34 @@ _DELTA_SCHEMA = "status string, delta long"
 
 
 def _track_status(key, batches, state):
-    """Per issue: keep the status of the newest version; emit moves between statuses."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.assign(_u=pdf["updated_us"].fillna(-(2 ** 62)))
-    best = pdf.sort_values(["known", "_u", "exported_us"], kind="mergesort").iloc[-1]
-    new_key = (bool(best["known"]), int(best["_u"]), int(best["exported_us"]))
-    status = None if pd.isna(best["status"]) else str(best["status"])
+    """Per issue: keep the status of the newest version; emit moves between statuses.
+
+    Arrow batches of the issue's new rows are folded one at a time into the
+    best version seen, so memory stays one batch however many rows arrive.
+    """
+    best_key, best_status, best_updated = None, None, None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        u = pdf["updated_us"].fillna(-(2 ** 62))
+        order = pd.DataFrame({"k": pdf["known"].astype(bool), "u": u, "e": pdf["exported_us"]})
+        i = order.sort_values(["k", "u", "e"], kind="mergesort").index[-1]
+        cand = (bool(order.at[i, "k"]), int(order.at[i, "u"]), int(order.at[i, "e"]))
+        if best_key is None or cand > best_key:
+            best_key = cand
+            best_status = None if pd.isna(pdf.at[i, "status"]) else str(pdf.at[i, "status"])
+            best_updated = None if pd.isna(pdf.at[i, "updated_us"]) else int(pdf.at[i, "updated_us"])
+    if best_key is None:
+        return
     if state.exists:
         known, updated_us, exported_us, old_status = state.get
         old_key = (bool(known), -(2 ** 62) if updated_us is None else int(updated_us), int(exported_us))
-        if new_key <= old_key:
+        if best_key <= old_key:
             return
-        moves = [(old_status, -1), (status, 1)]
+        moves = [(old_status, -1), (best_status, 1)]
     else:
-        moves = [(status, 1)]
-    state.update((new_key[0], None if pd.isna(best["updated_us"]) else int(best["updated_us"]),
-                  new_key[2], status))
+        moves = [(best_status, 1)]
+    state.update((best_key[0], best_updated, best_key[2], best_status))
     yield pd.DataFrame({"status": [m[0] for m in moves], "delta": [m[1] for m in moves]})
 
 

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ticketlens.session import checkpoint_root
+
 # Header names the readers bind, in their normalized spelling, and the
 # canonical lower-case column each becomes.
 BOUND_HEADERS = ("Issue_Key", "Issue_id", "Issue_Type", "Application", "Priority", "Status",
@@ -64,24 +66,26 @@ def null_missing(c: Column) -> Column:
 def parse_timestamp(c: Column) -> Column:
     """Parse 'yyyy-MM-dd HH:mm:ss' or 'd/MMM/yy h:mm a' into ``timestamp_ntz``; else null.
 
-    Fields are taken apart with regular expressions and assembled with
-    ``try_make_timestamp_ntz``, so impossible dates (31 February) give null
-    and no session time zone is involved.
+    One pattern test per format, then the fields are cut out (fixed positions
+    for the first format, a split for the second) and assembled with
+    ``try_make_timestamp_ntz``, so impossible dates (31 February) give null and
+    no session time zone is involved.
     """
-    iso = F.try_make_timestamp_ntz(
-        F.regexp_extract(c, _ISO, 1).cast("int"), F.regexp_extract(c, _ISO, 2).cast("int"),
-        F.regexp_extract(c, _ISO, 3).cast("int"), F.regexp_extract(c, _ISO, 4).cast("int"),
-        F.regexp_extract(c, _ISO, 5).cast("int"), F.regexp_extract(c, _ISO, 6).cast("decimal(8,6)"))
-    iso_ok = c.rlike(_ISO) & (F.regexp_extract(c, _ISO, 6).cast("int") < 60)
+    def part(start, length):
+        return F.substring(c, start, length).cast("int")
+
+    iso = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                   part(18, 2).cast("decimal(8,6)"))
+    iso_ok = c.rlike(_ISO) & (part(18, 2) < 60)
+    pieces = F.split(c, "[/ :]")          # d, MMM, yy, h, mm, AM/PM
     months = F.array(*[F.lit(m) for m in MONTHS])
-    month = F.array_position(months, F.lower(F.regexp_extract(c, _TRACKER, 2))).cast("int")
-    hour12 = F.regexp_extract(c, _TRACKER, 4).cast("int")
-    pm = F.lower(F.regexp_extract(c, _TRACKER, 6)) == "pm"
+    month = F.array_position(months, F.lower(F.get(pieces, 1))).cast("int")
+    hour12 = F.get(pieces, 3).cast("int")
+    pm = F.lower(F.get(pieces, 5)) == "pm"
     hour = (hour12 % 12) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
     tracker = F.try_make_timestamp_ntz(
-        F.lit(2000) + F.regexp_extract(c, _TRACKER, 3).cast("int"), month,
-        F.regexp_extract(c, _TRACKER, 1).cast("int"), hour,
-        F.regexp_extract(c, _TRACKER, 5).cast("int"), F.lit(0).cast("decimal(8,6)"))
+        F.lit(2000) + F.get(pieces, 2).cast("int"), month, F.get(pieces, 0).cast("int"), hour,
+        F.get(pieces, 4).cast("int"), F.lit(0).cast("decimal(8,6)"))
     tracker_ok = c.rlike(_TRACKER) & (month > 0) & (hour12 >= 1) & (hour12 <= 12)
     return F.when(iso_ok, iso).when(tracker_ok, tracker)
 
@@ -134,25 +138,54 @@ def _raw_scan(spark: SparkSession, folder, max_columns: int) -> DataFrame:
 
     Records are split on LF only, so a quoted CR LF stays inside its field
     exactly as written (the automatic line-end mode would turn it into LF).
-    A CRLF file then leaves its CR on the last field of each record, which is
-    removed again here.
+    A CRLF file then leaves its CR on the last field of each record; readers
+    remove it with ``_field``.
     """
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
     rows = (spark.read.schema(schema)
             .option("header", False).option("multiLine", True).option("lineSep", "\n")
             .option("quote", '"').option("escape", '"')
-            .option("mode", "PERMISSIVE").option("nullValue", None).option("emptyValue", "")
+            .option("mode", "PERMISSIVE").option("emptyValue", "")
             .csv(folder))
     fields = F.array(*[F.col(f"_c{i}") for i in range(max_columns)])
-    tagged = rows.select(F.col("_metadata.file_name").alias("file_name"),
-                         F.monotonically_increasing_id().alias("_row_id"),
-                         fields.alias("_fields"))
-    # 1-based place of the last non-null field.
-    last = F.size("_fields") - F.array_position(
-        F.reverse(F.transform("_fields", lambda x: x.isNotNull())), True) + 1
-    cleaned = F.transform("_fields", lambda x, i: F.when(
-        (i + 1 == last) & x.endswith("\r"), F.regexp_replace(x, "\r\\z", "")).otherwise(x))
-    return tagged.select("file_name", "_row_id", cleaned.alias("_fields"))
+    return rows.select(F.col("_metadata.file_name").alias("file_name"),
+                       F.monotonically_increasing_id().alias("_row_id"),
+                       fields.alias("_fields"))
+
+
+def _field(fields: Column, pos: Column, max_columns: int) -> Column:
+    """Field at 1-based ``pos``; the last field of its record loses a line-end CR."""
+    value = F.get(fields, pos - 1)
+    is_last = F.size(F.array_compact(F.slice(fields, pos + 1, F.lit(max_columns)))) == 0
+    return F.when(is_last & value.endswith("\r"),
+                  F.regexp_replace(value, "\r\\z", "")).otherwise(value)
+
+
+def read_export_files_table(spark: SparkSession, folder, max_columns: int = 128) -> DataFrame:
+    """One row per export file: first read position, record count, normalized header names.
+
+    A single aggregation over the scan takes each file's first record (its
+    header) with ``min_by``; the result, one small row per file, is
+    checkpointed so later steps do not parse the files again for it.
+    """
+    raw = _raw_scan(spark, folder, max_columns)
+    firsts = raw.groupBy("file_name").agg(
+        F.min("_row_id").alias("_first"),
+        (F.count(F.lit(1)) - 1).alias("records"),
+        F.min_by("_fields", "_row_id").alias("_h"))
+    width = F.size(F.col("_h")) - F.coalesce(F.array_position(
+        F.transform(F.reverse(F.col("_h")), lambda x: x.isNotNull()), True) - 1, F.size(F.col("_h")))
+    named = firsts.select("*", width.alias("_width"))
+    last = F.col("_width")
+    header = F.transform(F.slice(F.col("_h"), 1, F.greatest(last, F.lit(1))),
+                         lambda x, i: normalize_name_col(
+                             F.when((i + 1 == last) & x.endswith("\r"),
+                                    F.regexp_replace(x, "\r\\z", "")).otherwise(x)))
+    files = named.select("file_name", "_first", "records", header.alias("header"),
+                         (last >= max_columns).alias("_too_wide"))
+    return files.select(
+        "*", *[F.array_position(F.col("header"), h).cast("int").alias(f"_pos_{h}")
+               for h in BOUND_HEADERS]).checkpoint(eager=True)
 
 
 def read_export_fields(spark: SparkSession, folder, max_columns: int = 128,
@@ -164,34 +197,29 @@ def read_export_fields(spark: SparkSession, folder, max_columns: int = 128,
     by the normalized header; ``files`` has one row per file with its header
     names and record count. Raises when a file lacks a bound header and
     ``require_headers`` is set.
+
+    A file is parsed by one task from start to end (multi-line CSV cannot be
+    split), so the read position numbers its records in order.
     """
-    raw = _raw_scan(spark, folder, max_columns)
-    firsts = raw.groupBy(F.col("file_name").alias("_fn")).agg(
-        F.min("_row_id").alias("_first"), F.count(F.lit(1)).alias("_rows"))
-    headers = raw.join(firsts, (F.col("file_name") == F.col("_fn"))
-                       & (F.col("_row_id") == F.col("_first"))).select(
-        "file_name", "_first", (F.col("_rows") - 1).alias("records"),
-        F.transform("_fields", normalize_name_col).alias("header"))
-    files = headers.select(
-        "file_name", "_first", "records", "header",
-        *[F.array_position(F.col("header"), h).cast("int").alias(f"_pos_{h}") for h in BOUND_HEADERS])
+    checkpoint_root(spark)
+    files = read_export_files_table(spark, folder, max_columns)
     if require_headers:
-        missing = files.where(F.greatest(*[F.col(f"_pos_{h}") == 0 for h in BOUND_HEADERS]))
-        bad = [r.file_name for r in missing.select("file_name").limit(5).collect()]
-        if bad:
-            raise ValueError(f"export files lack a bound header: {bad}")
-        wide = files.where(F.get("header", max_columns - 1).isNotNull()).limit(5).collect()
+        bad = files.where(F.greatest(*[F.col(f"_pos_{h}") == 0 for h in BOUND_HEADERS]))
+        names = [r.file_name for r in bad.select("file_name").limit(5).collect()]
+        if names:
+            raise ValueError(f"export files lack a bound header: {names}")
+        wide = [r.file_name for r in files.where("_too_wide").select("file_name").limit(5).collect()]
         if wide:
-            raise ValueError(f"export files have {max_columns} or more columns: "
-                             f"{[r.file_name for r in wide]}; raise max_columns")
-    body = raw.join(files.drop("records", "header"), "file_name").where(
+            raise ValueError(f"export files have {max_columns} or more columns: {wide}; "
+                             "raise max_columns")
+    raw = _raw_scan(spark, folder, max_columns)
+    body = raw.join(files.drop("records", "header", "_too_wide"), "file_name").where(
         F.col("_row_id") > F.col("_first"))
     records = body.select(
         "file_name", (F.col("_row_id") - F.col("_first")).alias("record_no"),
-        *[F.when(F.col(f"_pos_{h}") > 0, F.get(F.col("_fields"), F.col(f"_pos_{h}") - 1)).alias(h)
-          for h in BOUND_HEADERS])
-    header = F.filter("header", lambda x: x.isNotNull())
-    return records, files.select("file_name", "records", header.alias("header"))
+        *[F.when(F.col(f"_pos_{h}") > 0, _field(F.col("_fields"), F.col(f"_pos_{h}"), max_columns))
+          .alias(h) for h in BOUND_HEADERS])
+    return records, files.select("file_name", "records", "header")
 
 
 def type_records(fields: DataFrame) -> DataFrame:

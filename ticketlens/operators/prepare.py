@@ -7,11 +7,74 @@ columns to the shared checkpoint folder and cuts the lineage there.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ticketlens.functions.columns import day_name, period, priority_class, resolution_hours
+from ticketlens.functions.columns import (day_name, duration_micros, period, priority_class,
+                                          resolution_hours)
 from ticketlens.session import checkpoint_root
+from ticketlens.sources.exports import parse_timestamp
+
+TICKET_ROLES = ("issue_key", "issue_type", "application", "priority", "status", "assignee",
+                "created", "updated", "resolved")
+
+
+def bind_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Give source columns their ticket roles: ``mapping`` is role -> source column.
+
+    Roles not in ``mapping`` keep a column of the same name when there is one.
+    Raises when a mapped source column is missing.
+    """
+    missing = [src for src in mapping.values() if src not in df.columns]
+    if missing:
+        raise ValueError(f"columns not found: {missing}")
+    renamed = {src: role for role, src in mapping.items()}
+    return df.select(*[F.col(f"`{c}`").alias(renamed.get(c, c)) for c in df.columns])
+
+
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """Replace each space, '/' and '-' in column names by '_' (case kept); fail on a clash."""
+    names = [re.sub(r"[ /-]", "_", c) for c in df.columns]
+    clashes = sorted({n for n in names if names.count(n) > 1})
+    if clashes:
+        raise ValueError(f"column names that normalize to the same name: {clashes}")
+    return df.toDF(*names)
+
+
+def parse_timestamps(df: DataFrame, columns=("created", "updated", "resolved")) -> DataFrame:
+    """Turn text timestamp columns into ``timestamp_ntz`` (export formats; bad values null).
+
+    Columns that are already timestamps are cast to ``timestamp_ntz``;
+    absent columns are skipped.
+    """
+    out = df
+    for c in columns:
+        if c not in df.columns:
+            continue
+        kind = df.schema[c].dataType
+        if isinstance(kind, T.StringType):
+            out = out.withColumn(c, parse_timestamp(F.col(c)))
+        elif not isinstance(kind, T.TimestampNTZType):
+            out = out.withColumn(c, F.col(c).cast("timestamp_ntz"))
+    return out
+
+
+def assigned_tickets(t: DataFrame, exclude=()) -> DataFrame:
+    """Rows with an assignee, without the given placeholder names (e.g. 'unassigned')."""
+    keep = F.col("assignee").isNotNull()
+    if exclude:
+        keep = keep & ~F.col("assignee").isin(*exclude)
+    return t.where(keep)
+
+
+def timed_tickets(t: DataFrame, positive_only: bool = True) -> DataFrame:
+    """Rows with a duration: positive only (chunked convention) or any sign (in-memory)."""
+    us = duration_micros()
+    return t.where(us > 0) if positive_only else t.where(us.isNotNull())
+
 
 PREPARED_COLUMNS = ("resolution_hours", "resolution_days", "created_year", "created_month",
                     "created_hour", "created_day_of_week", "period", "priority_class")

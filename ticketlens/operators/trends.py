@@ -83,16 +83,18 @@ def peak_times(t: DataFrame) -> DataFrame:
         F.col("peak_hour").isNotNull())
 
 
-def issue_type_monthly_matrix(t: DataFrame) -> DataFrame:
+def issue_type_monthly_matrix(t: DataFrame, types=None) -> DataFrame:
     """Month-by-type counts as a full zero-filled grid in long form.
 
     The result is by definition every (month, type) pair of the observed
     months and types, so the grid is the product of those two aggregated
     label sets (their sizes are the numbers of months and of types), and the
-    counts are joined onto it.
+    counts are joined onto it. ``types`` restricts the grid to chosen types.
     """
-    rows = _created(t).where(F.col("issue_type").isNotNull()).select(
-        period().alias("period"), "issue_type")
+    rows = _created(t).where(F.col("issue_type").isNotNull())
+    if types is not None:
+        rows = rows.where(F.col("issue_type").isin(*types))
+    rows = rows.select(period().alias("period"), "issue_type")
     counts = rows.groupBy("period", "issue_type").agg(F.count(F.lit(1)).alias("n"))
     months = counts.select("period").distinct()
     types = counts.select("issue_type").distinct()

@@ -506,7 +506,7 @@ def memory_report(spark, tables_dir):
 
 def report_summary_cut(spark, tables_dir):
     """The summary's cut of the chunked report, written as JSON tables."""
-    sections = report.chunked_report(_t(spark, tables_dir), AS_OF)
+    sections = report.chunked_report(_t(spark, tables_dir), AS_OF, sections=report.SUMMARY_SECTIONS)
     full = report.write_report(sections, work_path(spark, "report-chunked", tables_dir) + "-summary",
                                derived=report.DERIVED)
     written = {r.section: spark.read.parquet(r.location) for r in full.collect()}

@@ -210,6 +210,18 @@ RULE_FUNCTIONS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+def rule_sections_fns(as_of: str = DEFAULT_AS_OF, rules=RULE_ORDER) -> dict[str, Callable]:
+    """Name and tickets-to-result function of every analysis the rules read."""
+    out = {}
+    for rule_id in rules:
+        name, fn = RULE_INPUTS[rule_id]
+        if name == "stale_summary":
+            out[name] = lambda t, _fn=fn: _fn(t, as_of)
+        else:
+            out.setdefault(name, fn)
+    return out
+
+
 def rule_sections(t: DataFrame, as_of: str = DEFAULT_AS_OF, rules=RULE_ORDER) -> dict[str, DataFrame]:
     """The analysis results the given rules read, computed from tickets."""
     out = {}

@@ -8,6 +8,7 @@ columns to the shared checkpoint folder and cuts the lineage there.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,12 +103,15 @@ def prepare_tickets(t: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder; continue from it.
 
-    A reliable checkpoint survives the loss of executors, unlike a cache.
+    The written copy is columnar (later scans read only the columns they
+    need), survives the loss of executors, and cuts the lineage: everything
+    downstream starts from the files instead of recomputing the input.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(df.sparkSession)}/ticketlens/materialized/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 # Reference SQL (DuckDB) over a view named ``tickets``.

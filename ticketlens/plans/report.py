@@ -81,16 +81,17 @@ REPORT_COLUMNS = ("issue_id", "issue_key", "issue_type", "application", "priorit
                   "assignee", "created", "updated", "resolved")
 
 
-def _required(sections: dict, t: DataFrame) -> dict:
-    """Sections whose input columns exist; a missing column skips its section."""
-    runnable = {}
+def _required(sections: dict, t: DataFrame) -> dict[str, DataFrame]:
+    """Each section's DataFrame; a section whose input columns are missing is skipped."""
+    built = {}
     for name, fn in sections.items():
         try:
-            fn(t).schema   # resolves the plan only; runs no job
+            df = fn(t)
+            df.schema   # resolves the plan only; runs no job
         except AnalysisException:
             continue
-        runnable[name] = fn
-    return runnable
+        built[name] = df
+    return built
 
 
 def report_input(t: DataFrame, materialized: bool = True) -> DataFrame:
@@ -101,20 +102,33 @@ def report_input(t: DataFrame, materialized: bool = True) -> DataFrame:
 
 
 def chunked_report(t: DataFrame, as_of: str = bottlenecks.DEFAULT_AS_OF,
-                   materialized: bool = True) -> dict[str, DataFrame]:
-    """All chunked-report sections plus the ordered insights.
+                   materialized: bool = True, sections=None) -> dict[str, DataFrame]:
+    """The chunked-report sections (all, or the named ones) and what the insights read.
 
     The insights read the other sections; ``write_report`` evaluates them on
     the written section tables (see ``DERIVED``), so no analysis runs twice.
     """
     base = report_input(t, materialized)
-    report = {name: fn(base) for name, fn in _required(CHUNKED_SECTIONS, base).items()}
-    report["stale_summary"] = bottlenecks.stale_summary(base, as_of)
-    report["stale_by_status"] = bottlenecks.stale_by_status(base, as_of)
-    report["priority_class_means"] = insights.priority_class_means(base)
+    chosen = CHUNKED_SECTIONS if sections is None else {
+        n: fn for n, fn in CHUNKED_SECTIONS.items() if n in sections}
+    report = _required(chosen, base)
+    if "stale_summary" in report:
+        report["stale_summary"] = bottlenecks.stale_summary(base, as_of)
+    if "stale_by_status" in report:
+        report["stale_by_status"] = bottlenecks.stale_by_status(base, as_of)
+    for rule_input, fn in insights.rule_sections_fns(as_of).items():
+        if rule_input not in report:
+            report[rule_input] = fn(base)
     return report
 
 
+# Sections the written summary shows (the insights add what they read).
+SUMMARY_SECTIONS = ("issue_type_distribution", "application_top_issues", "resolution_stats",
+                    "resolution_by_priority", "team_performance", "monthly_volume",
+                    "monthly_top_issues", "stale_summary", "overloaded_assignees",
+                    "status_bottlenecks")
+
+
 def report_insights(sections: dict[str, DataFrame]) -> DataFrame:
     """The ordered insight list from a report's sections (when all inputs are present)."""
     return insights.collect_fired(sections)
@@ -127,13 +141,13 @@ DERIVED = {"insights": report_insights}
 def memory_report(t: DataFrame, materialized: bool = True) -> dict[str, DataFrame]:
     """All in-memory-report sections, plus the prepared table's derived columns."""
     base = report_input(t, materialized)
-    report = {name: fn(base) for name, fn in _required(MEMORY_SECTIONS, base).items()}
+    report = _required(MEMORY_SECTIONS, base)
     report["prepared_tickets"] = prepare.prepare_tickets(base)
     return report
 
 
 def write_report(report: dict[str, DataFrame], path: str, fmt: str = "parquet",
-                 derived: dict | None = None, parallelism: int = 4) -> DataFrame:
+                 derived: dict | None = None, parallelism: int = 8) -> DataFrame:
     """Write one table per section below ``path``; return (section, row_count, location).
 
     Sections are independent jobs, submitted ``parallelism`` at a time so
@@ -158,10 +172,12 @@ def write_report(report: dict[str, DataFrame], path: str, fmt: str = "parquet",
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         written = dict(pool.map(write_one, report.items()))
-    for name, fn in (derived or {}).items():
-        tables = {n: reader(loc) for n, loc in written.items()}
-        written[name] = write_one((name, fn(tables)))[1]
-    rows = [(name, int(reader(loc).count()), loc) for name, loc in written.items()]
+        for name, fn in (derived or {}).items():
+            tables = {n: reader(loc) for n, loc in written.items()}
+            written[name] = write_one((name, fn(tables)))[1]
+        counts = pool.map(lambda item: (item[0], int(reader(item[1]).count()), item[1]),
+                          written.items())
+        rows = list(counts)
     return spark.createDataFrame(rows, "section string, row_count long, location string")
 
 

@@ -63,6 +63,7 @@ def read_ticket_state(spark: SparkSession, state_root: str, like: DataFrame) ->
 
 
 _STATE_SCHEMA = "known boolean, updated_us long, exported_us long, status string"
+_LOWEST = -(2 ** 62)   # stands below every update time when an update is missing
 _DELTA_SCHEMA = "status string, delta long"
 
 
@@ -74,21 +75,19 @@ def _track_status(key, batches, state):
     """
     best_key, best_status, best_updated = None, None, None
     for pdf in batches:
-        if pdf.empty:
-            continue
-        u = pdf["updated_us"].fillna(-(2 ** 62))
-        order = pd.DataFrame({"k": pdf["known"].astype(bool), "u": u, "e": pdf["exported_us"]})
-        i = order.sort_values(["k", "u", "e"], kind="mergesort").index[-1]
-        cand = (bool(order.at[i, "k"]), int(order.at[i, "u"]), int(order.at[i, "e"]))
-        if best_key is None or cand > best_key:
-            best_key = cand
-            best_status = None if pd.isna(pdf.at[i, "status"]) else str(pdf.at[i, "status"])
-            best_updated = None if pd.isna(pdf.at[i, "updated_us"]) else int(pdf.at[i, "updated_us"])
+        for known, updated_us, exported_us, status in zip(
+                pdf["known"], pdf["updated_us"], pdf["exported_us"], pdf["status"]):
+            missing = updated_us is None or pd.isna(updated_us)
+            cand = (bool(known), _LOWEST if missing else int(updated_us), int(exported_us))
+            if best_key is None or cand > best_key:
+                best_key = cand
+                best_status = None if status is None or pd.isna(status) else str(status)
+                best_updated = None if missing else int(updated_us)
     if best_key is None:
         return
     if state.exists:
         known, updated_us, exported_us, old_status = state.get
-        old_key = (bool(known), -(2 ** 62) if updated_us is None else int(updated_us), int(exported_us))
+        old_key = (bool(known), _LOWEST if updated_us is None else int(updated_us), int(exported_us))
         if best_key <= old_key:
             return
         moves = [(old_status, -1), (best_status, 1)]

@@ -25,6 +25,7 @@ CASES = {
     "resolution_stats": (jobs.resolution_stats, resolution.RESOLUTION_STATS_SQL),
     "resolution_by_application": (jobs.resolution_by_application, resolution.RESOLUTION_BY_APPLICATION_SQL),
     "resolution_by_priority": (jobs.resolution_by_priority, resolution.RESOLUTION_BY_PRIORITY_SQL),
+    "resolution_by_issue_type": (jobs.resolution_by_issue_type, resolution.RESOLUTION_BY_ISSUE_TYPE_SQL),
     "resolution_rollup": (jobs.resolution_rollup, resolution.RESOLUTION_ROLLUP_SQL),
     "resolution_percentiles": (jobs.resolution_percentiles, resolution.RESOLUTION_PERCENTILES_SQL),
     "resolution_histogram": (jobs.resolution_histogram, resolution.RESOLUTION_HISTOGRAM_SQL),
@@ -74,7 +75,8 @@ CASES = {
 # Two-decimal results may differ by one unit in the last place when a value
 # sits exactly on a rounding tie in one engine's float arithmetic.
 ROUNDED = {"issue_type_distribution", "priority_distribution", "resolution_stats",
-           "resolution_by_application", "resolution_by_priority", "resolution_rollup",
+           "resolution_by_application", "resolution_by_priority", "resolution_by_issue_type",
+           "resolution_rollup",
            "team_performance", "assignee_scorecard", "team_summary"}
 
 

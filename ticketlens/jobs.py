@@ -91,6 +91,11 @@ def resolution_by_priority(spark, tables_dir):
     return resolution.resolution_by_priority(_t(spark, tables_dir))
 
 
+def resolution_by_issue_type(spark, tables_dir):
+    """Statistics for every issue type."""
+    return resolution.resolution_by_issue_type(_t(spark, tables_dir))
+
+
 def resolution_rollup(spark, tables_dir):
     """Overall, per-application and per-priority statistics in one result."""
     return resolution.resolution_rollup(_t(spark, tables_dir))

@@ -103,6 +103,12 @@ def resolution_by_priority(t: DataFrame) -> DataFrame:
     return stats.select("priority", *STAT_COLUMNS)
 
 
+def resolution_by_issue_type(t: DataFrame) -> DataFrame:
+    """Statistics for every issue type (null is a group): which kinds of work take longest."""
+    stats = duration_stats(with_duration(t, ["issue_type"]), ["issue_type"])
+    return stats.select("issue_type", *STAT_COLUMNS)
+
+
 def resolution_rollup(t: DataFrame) -> DataFrame:
     """Overall, per-application and per-priority statistics from one scan.
 
@@ -245,6 +251,7 @@ def _stats_sql(group: str, where: str = f"{_H} > 0") -> str:
 
 RESOLUTION_STATS_SQL = _stats_sql("")
 RESOLUTION_BY_PRIORITY_SQL = _stats_sql("priority")
+RESOLUTION_BY_ISSUE_TYPE_SQL = _stats_sql("issue_type")
 RESOLUTION_BY_APPLICATION_SQL = (
     "WITH s AS (" + _stats_sql("application") + ") "
     "SELECT CAST(row_number() OVER (ORDER BY ticket_count DESC, application NULLS LAST) AS INTEGER)"

@@ -63,5 +63,6 @@ def work_path(spark: SparkSession, kind: str, source: str) -> str:
     The same job over the same input always gets the same folder, so reruns
     reuse (or idempotently replace) what an earlier run wrote.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    name = source if "://" in source or source.startswith("file:") else os.path.abspath(source)
+    tag = hashlib.sha1(name.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/ticketlens/{kind}/{tag}"

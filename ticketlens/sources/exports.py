@@ -107,7 +107,12 @@ def land_export_files(export_files: DataFrame, folder: str) -> DataFrame:
     def write(batches):
         import pandas as pd
         import pyarrow.fs as pafs
-        fs, base = pafs.FileSystem.from_uri(target) if "://" in target else (pafs.LocalFileSystem(), target)
+        if target.startswith("file:"):
+            fs, base = pafs.LocalFileSystem(), "/" + target[len("file:"):].lstrip("/")
+        elif "://" in target:
+            fs, base = pafs.FileSystem.from_uri(target)
+        else:
+            fs, base = pafs.LocalFileSystem(), target
         fs.create_dir(base, recursive=True)
         for pdf in batches:
             sizes = []

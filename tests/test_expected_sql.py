@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as that SQL run by DuckDB."""
+"""Every query with expected-result SQL gives the same rows as that SQL run by DuckDB."""
 
 from __future__ import annotations
 
@@ -82,7 +82,7 @@ ROUNDED = {"issue_type_distribution", "priority_distribution", "resolution_stats
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     from conftest import data_root
     import os
     tables_dir = os.path.join(data_root(), folder)

@@ -60,7 +60,7 @@ def status_bottlenecks(t: DataFrame, top: int = 10) -> DataFrame:
 _STALE = ("status IS NOT NULL AND lower(status) NOT IN ('closed', 'resolved', 'done') "
           "AND updated IS NOT NULL AND updated < TIMESTAMP '2025-10-01 00:00:00' - INTERVAL 30 DAY")
 
-# Reference SQL (DuckDB) over a view named ``tickets``.
+# SQL stating the expected result (DuckDB) over a view named ``tickets``.
 STALE_TICKETS_SQL = f"""
 SELECT issue_id, issue_key, status, assignee, updated,
        (epoch_us(TIMESTAMP '2025-10-01 00:00:00') - epoch_us(updated)) / 86400000000.0 AS days_since_update

@@ -129,7 +129,7 @@ def dimension_summary(t: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
                           "most_common")
 
 
-# Reference SQL (DuckDB) for the breakdowns, over a view named ``tickets``.
+# SQL stating the expected result (DuckDB) for the breakdowns, over a view named ``tickets``.
 ISSUE_TYPE_DISTRIBUTION_SQL = """
 WITH c AS (SELECT issue_type, count(*) AS ticket_count FROM tickets
            WHERE issue_type IS NOT NULL GROUP BY issue_type),

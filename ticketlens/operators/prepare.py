@@ -114,7 +114,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-# Reference SQL (DuckDB) over a view named ``tickets``.
+# SQL stating the expected result (DuckDB) over a view named ``tickets``.
 PREPARE_TICKETS_SQL = """
 SELECT issue_id,
        (epoch_us(resolved) - epoch_us(created)) / 3600000000.0 AS resolution_hours,

@@ -114,7 +114,7 @@ def headline_metrics(t: DataFrame, more_than: int = 10) -> DataFrame:
         team.scalar().alias("team_size"))
 
 
-# Reference SQL (DuckDB) over a view named ``tickets``.
+# SQL stating the expected result (DuckDB) over a view named ``tickets``.
 OVERVIEW_SQL = """
 SELECT count(*) AS total_tickets, min(created) AS first_created, max(created) AS last_created,
        count(resolved) AS total_resolved,

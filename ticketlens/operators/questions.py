@@ -51,7 +51,7 @@ def resolved_within(t: DataFrame, hours: float = 24) -> DataFrame:
 
 _H = "(epoch_us(resolved) - epoch_us(created)) / 3600000000.0"
 
-# Reference SQL (DuckDB) over a view named ``tickets``.
+# SQL stating the expected result (DuckDB) over a view named ``tickets``.
 LONGEST_RESOLUTION_APPLICATIONS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY avg({_H}) DESC, application) AS INTEGER) AS app_rank,
        application, avg({_H}) AS mean_hours, count(*) AS timed_count

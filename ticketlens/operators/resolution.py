@@ -233,7 +233,7 @@ def approx_resolution_quantiles(t: DataFrame, relative_error: float = 0.001) ->
                             ["p50_hours", "p90_hours", "p95_hours"], relative_error)
 
 
-# Reference SQL (DuckDB) over a view named ``tickets``.
+# SQL stating the expected result (DuckDB) over a view named ``tickets``.
 _H = "(epoch_us(resolved) - epoch_us(created)) / 3600000000.0"
 _R2 = "round_even(({x}) * 100, 0) / 100"
 

@@ -95,7 +95,7 @@ def workload_share(t: DataFrame, top: int = 8) -> DataFrame:
 _H = "(epoch_us(resolved) - epoch_us(created)) / 3600000000.0"
 _R2 = "round_even(({x}) * 100, 0) / 100"
 
-# Reference SQL (DuckDB) over a view named ``tickets``.
+# SQL stating the expected result (DuckDB) over a view named ``tickets``.
 TEAM_PERFORMANCE_SQL = f"""
 WITH per AS (
   SELECT assignee, count(*) AS total_tickets, count(resolved) AS resolved_tickets,

@@ -162,7 +162,7 @@ def monthly_volume_forecast(t: DataFrame, horizon: int = 6) -> DataFrame:
 
 _PERIOD = "strftime(created, '%Y-%m')"
 
-# Reference SQL (DuckDB) over a view named ``tickets``.
+# SQL stating the expected result (DuckDB) over a view named ``tickets``.
 MONTHLY_VOLUME_SQL = f"""
 WITH c AS (SELECT {_PERIOD} AS period, count(*) AS total_tickets FROM tickets
            WHERE created IS NOT NULL GROUP BY 1)

@@ -99,7 +99,7 @@ def export_merge(staged: DataFrame, records: DataFrame, exports: DataFrame) -> D
         "issue_key", *[c for c in SHARED_COLUMNS if c != "issue_key"], "origin")
 
 
-# Reference SQL (DuckDB) over views named ``tickets`` and ``ticket_updates``.
+# SQL stating the expected result (DuckDB) over views named ``tickets`` and ``ticket_updates``.
 TICKET_DEDUP_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY issue_id

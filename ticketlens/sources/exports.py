@@ -316,7 +316,7 @@ def accepted(checked: DataFrame) -> DataFrame:
     return type_records(checked.where(F.col("reason").isNull()).drop("reason"))
 
 
-# Reference SQL (DuckDB) over a view named ``export_files``.
+# SQL stating the expected result (DuckDB) over a view named ``export_files``.
 NORMALIZE_HEADERS_SQL = """
 WITH h AS (SELECT file_name,
                   string_split(regexp_replace(split_part(content, chr(10), 1), chr(13) || '$', ''), ',')

@@ -40,7 +40,7 @@ def read_monthly_volume(spark: SparkSession, counts_root: str) -> DataFrame:
     return table.select("period", F.col("ticket_count").cast("long").alias("ticket_count"))
 
 
-# Reference SQL (DuckDB) over a view named ``tickets``.
+# SQL stating the expected result (DuckDB) over a view named ``tickets``.
 STREAMING_MONTHLY_VOLUME_SQL = """
 SELECT strftime(created, '%Y-%m') AS period, count(*) AS ticket_count FROM tickets
 WHERE created IS NOT NULL GROUP BY 1

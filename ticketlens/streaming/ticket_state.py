@@ -129,7 +129,7 @@ def read_status_counts(spark: SparkSession, counts_root: str) -> DataFrame:
         "status", F.col("issue_count").cast("long").alias("issue_count"))
 
 
-# Reference SQL (DuckDB) over a view named ``ticket_updates``.
+# SQL stating the expected result (DuckDB) over a view named ``ticket_updates``.
 _NEWEST = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY issue_id ORDER BY (updated IS NOT NULL) DESC,

@@ -105,6 +105,8 @@ def land_export_files(export_files: DataFrame, folder: str) -> DataFrame:
     target = folder.rstrip("/")
 
     def write(batches):
+        import uuid
+
         import pandas as pd
         import pyarrow.fs as pafs
         if target.startswith("file:"):
@@ -125,8 +127,11 @@ def land_export_files(export_files: DataFrame, folder: str) -> DataFrame:
                     with fs.open_input_stream(path) as existing:
                         same = existing.read() == data
                 if not same:   # an identical landed file keeps its modification time
-                    with fs.open_output_stream(path) as out:
+                    # Write under a hidden name, then rename: readers see whole files only.
+                    tmp = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
+                    with fs.open_output_stream(tmp) as out:
                         out.write(data)
+                    fs.move(tmp, path)
                 sizes.append(len(data))
             yield pd.DataFrame({"file_name": pdf["file_name"], "size_bytes": sizes})
 

@@ -62,10 +62,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not publish {path}")
+    jvm_fs = jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(jvm_fs.Options.Rename, 1)
+    overwrite[0] = jvm_fs.Options.Rename.OVERWRITE
+    context = jvm_fs.FileContext.getFileContext(p.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    # An overwriting rename replaces the old file in one step: readers never miss it.
+    context.rename(fs.makeQualified(tmp), fs.makeQualified(p), overwrite)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

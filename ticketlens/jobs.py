@@ -365,7 +365,8 @@ def validate_exports(spark, tables_dir):
     quarantined.
     """
     fields, _ = exports.read_export_fields(spark, land_exports(spark, tables_dir))
-    checked = exports.validate_records(fields)
+    # Parse and check once; both tables are then cut from the written copy.
+    checked = prepare.materialize(exports.validate_records(fields))
     root = work_path(spark, "validated", tables_dir)
     clean = storage.write_version(exports.accepted(checked), f"{root}/accepted")
     bad = storage.write_version(exports.quarantined(checked), f"{root}/quarantine")

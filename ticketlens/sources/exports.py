@@ -16,6 +16,7 @@ bind values, so files with different layouts are read in the same pass.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,17 +98,16 @@ def parse_timestamp(c: Column) -> Column:
 def land_export_files(export_files: DataFrame, folder: str) -> DataFrame:
     """Write each export's content unchanged as ``folder/<file_name>``.
 
-    Files are written by the executors (``mapInPandas`` with Arrow's file
-    systems), each task writing the files of its rows; a retried task writes
-    the same bytes again. Returns one row per file with its byte size; the
+    Files are written by the executors, each task writing the files of its
+    rows one row at a time (a row holds a whole file, so rows are streamed
+    rather than batched); a file appears under its name only once complete,
+    and a retried task writes the same bytes again. An identical file already
+    there is left untouched. Returns one row per file with its byte size; the
     write happens when that result is evaluated.
     """
     target = folder.rstrip("/")
 
-    def write(batches):
-        import uuid
-
-        import pandas as pd
+    def write(rows):
         import pyarrow.fs as pafs
         if target.startswith("file:"):
             fs, base = pafs.LocalFileSystem(), "/" + target[len("file:"):].lstrip("/")
@@ -116,27 +116,26 @@ def land_export_files(export_files: DataFrame, folder: str) -> DataFrame:
         else:
             fs, base = pafs.LocalFileSystem(), target
         fs.create_dir(base, recursive=True)
-        for pdf in batches:
-            sizes = []
-            for name, content in zip(pdf["file_name"], pdf["content"]):
-                data = content.encode("utf-8")
-                path = f"{base}/{name}"
-                info = fs.get_file_info(path)
-                same = False
-                if info.type == pafs.FileType.File and info.size == len(data):
-                    with fs.open_input_stream(path) as existing:
-                        same = existing.read() == data
-                if not same:   # an identical landed file keeps its modification time
-                    # Write under a hidden name, then rename: readers see whole files only.
-                    tmp = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
-                    with fs.open_output_stream(tmp) as out:
-                        out.write(data)
-                    fs.move(tmp, path)
-                sizes.append(len(data))
-            yield pd.DataFrame({"file_name": pdf["file_name"], "size_bytes": sizes})
-
-    return export_files.select("file_name", "content").mapInPandas(
-        write, "file_name string, size_bytes long")
+        for name, content in rows:
+            data = content.encode("utf-8")
+            path = f"{base}/{name}"
+            info = fs.get_file_info(path)
+            same = False
+            if info.type == pafs.FileType.File and info.size == len(data):
+                with fs.open_input_stream(path) as existing:
+                    same = existing.read() == data
+            if not same:
+                # Write under a hidden name, then rename: readers see whole files only.
+                tmp = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
+                with fs.open_output_stream(tmp) as out:
+                    out.write(data)
+                fs.move(tmp, path)
+            yield name, len(data)
+
+    # Per-partition file writing is imperative work on whole rows: the RDD API
+    # streams them one at a time.
+    written = export_files.select("file_name", "content").rdd.mapPartitions(write)
+    return export_files.sparkSession.createDataFrame(written, "file_name string, size_bytes long")
 
 
 # ---------------------------------------------------------------------------

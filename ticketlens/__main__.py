@@ -2,6 +2,8 @@
 
     python -m ticketlens QUERY TABLES_DIR [--show N] [--write PATH] [--format parquet|json|csv]
     python -m ticketlens --list
+    python -m ticketlens --csv EXPORT_FOLDER --out REPORT_PATH [--flavour chunked|memory]
+                         [--staging auto|forced|off] [--format parquet|json|csv]
 
 ``TABLES_DIR`` holds ``tickets.parquet``, ``ticket_updates.parquet`` and
 ``export_files.parquet``. Jobs that keep tables (staging, merges, streams,
@@ -15,6 +17,7 @@ import argparse
 import inspect
 
 from ticketlens import jobs
+from ticketlens.plans import report
 from ticketlens.session import build_session
 
 
@@ -34,7 +37,18 @@ def main(argv=None) -> None:
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--checkpoint-dir")
+    parser.add_argument("--csv", help="folder of CSV exports to report on")
+    parser.add_argument("--out", help="where the report tables go (with --csv)")
+    parser.add_argument("--flavour", default="chunked", choices=["chunked", "memory"])
+    parser.add_argument("--staging", default="auto", choices=["auto", "forced", "off"])
     args = parser.parse_args(argv)
+    if args.csv:
+        extra = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
+        spark = build_session(args.master, extra=extra)
+        index = report.report_from_exports(spark, args.csv, args.out, args.flavour, args.staging,
+                                           args.format)
+        index.show(100, truncate=False)
+        return
     queries = available()
     if args.list or not args.query:
         for name, fn in sorted(queries.items()):

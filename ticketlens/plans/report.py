@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions.ranking import count_order, top_n
+from ticketlens.sources.staging import load_staged_tickets
 from ticketlens.operators import (bottlenecks, distributions, insights, prepare, profile, resolution,
                                   team, trends)
 
@@ -268,3 +269,19 @@ def chart_series(t: DataFrame, materialized: bool = True) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def report_from_exports(spark, csv_folder: str, out_path: str, flavour: str = "chunked",
+                        staging_mode: str = "auto", fmt: str = "parquet",
+                        as_of: str = bottlenecks.DEFAULT_AS_OF) -> DataFrame:
+    """One call from a folder of CSV exports to written report tables.
+
+    The exports are read through the staging rules (staged to Parquet above
+    1 GiB in automatic mode, next to the source folder), the chosen report is
+    computed, and one table per section is written below ``out_path``.
+    Returns the index of written sections.
+    """
+    tickets = load_staged_tickets(spark, csv_folder, mode=staging_mode)
+    if flavour == "memory":
+        return write_report(memory_report(tickets), out_path, fmt)
+    return write_report(chunked_report(tickets, as_of), out_path, fmt, derived=DERIVED)

@@ -185,3 +185,18 @@ def test_streaming_monthly_volume_counts_late_rows(spark, scratch):
     monthly_stream.monthly_volume_query(stream, root, ck).awaitTermination()
     got = {r.period: r.ticket_count for r in monthly_stream.read_monthly_volume(spark, root).collect()}
     assert got == {"2023-01": 1, "2024-05": 2, "2024-06": 1}
+
+
+def test_report_from_exports(spark, scratch):
+    from ticketlens.plans import report
+    source = os.path.join(scratch, "exports")
+    exports.land_export_files(export_rows(spark, FILES), source).collect()
+    index = {r.section: r.row_count for r in
+             report.report_from_exports(spark, source, os.path.join(scratch, "report")).collect()}
+    assert index["issue_type_distribution"] == 2      # Bug and Task
+    assert index["headline_metrics"] == 1
+    assert index["resolution_stats"] == 1
+    assert "insights" in index
+    memory = {r.section: r.row_count for r in report.report_from_exports(
+        spark, source, os.path.join(scratch, "memory"), flavour="memory", fmt="json").collect()}
+    assert memory["weekday_volume"] == 7 and memory["prepared_tickets"] == 4

@@ -71,9 +71,6 @@ def ticket_upsert(staged: DataFrame, feed: DataFrame) -> DataFrame:
     return _newest(old.unionByName(new), "issue_id", order, [*SHARED_COLUMNS, "exported_at"])
 
 
-MERGE_COLUMNS = (*[c for c in SHARED_COLUMNS if c != "issue_key"],)
-
-
 def export_merge(staged: DataFrame, records: DataFrame, exports: DataFrame) -> DataFrame:
     """Upsert accepted export records into staged tickets by issue_key.
 

@@ -24,11 +24,10 @@ from pyspark.sql import types as T
 
 from ticketlens.session import checkpoint_root
 
-# Header names the readers bind, in their normalized spelling, and the
-# canonical lower-case column each becomes.
+# Header names the readers bind, in their normalized spelling; each becomes the
+# lower-case column of the same name.
 BOUND_HEADERS = ("Issue_Key", "Issue_id", "Issue_Type", "Application", "Priority", "Status",
                  "Assignee", "Created", "Updated", "Resolved", "Summary")
-CANONICAL = {h: h.lower() for h in BOUND_HEADERS}
 
 # Field texts that stand for a missing value (besides the empty field).
 MISSING_TOKENS = ("N/A", "NA", "n/a", "None", "null", "NULL", "NaN", "nan", "#N/A", "<NA>",

@@ -53,6 +53,16 @@ def test_rank_all_and_top_n_break_ties_by_key(spark):
     assert sorted(top) == [(i + 1, k) for i, (k, _) in enumerate(expected[:7])]
 
 
+def test_rank_all_on_shuffled_input(spark):
+    # Input whose row order after a shuffle is not fixed: the ranks must still
+    # be exactly 1..n in the requested order.
+    df = spark.range(0, 5000).selectExpr("id % 97 AS k", "id AS n").repartition(5, "k")
+    ranked = rank_all(df, [F.col("n").desc()], "rk")
+    rows = ranked.collect()
+    assert sorted(r.rk for r in rows) == list(range(1, 5001))
+    assert all(r.rk == 5000 - r.n for r in rows)
+
+
 @pytest.fixture(scope="module")
 def small(spark):
     from conftest import data_root

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketlens.sources import storage
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -42,14 +44,17 @@ def top_n(df: DataFrame, order: Sequence, n: int, rank_col: str) -> DataFrame:
 def rank_all(df: DataFrame, order: Sequence, rank_col: str) -> DataFrame:
     """Number every row of ``df`` from 1 in ``order`` (a total order).
 
-    The sort is range-partitioned across the cluster. Each sorted partition is
-    counted, the counts (one row per partition) are turned into starting
-    offsets, and every row adds its offset to its place inside the partition.
-    Both branches read the same shuffle, which Spark reuses.
+    The sort is range-partitioned across the cluster and each row is tagged
+    with its sorted partition and its place in it. The tagged rows (the
+    ranked aggregate, not ticket rows) are written once, so the partition
+    counts and the rows agree even if the sort's sampled boundaries would
+    differ on a second evaluation. The counts (one row per partition) become
+    starting offsets, and every row adds its offset to its place.
     """
-    tagged = (df.orderBy(*_cols(order))
-              .withColumn("_rank_part", F.spark_partition_id())
-              .withColumn("_rank_id", F.monotonically_increasing_id()))
+    tagged = storage.materialize(
+        df.orderBy(*_cols(order))
+        .withColumn("_rank_part", F.spark_partition_id())
+        .withColumn("_rank_id", F.monotonically_increasing_id()))
     sizes = tagged.groupBy("_rank_part").agg(F.count(F.lit(1)).alias("_rank_size"))
     # One row per partition of the sort: a bounded table.
     offsets = sizes.select(

@@ -8,7 +8,6 @@ columns to the shared checkpoint folder and cuts the lineage there.
 from __future__ import annotations
 
 import re
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import types as T
 
 from ticketlens.functions.columns import (day_name, duration_micros, period, priority_class,
                                           resolution_hours)
-from ticketlens.session import checkpoint_root
+from ticketlens.sources import storage
 from ticketlens.sources.exports import parse_timestamp
 
 TICKET_ROLES = ("issue_key", "issue_type", "application", "priority", "status", "assignee",
@@ -103,15 +102,8 @@ def prepare_tickets(t: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a Parquet table in the shared checkpoint folder; continue from it.
-
-    The written copy is columnar (later scans read only the columns they
-    need), survives the loss of executors, and cuts the lineage: everything
-    downstream starts from the files instead of recomputing the input.
-    """
-    path = f"{checkpoint_root(df.sparkSession)}/ticketlens/materialized/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` once to the shared checkpoint folder and continue from the copy."""
+    return storage.materialize(df)
 
 
 # SQL stating the expected result (DuckDB) over a view named ``tickets``.

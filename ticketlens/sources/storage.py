@@ -133,3 +133,17 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet", partition_by=(
 def read_version(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame | None:
     path = current_version(spark, root)
     return None if path is None else spark.read.format(fmt).load(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder; continue from it.
+
+    The written copy is columnar (later scans read only the columns they
+    need), survives the loss of executors, cuts the lineage, and is computed
+    exactly once: every later use sees the same rows, even where the plan
+    that produced them (sampling, read order) could differ between runs.
+    """
+    from ticketlens.session import checkpoint_root
+    path = f"{checkpoint_root(df.sparkSession)}/ticketlens/materialized/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

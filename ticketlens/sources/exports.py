@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketlens.session import checkpoint_root
+from ticketlens.sources import storage
 
 # Header names the readers bind, in their normalized spelling; each becomes the
 # lower-case column of the same name.
@@ -210,6 +211,12 @@ def read_export_fields(spark: SparkSession, folder, max_columns: int = 128,
     split), so the read position numbers its records in order.
     """
     checkpoint_root(spark)
+    if isinstance(folder, str):
+        # One listing for both scans below: they must see the same files.
+        listed = storage.list_files(spark, folder)
+        if not listed:
+            return _no_records(spark)
+        folder = [f"{folder.rstrip('/')}/{f['name']}" for f in listed]
     files = read_export_files_table(spark, folder, max_columns)
     if require_headers:
         bad = files.where(F.greatest(*[F.col(f"_pos_{h}") == 0 for h in BOUND_HEADERS]))
@@ -230,6 +237,16 @@ def read_export_fields(spark: SparkSession, folder, max_columns: int = 128,
     return records, files.select("file_name", "records", "header")
 
 
+def _no_records(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    fields = T.StructType([T.StructField("file_name", T.StringType()),
+                           T.StructField("record_no", T.LongType())]
+                          + [T.StructField(h, T.StringType()) for h in BOUND_HEADERS])
+    files = T.StructType([T.StructField("file_name", T.StringType()),
+                          T.StructField("records", T.LongType()),
+                          T.StructField("header", T.ArrayType(T.StringType()))])
+    return spark.createDataFrame([], fields), spark.createDataFrame([], files)
+
+
 def type_records(fields: DataFrame) -> DataFrame:
     """Typed ticket records from raw bound fields (tokens to null, timestamps parsed)."""
     def text(h):

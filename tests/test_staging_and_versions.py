@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ticketlens.operators import versions
@@ -200,3 +202,35 @@ def test_report_from_exports(spark, scratch):
     memory = {r.section: r.row_count for r in report.report_from_exports(
         spark, source, os.path.join(scratch, "memory"), flavour="memory", fmt="json").collect()}
     assert memory["weekday_volume"] == 7 and memory["prepared_tickets"] == 4
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_export_merge_matches_brute_force(spark, folder):
+    import pandas as pd
+
+    from conftest import data_root
+    from ticketlens import jobs
+    tables = os.path.join(data_root(), folder)
+    accepted = spark.read.parquet(jobs.validate_exports(spark, tables)["accepted_path"])
+    listing = spark.read.parquet(f"{tables}/export_files.parquet").select("file_name", "exported_at")
+    staged = spark.read.parquet(f"{tables}/tickets.parquet")
+    got = {r.issue_key: (r.status, r.origin, r.updated)
+           for r in versions.export_merge(staged, accepted, listing).collect()}
+
+    exported = {r.file_name: r.exported_at for r in listing.collect()}
+    cols = ["issue_key", "status", "updated", "origin", "_src", "_at", "_file", "_rec"]
+    t = staged.select("issue_key", "status", "updated").toPandas()
+    t = t[t.issue_key.notna()].assign(origin="staged", _src=0, _at=pd.NaT, _file="", _rec=-1)
+    a = accepted.select("issue_key", "status", "updated", "file_name", "record_no").toPandas()
+    a = a[a.issue_key.notna()]
+    a = a.assign(origin=a.file_name, _src=1, _at=a.file_name.map(exported), _file=a.file_name,
+                 _rec=a.record_no)
+    rows = pd.concat([t[cols], a[cols]], ignore_index=True)
+    low = pd.Timestamp("1900-01-01")
+    rows = rows.assign(_known=rows.updated.notna(), _u=rows.updated.fillna(low),
+                       _a=rows._at.fillna(low))
+    best = rows.sort_values(["issue_key", "_known", "_u", "_src", "_a", "_file", "_rec"]).groupby(
+        "issue_key").tail(1)
+    expected = {r.issue_key: (r.status, r.origin, None if pd.isna(r.updated) else r.updated.to_pydatetime())
+                for r in best.itertuples()}
+    assert got == expected

@@ -234,3 +234,18 @@ def test_export_merge_matches_brute_force(spark, folder):
     expected = {r.issue_key: (r.status, r.origin, None if pd.isna(r.updated) else r.updated.to_pydatetime())
                 for r in best.itertuples()}
     assert got == expected
+
+
+def test_incremental_and_staged_tables_equal_csv_reading(spark):
+    from conftest import data_root
+    from ticketlens import jobs
+    from ticketlens.session import work_path
+    tables = os.path.join(data_root(), "sf0.01")
+    expected = sorted(map(tuple, jobs.csv_ingest(spark, tables).collect()), key=repr)
+    log = {r.file_name: r.records_loaded for r in jobs.incremental_export_load(spark, tables).collect()}
+    data = staging.read_incremental_table(spark, work_path(spark, "incremental", tables))
+    got = sorted(map(tuple, data.select(*exports.RECORD_COLUMNS).collect()), key=repr)
+    assert got == expected
+    assert sum(log.values()) == len(expected)
+    staged = sorted(map(tuple, jobs.stage_tickets(spark, tables).collect()), key=repr)
+    assert staged == expected

@@ -128,6 +128,7 @@ def test_profile_size(spark, folder):
 
 
 def test_timestamp_formats(spark):
+    # Made-up timestamp texts for the test, valid and deliberately broken.
     cases = ["2024-01-31 23:59:59", "2024-02-30 10:00:00", "8/Jul/21 5:34 PM", "12/Jan/24 12:05 AM",
              "12/Jan/24 12:05 PM", "31/02/2025", "TBD", "not a date", "1/jul/21 1:00 am",
              "2024-01-01 10:00:60", " 2024-01-01 10:00:00", "13/Foo/21 1:00 PM", "5/May/21 13:00 PM"]

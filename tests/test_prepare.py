@@ -11,6 +11,7 @@ from ticketlens.operators import prepare
 
 
 def test_bind_and_normalize_columns(spark):
+    # Made-up export columns for the test.
     df = spark.createDataFrame([("A-1", "Bug", "x")], "`Issue Key` string, `Type/Kind` string, `Sprint-Name` string")
     norm = prepare.normalize_column_names(df)
     assert norm.columns == ["Issue_Key", "Type_Kind", "Sprint_Name"]
@@ -24,6 +25,7 @@ def test_bind_and_normalize_columns(spark):
 
 
 def test_parse_timestamps_and_filters(spark):
+    # Made-up rows for the test, including unparseable and impossible dates.
     rows = [("2024-01-01 10:00:00", "Closed", "High", "ana"),
             ("1/Feb/24 3:04 PM", "closed - duplicate", "P1 - Urgent", "unassigned"),
             ("TBD", None, "Lowest", None),

@@ -97,6 +97,7 @@ def test_export_merge_newest_wins_and_is_idempotent(spark, scratch):
 
 
 def test_upsert_prefers_feed_on_ties_and_is_idempotent(spark):
+    # Made-up staged rows and feed versions for the test.
     ts = dt.datetime(2025, 1, 1)
     cols = "issue_id long, issue_key string, issue_type string, application string, priority string, " \
            "status string, assignee string, created timestamp_ntz, updated timestamp_ntz, resolved timestamp_ntz"
@@ -125,6 +126,7 @@ def _feed_files(spark, folder, batches, start=0):
 
 
 def _v(issue, status, updated, exported):
+    """A made-up feed version for the test: update and export offsets from a fixed start."""
     t0 = dt.datetime(2025, 1, 1)
     return (issue, f"X-{issue}", None, None, None, status, None, t0,
             None if updated is None else t0 + dt.timedelta(hours=updated),

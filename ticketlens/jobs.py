@@ -362,16 +362,27 @@ def validate_exports(spark, tables_dir):
     """Split export records into a clean table and a quarantine table with reasons.
 
     Returns the paths of the two tables and the counts read, accepted and
-    quarantined.
+    quarantined. Both tables record the landed files they came from; while
+    those files are unchanged, the existing tables are reused.
     """
-    fields, _ = exports.read_export_fields(spark, land_exports(spark, tables_dir))
-    # Parse and check once; both tables are then cut from the written copy.
-    checked = prepare.materialize(exports.validate_records(fields))
+    folder = land_exports(spark, tables_dir)
     root = work_path(spark, "validated", tables_dir)
-    clean = storage.write_version(exports.accepted(checked), f"{root}/accepted")
-    bad = storage.write_version(exports.quarantined(checked), f"{root}/quarantine")
-    counts = spark.read.parquet(clean).count(), spark.read.parquet(bad).count()
-    summary = {"read": counts[0] + counts[1], "accepted": counts[0], "quarantined": counts[1]}
+    sources = storage.list_files(spark, folder)
+    clean, bad = (storage.current_version(spark, f"{root}/{part}")
+                  for part in ("accepted", "quarantine"))
+    reuse = clean and bad and all(
+        (storage.read_json(spark, f"{path}/_MANIFEST.json") or {}).get("files") == sources
+        for path in (clean, bad))
+    if not reuse:
+        fields, _ = exports.read_export_fields(spark, folder)
+        # Parse and check once; both tables are then cut from the written copy.
+        checked = prepare.materialize(exports.validate_records(fields))
+        manifest = {"files": sources}
+        clean = storage.write_version(exports.accepted(checked), f"{root}/accepted", manifest=manifest)
+        bad = storage.write_version(exports.quarantined(checked), f"{root}/quarantine",
+                                    manifest=manifest)
+    n_clean, n_bad = spark.read.parquet(clean).count(), spark.read.parquet(bad).count()
+    summary = {"read": n_clean + n_bad, "accepted": n_clean, "quarantined": n_bad}
     storage.write_json(spark, f"{root}/_COUNTS.json", summary)
     return {"accepted_path": clean, "quarantine_path": bad, "counts": summary}
 

@@ -37,7 +37,7 @@ from ticketlens.llm.texts import map_slices, read_documents, words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Distinct words and token pairs a worker remembers before it starts afresh.
-REMEMBERED_WORDS, REMEMBERED_PAIRS = 300_000, 1_000_000
+REMEMBERED_WORDS, REMEMBERED_PAIRS = 600_000, 500_000
 #: Stands for the end of a word in the automaton's keys; no vocabulary entry holds it.
 WORD_END = "\n"
 

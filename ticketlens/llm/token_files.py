@@ -22,6 +22,7 @@ import functools
 import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,7 +45,8 @@ SHARD_IDS = 4_000_000
 #: A pair is replaced when it occurs at least this often; rounds end when one saves less than this share.
 LEAST_COUNT, LEAST_GAIN, MOST_ROUNDS = 6, 0.01, 12
 SLOT_BITS = 21
-REMEMBERED_WORDS = 400_000
+#: Distinct words a worker remembers before it starts afresh, about 200 bytes each.
+REMEMBERED_WORDS = 1_000_000
 MANIFEST = "file string, documents long, ids long"
 DOCUMENT = "doc_id long, start long, n_tokens long, ids_crc32 long, file string"
 
@@ -66,8 +68,8 @@ class WordIds(dict):
             self.clear()
         split = [words(t) for t in texts]
         new = list(set().union(*split) - self.keys())
-        found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(new, found))
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+        self.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
         last = np.array([end_id], np.uint32).tobytes()
         return [np.frombuffer(b"".join(map(self.__getitem__, s)) + last, np.uint32) for s in split]
 

@@ -35,19 +35,20 @@ class LanguageModel:
     def __init__(self, model: subwords.SubwordModel, temperature: float = 1.0, least: float = 0.0):
         self.model, self.temperature, self.least = model, temperature, least
 
-    def predict(self, store: subwords.WordScores, text: str | None) -> tuple[str, float, bool]:
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
         """The likeliest language, its probability, and whether it is rejected."""
-        p = self.probabilities(store, text) if self.model.classes else None
+        p = self.probabilities(text) if self.model.classes else None
         if p is None:
             return UNKNOWN, 0.0, True
         best = int(p.argmax())
         return self.model.classes[best], float(p[best]), bool(p[best] < self.least)
 
-    def probabilities(self, store: subwords.WordScores, text: str | None) -> np.ndarray | None:
+    def probabilities(self, text: str | None) -> np.ndarray | None:
         """Class probabilities of a text; None without letters."""
         tokens = words(text)
         if not tokens:
             return None
+        store = subwords.word_scores(self.model)
         rows = store.rows(tokens)
         grams = store.counts[rows].sum()
         if not grams:
@@ -111,12 +112,8 @@ def _calibrated(model: subwords.SubwordModel, held: list[tuple[list[int], int]])
 
 def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score, rejected`` for every document, from its whole text."""
-    store = []  # made in the worker, one for each task
-
     def score(ids, texts):
-        if not store:
-            store.append(subwords.WordScores(model.model))
-        found = [model.predict(store[0], t) for t in texts]
+        found = [model.predict(t) for t in texts]
         return {"doc_id": ids, "lang_pred": [f[0] for f in found], "score": [f[1] for f in found],
                 "rejected": [f[2] for f in found]}
 
@@ -134,11 +131,4 @@ def language_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents whose language is not rejected, with all their columns."""
-    store = []
-
-    def keep(texts):
-        if not store:
-            store.append(subwords.WordScores(model.model))
-        return [not model.predict(store[0], t)[2] for t in texts]
-
-    return keep_rows(documents, keep)
+    return keep_rows(documents, lambda texts: [not model.predict(t)[2] for t in texts])

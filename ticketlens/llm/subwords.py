@@ -10,8 +10,9 @@ scoring a word is a sum over its n-grams and each distinct word is summed once.
 from __future__ import annotations
 
 import re
+import uuid
 import zlib
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 
@@ -19,7 +20,7 @@ LETTERS = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 17
 SHORTEST, LONGEST = 3, 5
 #: Distinct words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 
 
 def word_grams(word: str) -> list[int]:
@@ -44,6 +45,7 @@ class SubwordModel:
     classes: list
     gram_scores: np.ndarray
     offsets: np.ndarray
+    key: str = field(default_factory=lambda: uuid.uuid4().hex)
 
 
 def fit(bags: list[list[int]], targets: np.ndarray, weights: np.ndarray, classes: list,
@@ -57,7 +59,7 @@ def fit(bags: list[list[int]], targets: np.ndarray, weights: np.ndarray, classes
     table = rng.uniform(-1, 1, (BUCKETS, dim)).astype(np.float32) / dim
     out, offsets = np.zeros((dim, k), np.float32), np.zeros(k, np.float32)
     seen_table, seen_out = np.full(BUCKETS, 1e-4, np.float32), np.full((dim, k), 1e-4, np.float32)
-    lengths = np.array([len(b) for b in bags])
+    lengths = np.array([len(b) for b in bags], np.int64)
     flat = np.fromiter((g for b in bags for g in b), np.int64, lengths.sum())
     starts = np.concatenate([[0], np.cumsum(lengths)])
     for _ in range(epochs if len(bags) else 0):
@@ -94,22 +96,40 @@ class WordScores(dict):
     def __init__(self, model: SubwordModel):
         super().__init__()
         self.model = model
-        self.sums = np.zeros((1024, len(model.classes)), np.float32)
-        self.counts = np.zeros(1024, np.float32)
-
-    def __missing__(self, token: bytes) -> int:
-        row = len(self)
-        if row == len(self.counts):
-            self.sums = np.concatenate([self.sums, np.zeros_like(self.sums)])
-            self.counts = np.concatenate([self.counts, np.zeros_like(self.counts)])
-        grams = [g for word in token_words(token) for g in word_grams(word)]
-        self.sums[row] = self.model.gram_scores[grams].sum(0) if grams else 0
-        self.counts[row] = len(grams)
-        self[token] = row
-        return row
+        self.sums = np.zeros((0, len(model.classes)), np.float32)
+        self.counts = np.zeros(0, np.float32)
+
+    def _learn(self, tokens: set[bytes]) -> None:
+        """Score tokens not seen before, all at once."""
+        grams = [[g for word in token_words(token) for g in word_grams(word)] for token in tokens]
+        counts = np.array([len(g) for g in grams])
+        at = len(self)
+        if at + len(tokens) > len(self.counts):
+            room = len(self.counts) + len(tokens) + 4096
+            self.sums, self.counts = (np.concatenate([x, np.zeros((room, *x.shape[1:]), x.dtype)])
+                                      for x in (self.sums, self.counts))
+        running = np.cumsum(self.model.gram_scores[np.array([g for found in grams for g in found], np.int64)], 0, dtype=np.float64)
+        running = np.concatenate([np.zeros((1, len(self.model.classes))), running.reshape(-1, len(self.model.classes))])
+        ends = np.cumsum(counts)
+        self.sums[at:at + len(tokens)] = running[ends] - running[ends - counts]
+        self.counts[at:at + len(tokens)] = counts
+        self.update(zip(tokens, range(at, at + len(tokens))))
 
     def rows(self, tokens: list[bytes]) -> np.ndarray:
         """The row of each token; the store starts afresh when it has grown large."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
+        if new := set(tokens).difference(self):
+            self._learn(new)
         return np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
+
+
+_STORES: dict[str, WordScores] = {}
+
+
+def word_scores(model: SubwordModel) -> WordScores:
+    """The worker's store for a model, kept from task to task until another model comes."""
+    if model.key not in _STORES:
+        _STORES.clear()
+        _STORES[model.key] = WordScores(model)
+    return _STORES[model.key]

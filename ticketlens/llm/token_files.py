@@ -111,9 +111,12 @@ def compress(ids: np.ndarray, starts: np.ndarray, vocabulary: int) -> tuple[np.n
         holder[slots[at[::-1]]] = at[::-1]  # a slot stands for the first pair in it
         first = holder[slots[at]]
         at = at[(left[at] == left[first]) & (right[at] == right[first])]
-        weight = np.zeros(len(symbols) + 1, np.int64)
-        weight[at + 1] = counts[slots[at]]
-        at = at[(weight[at + 1] > weight[at]) & (weight[at + 1] >= np.append(weight, 0)[at + 2])]
+        weight = np.zeros(len(symbols) + 2, np.int64)
+        weight[at + 1] = (counts[slots[at]] << SLOT_BITS) + slots[at]  # the slot decides between equal counts
+        at = at[(weight[at + 1] >= weight[at]) & (weight[at + 1] >= weight[at + 2])]
+        # What still overlaps is one id repeated: every other pair of such a run is replaced.
+        fresh = np.diff(at, prepend=-2) != 1
+        at = at[(at - np.maximum.accumulate(np.where(fresh, at, 0))) % 2 == 0]
         rules += list(zip(left[holder[chosen]].tolist(), right[holder[chosen]].tolist()))
         stay = np.ones(len(symbols), bool)
         stay[at + 1] = False

@@ -42,12 +42,13 @@ class ToxicityModel:
     def __init__(self, model: subwords.SubwordModel | None, layer: np.ndarray):
         self.model, self.layer = model, layer
 
-    def evidence(self, store: subwords.WordScores, text: str | None) -> np.ndarray:
+    def evidence(self, text: str | None) -> np.ndarray:
         """The strongest word scores, highest first, the logarithm of the word count, and 1."""
         tokens = list(set(words(text)))
         found = np.zeros(STRONGEST + 2)
         found[-1] = 1
         if tokens and self.model is not None:
+            store = subwords.word_scores(self.model)
             rows = store.rows(tokens)
             sums, counts = store.sums[rows], store.counts[rows]
             z = (sums[:, 1] - sums[:, 0]) / np.maximum(counts, 1)
@@ -57,9 +58,9 @@ class ToxicityModel:
             found[-2] = np.log1p(len(tokens))
         return found
 
-    def score(self, store: subwords.WordScores, text: str | None) -> float:
+    def score(self, text: str | None) -> float:
         """Probability that the text is toxic."""
-        return float(1 / (1 + np.exp(-np.clip(self.evidence(store, text) @ self.layer, -30, 30))))
+        return float(1 / (1 + np.exp(-np.clip(self.evidence(text) @ self.layer, -30, 30))))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
@@ -109,12 +110,9 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel
     targets = (rates + 0.05) / (rates + 0.05).sum(1, keepdims=True)
     bags = [subwords.word_grams(r.word) for r in counted]
     model = ToxicityModel(subwords.fit(bags, targets.astype(np.float32), np.sqrt(seen.sum(1)), [0, 1]), np.zeros(STRONGEST + 2))
-    store = []
 
     def evidence(toxic, text):
-        if not store:
-            store.append(subwords.WordScores(model.model))
-        return {"toxic": toxic, "found": [model.evidence(store[0], t).tolist() for t in text]}
+        return {"toxic": toxic, "found": [model.evidence(t).tolist() for t in text]}
 
     held = map_slices(texts.where("held").select("toxic", "text"), evidence,
                       "toxic int, found array<double>").collect()
@@ -128,12 +126,8 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score, predicted`` for every document, from its whole text."""
-    store = []
-
     def score(ids, texts):
-        if not store and model.model is not None:
-            store.append(subwords.WordScores(model.model))
-        scores = [model.score(store[0] if store else None, t) for t in texts]
+        scores = [model.score(t) for t in texts]
         return {"doc_id": ids, "score": scores, "predicted": [int(s >= 0.5) for s in scores]}
 
     return map_slices(documents.select("doc_id", "text"), score, "doc_id long, score double, predicted int")
@@ -149,11 +143,4 @@ def toxicity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_clean(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents that score below 0.5, with all their columns."""
-    store = []
-
-    def keep(texts):
-        if not store and model.model is not None:
-            store.append(subwords.WordScores(model.model))
-        return [model.score(store[0] if store else None, t) < 0.5 for t in texts]
-
-    return keep_rows(documents, keep)
+    return keep_rows(documents, lambda texts: [model.score(t) < 0.5 for t in texts])

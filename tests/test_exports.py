@@ -176,3 +176,27 @@ def test_normalize_headers_collision_fails(spark):
                                "file_name string, exported_at timestamp_ntz, content string")
     with pytest.raises(ValueError, match="normalize to the same name"):
         exports.normalize_headers(df)
+
+
+def test_field_text_is_kept_and_files_are_checked(spark, scratch):
+    """Made-up exports: many columns, CRs that belong to a field, blank lines, an empty file."""
+    head = ",".join([*exports.BOUND_HEADERS, *[f"Extra {i}" for i in range(150)]])
+    bound = ["AB-1", "1", "Bug", "App", "High", "Open", "ann", "2024-01-02 03:04:05", "", "", "ends in CR\r"]
+    files = {"lf.csv": f"{head}\n" + ",".join([*bound, *[""] * 150]) + "\n",
+             "crlf.csv": (",".join(exports.BOUND_HEADERS) + "\r\n\r\nAB-2,2,,,,,,\"2024-01-02 03:04:05\n\",,,last\r\n\r\n"
+                          "AB-3,3,,,,,,,,,\r\n")}
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "w", newline="", encoding="utf-8") as out:
+            out.write(text)
+    got = exports.csv_ingest(spark, scratch)
+    setting = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", "1")  # the cluster changes between planning and running
+    rows = {r.issue_key: r for r in got.collect()}
+    spark.conf.unset("spark.sql.leafNodeDefaultParallelism") if setting is None else \
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", setting)
+    assert sorted((k, r.record_no) for k, r in rows.items()) == [("AB-1", 1), ("AB-2", 1), ("AB-3", 2)]
+    assert rows["AB-1"].summary == "ends in CR\r" and rows["AB-2"].summary == "last"
+    assert rows["AB-3"].summary is None and rows["AB-2"].created is None and rows["AB-1"].created is not None
+    open(f"{scratch}/empty.csv", "w").close()
+    with pytest.raises(ValueError, match="empty"):
+        exports.csv_ingest(spark, scratch)

@@ -251,3 +251,45 @@ def test_incremental_and_staged_tables_equal_csv_reading(spark):
     assert sum(log.values()) == len(expected)
     staged = sorted(map(tuple, jobs.stage_tickets(spark, tables).collect()), key=repr)
     assert staged == expected
+
+
+def _copy_tables(source, target, extra_tickets=0, drop_export=None):
+    """Copy the tables the merges read, with made-up new tickets and without one export."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+    os.makedirs(target, exist_ok=True)
+    for name in ("tickets", "ticket_updates", "export_files"):
+        table = pq.read_table(f"{source}/{name}.parquet")
+        if name == "tickets" and extra_tickets:
+            new = table.slice(0, extra_tickets)
+            ids = pa.array([10 ** 12 + i for i in range(extra_tickets)], table.schema.field("issue_id").type)
+            keys = pa.array([f"NEW-{i + 1}" for i in range(extra_tickets)], table.schema.field("issue_key").type)
+            new = new.set_column(table.schema.get_field_index("issue_id"), "issue_id", ids)
+            new = new.set_column(table.schema.get_field_index("issue_key"), "issue_key", keys)
+            table = pa.concat_tables([table, new])
+        if name == "export_files" and drop_export:
+            table = table.filter(pc.not_equal(table["file_name"], drop_export))
+        pq.write_table(table, f"{target}/{name}.parquet")
+
+
+def test_merges_and_exports_follow_changed_tables(spark, tiny_dir, scratch):
+    from ticketlens import jobs
+    tables = f"{scratch}/tables"
+    _copy_tables(tiny_dir, tables)
+    before = {job: job(spark, tables).count() for job in (jobs.ticket_upsert, jobs.export_merge)}
+    assert {job: job(spark, tables).count() for job in before} == before
+    removed = jobs.csv_ingest(spark, tables).select("file_name").first()[0]
+    _copy_tables(tiny_dir, tables, extra_tickets=5, drop_export=removed)
+    for job in before:
+        assert job(spark, tables).where("issue_key like 'NEW-%'").count() == 5
+    assert jobs.csv_ingest(spark, tables).where(F.col("file_name") == removed).count() == 0
+
+
+def test_report_counts_every_issue_once(spark, tiny_dir):
+    from ticketlens import jobs
+    rows = jobs._report_tickets(spark, tiny_dir)
+    keyed = rows.where("issue_key is not null")
+    assert keyed.count() == keyed.select("issue_key").distinct().count()
+    tickets = spark.read.parquet(f"{tiny_dir}/tickets.parquet").where("issue_key is not null").select("issue_key")
+    assert tickets.join(keyed, "issue_key", "left_anti").count() == 0

@@ -16,11 +16,6 @@ most 2**21 bucket rows per group. Values must be integers (durations are
 exact microseconds); results are interpolated linearly at position
 ``q * (n - 1)``, which is also the "middle value or mean of the two middle
 values" median.
-
-When every group is small (at most ``in_memory_limit`` values, checked with
-one aggregate query), Spark's exact ``percentile`` is used instead: it holds
-at most that many values per group, and the whole computation is a single
-aggregation. The radix passes take over as soon as any group is larger.
 """
 
 from __future__ import annotations
@@ -34,25 +29,6 @@ from pyspark.sql import functions as F
 
 _SHIFTS = (42, 21, 0)
 
-# Largest group whose values may be held in one task by Spark's ``percentile``.
-IN_MEMORY_LIMIT = 1_000_000
-
-
-def fits_in_memory(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                   limit: int = IN_MEMORY_LIMIT) -> bool:
-    """True when no group has more than ``limit`` non-null values (one aggregate query)."""
-    rows = df.where(F.col(value_col).isNotNull())
-    sizes = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")) if group_cols else \
-        rows.agg(F.count(F.lit(1)).alias("_n"))
-    largest = sizes.agg(F.max("_n")).first()[0]
-    return largest is None or largest <= limit
-
-
-def in_memory_quantiles(values: Column, probs: Sequence[float]) -> Column:
-    """Exact linear-interpolation quantiles as one aggregate expression (an array)."""
-    return F.percentile(values, [float(p) for p in probs])
-
-
 def _renamed(df: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) if c in keys else F.col(c) for c in df.columns])
 
@@ -63,28 +39,14 @@ def _keys_match(keys: Sequence[str], prefix: str):
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Sequence[float], names: Sequence[str],
-                    in_memory_limit: int | None = IN_MEMORY_LIMIT) -> DataFrame:
+                    probs: Sequence[float], names: Sequence[str]) -> DataFrame:
     """Exact linear-interpolation quantiles of an integer column per group.
 
     Returns one row per group that has a non-null value: the group columns,
     ``_n`` (the count) and one double column per name. Null group values form
     their own group. With no group columns the result has one row (or none
-    for empty input). ``in_memory_limit=None`` always uses the radix passes.
+    for empty input).
     """
-    if in_memory_limit and fits_in_memory(df, group_cols, value_col, in_memory_limit):
-        rows = df.where(F.col(value_col).isNotNull())
-        agg = (rows.groupBy(*group_cols) if group_cols else rows.groupBy()).agg(
-            F.count(F.lit(1)).alias("_n"),
-            in_memory_quantiles(F.col(value_col).cast("long"), probs).alias("_q"))
-        return agg.where(F.col("_n") > 0).select(
-            *group_cols, "_n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-    return radix_quantiles(df, group_cols, value_col, probs, names)
-
-
-def radix_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """``exact_quantiles`` by radix selection, whatever the group sizes."""
     group = list(group_cols)
     keys = group or ["_all"]
     base = df.select(*([F.col(c) for c in group] or [F.lit(0).alias("_all")]),

@@ -335,11 +335,21 @@ def insights_list(spark, tables_dir):
 # Exports, staging and versions. These jobs persist tables below the shared
 # folder named by ``spark.checkpoint.dir`` (one folder per job and input).
 def land_exports(spark, tables_dir) -> str:
-    """Write the export rows as CSV files (unchanged bytes); return their folder."""
-    folder = work_path(spark, "exports", tables_dir) + "/files"
-    exports.land_export_files(read_export_files(spark, tables_dir), folder).agg(
-        F.count(F.lit(1))).collect()
-    return folder
+    """Write the export rows as CSV files (unchanged bytes); return their folder.
+
+    The folder is named for the table's contents: unchanged exports are not
+    written or compared again, and a removed or changed one never lingers.
+    """
+    files = read_export_files(spark, tables_dir)
+    count, tag = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file_name", "content"))).first()
+    root = storage.qualified(spark, f"{work_path(spark, 'exports', tables_dir)}/{count}-{(tag or 0) % (1 << 64):016x}")
+    if not storage.exists(spark, f"{root}/_LANDED"):
+        exports.land_export_files(files, f"{root}/files").agg(F.count(F.lit(1))).collect()
+        landed = len(storage.list_files(spark, f"{root}/files"))
+        if landed != count:
+            raise RuntimeError(f"{landed} of {count} export files are in {root}/files; is it on shared storage?")
+        storage.write_text(spark, f"{root}/_LANDED", str(count))
+    return f"{root}/files"
 
 
 def csv_ingest(spark, tables_dir):
@@ -425,10 +435,9 @@ def incremental_export_load(spark, tables_dir):
                                            work_path(spark, "incremental", tables_dir))
 
 
-def _merge_in_place(spark, root: str, initial: DataFrame, merge) -> DataFrame:
-    current = storage.read_version(spark, root)
-    merged = merge(initial if current is None else current)
-    return spark.read.parquet(storage.write_version(merged, root))
+def _write_merged(root: str, merged: DataFrame) -> DataFrame:
+    """Publish a merge of the input tables as the current version of the table at ``root``."""
+    return merged.sparkSession.read.parquet(storage.write_version(merged, root))
 
 
 def ticket_dedup(spark, tables_dir):
@@ -446,16 +455,15 @@ def duplicate_issue_keys(spark, tables_dir):
 def ticket_upsert(spark, tables_dir):
     """The update feed merged into the staged tickets, newest version per issue."""
     feed = read_ticket_updates(spark, tables_dir)
-    return _merge_in_place(spark, work_path(spark, "upserted", tables_dir), _t(spark, tables_dir),
-                           lambda staged: versions.ticket_upsert(staged, feed))
+    return _write_merged(work_path(spark, "upserted", tables_dir), versions.ticket_upsert(_t(spark, tables_dir), feed))
 
 
 def export_merge(spark, tables_dir):
     """Accepted export records upserted into the staged tickets by issue key."""
     accepted = spark.read.parquet(validate_exports(spark, tables_dir)["accepted_path"])
     files = read_export_files(spark, tables_dir).select("file_name", "exported_at")
-    return _merge_in_place(spark, work_path(spark, "merged", tables_dir), _t(spark, tables_dir),
-                           lambda staged: versions.export_merge(staged, accepted, files))
+    return _write_merged(work_path(spark, "merged", tables_dir),
+                         versions.export_merge(_t(spark, tables_dir), accepted, files))
 
 
 # Streaming. Each job runs its stream until the available input is processed
@@ -496,16 +504,21 @@ def prepare_tickets(spark, tables_dir):
 
 
 def _report_tickets(spark, tables_dir) -> DataFrame:
-    """The staged tickets plus the records of the landed export files.
+    """The staged tickets with the landed export records merged in by key.
 
-    The exports are read through the staging rules (staged above 1 GiB,
-    otherwise read as CSV directly).
+    Every issue counts once, in its newest version; tickets and records
+    without a key stay as they are. The exports are read
+    through the staging rules (staged above 1 GiB, otherwise read as CSV).
     """
     folder = land_exports(spark, tables_dir)
     landed = staging.load_staged_tickets(spark, folder, mode="auto",
                                          staged_root=work_path(spark, "staged", tables_dir))
-    cols = list(report.REPORT_COLUMNS)
-    return _t(spark, tables_dir).select(*cols).unionByName(landed.select(*cols))
+    tickets, cols = _t(spark, tables_dir), list(report.REPORT_COLUMNS)
+    files = read_export_files(spark, tables_dir).select("file_name", "exported_at")
+    merged = versions.export_merge(tickets, landed, files).select(*cols)
+    for rows in (tickets, landed):
+        merged = merged.unionByName(rows.where("issue_key is null").select(*cols))
+    return merged
 
 
 def chunked_report(spark, tables_dir):

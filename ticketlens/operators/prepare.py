@@ -25,14 +25,16 @@ TICKET_ROLES = ("issue_key", "issue_type", "application", "priority", "status",
 def bind_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Give source columns their ticket roles: ``mapping`` is role -> source column.
 
-    Roles not in ``mapping`` keep a column of the same name when there is one.
+    Roles not in ``mapping`` keep a column of the same name when there is one;
+    a column that already has a mapped role's name is replaced.
     Raises when a mapped source column is missing.
     """
     missing = [src for src in mapping.values() if src not in df.columns]
     if missing:
         raise ValueError(f"columns not found: {missing}")
     renamed = {src: role for role, src in mapping.items()}
-    return df.select(*[F.col(f"`{c}`").alias(renamed.get(c, c)) for c in df.columns])
+    kept = [c for c in df.columns if c in renamed or c not in mapping]
+    return df.select(*[F.col(f"`{c}`").alias(renamed.get(c, c)) for c in kept])
 
 
 def normalize_column_names(df: DataFrame) -> DataFrame:

@@ -110,7 +110,7 @@ def headline_metrics(t: DataFrame, more_than: int = 10) -> DataFrame:
     return t.sparkSession.range(1).select(
         total.scalar().alias("total_tickets"),
         date_range_text(t).alias("date_range"),
-        apps.scalar().cast("long").alias("total_applications"),
+        F.coalesce(apps.scalar(), F.lit(0)).cast("long").alias("total_applications"),
         team.scalar().alias("team_size"))
 
 

@@ -1,6 +1,6 @@
 """Resolution-time statistics.
 
-Durations are exact signed microseconds (``timestamp_diff``); hours are that
+Durations are exact signed microseconds; hours are that
 value divided by 3.6e9. Means are sums of exact microseconds divided once,
 so they do not drift with partitioning. Medians and percentiles are exact
 (radix selection, see ``ticketlens.functions.quantiles``) and stay exact for a
@@ -15,13 +15,14 @@ non-null duration with a sample deviation, unrounded (the in-memory report).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions.columns import MICROS_PER_HOUR, duration_micros, round2
-from ticketlens.functions.quantiles import (approx_quantiles, exact_quantiles, fits_in_memory,
-                                           in_memory_quantiles, radix_quantiles)
+from ticketlens.functions.quantiles import approx_quantiles, exact_quantiles
 from ticketlens.functions.ranking import count_order, rank_all, top_n
 
 STAT_COLUMNS = ("mean_hours", "median_hours", "std_hours", "min_hours", "max_hours", "ticket_count")
@@ -58,19 +59,11 @@ def duration_stats(timed: DataFrame, group_cols: Sequence[str], sample_std: bool
         F.max("_us").alias("_max_us")]
     probs = [0.5, *extra_probs]
     names = ["_median_us", *[f"_{n}_us" for n in extra_names]]
-    if fits_in_memory(timed, group, "_us"):
-        # Every group is small enough for Spark's exact percentile: one aggregation.
-        joined = timed.groupBy(*group).agg(*moments, in_memory_quantiles(F.col("_us"), probs).alias("_q"))
-        joined = joined.select("*", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-    else:
-        stats = timed.groupBy(*group).agg(*moments)
-        quant = radix_quantiles(timed, group, "_us", probs, names).drop("_n")
-        q = quant.select(*[F.col(c).alias("_q_" + c) for c in group], *names)
-        cond = None
-        for c in group:
-            part = stats[c].eqNullSafe(q["_q_" + c])
-            cond = part if cond is None else cond & part
-        joined = stats.join(q, cond).drop(*["_q_" + c for c in group])
+    stats = timed.groupBy(*group).agg(*moments)
+    quant = exact_quantiles(timed, group, "_us", probs, names).drop("_n")
+    q = quant.select(*[F.col(c).alias("_q_" + c) for c in group], *names)
+    cond = reduce(and_, [stats[c].eqNullSafe(q["_q_" + c]) for c in group])
+    joined = stats.join(q, cond).drop(*["_q_" + c for c in group])
     group = list(group_cols)
     fix = round2 if rounded else (lambda c: c)
     out = joined.select(

@@ -227,6 +227,11 @@ def _series(df: DataFrame, chart: str, series: str, position, label, value) -> D
                      value.cast("double").alias("value"))
 
 
+def _month_number(period):
+    """Months since the year 0 of a ``yyyy-MM`` period: puts the points of a series in order."""
+    return (F.substring(period, 1, 4).cast("int") * 12 + F.substring(period, 6, 2).cast("int") - 1).cast("int")
+
+
 def chart_series(t: DataFrame, materialized: bool = True) -> DataFrame:
     """The data behind every report chart as (chart, series, position, label, value)."""
     base = report_input(t, materialized)
@@ -239,7 +244,7 @@ def chart_series(t: DataFrame, materialized: bool = True) -> DataFrame:
         _series(resolution.resolution_by_priority(base), "resolution_by_priority", "mean_hours",
                 F.lit(0), c("priority"), c("mean_hours")),
         _series(trends.monthly_volume(base, last=None), "monthly_volume", "tickets",
-                F.lit(0), c("period"), c("total_tickets")),
+                _month_number(c("period")), c("period"), c("total_tickets")),
         _series(distributions.priority_distribution(base), "priorities", "tickets",
                 c("prio_rank"), c("priority"), c("ticket_count")),
         _series(distributions.status_distribution(base), "statuses", "tickets",
@@ -263,7 +268,7 @@ def chart_series(t: DataFrame, materialized: bool = True) -> DataFrame:
     top_types = distributions.issue_type_distribution(base, top=5).select("issue_type", "issue_rank")
     matrix = trends.issue_type_monthly_matrix(base).join(F.broadcast(top_types), "issue_type")
     parts.append(matrix.select(F.lit("issue_type_trend").alias("chart"),
-                               c("issue_type").alias("series"), F.lit(0).alias("position"),
+                               c("issue_type").alias("series"), _month_number(c("period")).alias("position"),
                                c("period").alias("label"), c("ticket_count").cast("double").alias("value")))
     out = parts[0]
     for p in parts[1:]:

@@ -8,9 +8,11 @@ normalized header name.
 
 Reading is one distributed CSV scan of the whole folder in multi-line mode
 (a file is parsed by one task, start to end). Each row is tagged with its
-file and its place in the read; the first row of a file is its header. A
-per-file table of header positions (one row per file) is joined back to
-bind values, so files with different layouts are read in the same pass.
+file and its place in the read, and the tagged rows are written once: headers
+and records both come from that copy, so they agree however Spark would deal
+out the files another time. The first row of a file is its header. A per-file
+table of header positions (one row per file) is joined back to bind values, so
+files with different layouts are read in the same pass.
 """
 
 from __future__ import annotations
@@ -22,7 +24,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticketlens.session import checkpoint_root
 from ticketlens.sources import storage
 
 # Header names the readers bind, in their normalized spelling; each becomes the
@@ -42,8 +43,8 @@ TIMESTAMP_COLUMNS = ("Created", "Updated", "Resolved")
 RECORD_COLUMNS = ("file_name", "record_no", "issue_key", "issue_id", "issue_type", "application",
                   "priority", "status", "assignee", "created", "updated", "resolved", "summary")
 
-_ISO = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_TRACKER = r"^(\d{1,2})/([A-Za-z]{3})/(\d{2}) (\d{1,2}):(\d{2}) ([AaPp][Mm])$"
+_ISO = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+_TRACKER = r"^(\d{1,2})/([A-Za-z]{3})/(\d{2}) (\d{1,2}):(\d{2}) ([AaPp][Mm])\z"
 
 
 def normalize_name(name: str) -> str:
@@ -105,16 +106,11 @@ def land_export_files(export_files: DataFrame, folder: str) -> DataFrame:
     there is left untouched. Returns one row per file with its byte size; the
     write happens when that result is evaluated.
     """
-    target = folder.rstrip("/")
+    target = storage.qualified(export_files.sparkSession, folder.rstrip("/"))
 
     def write(rows):
         import pyarrow.fs as pafs
-        if target.startswith("file:"):
-            fs, base = pafs.LocalFileSystem(), "/" + target[len("file:"):].lstrip("/")
-        elif "://" in target:
-            fs, base = pafs.FileSystem.from_uri(target)
-        else:
-            fs, base = pafs.LocalFileSystem(), target
+        fs, base = storage.open_system(target)
         fs.create_dir(base, recursive=True)
         for name, content in rows:
             data = content.encode("utf-8")
@@ -142,63 +138,64 @@ def land_export_files(export_files: DataFrame, folder: str) -> DataFrame:
 # Reading.
 
 
-def _raw_scan(spark: SparkSession, folder, max_columns: int) -> DataFrame:
+def _widest_header(spark: SparkSession, paths: list[str]) -> int:
+    """The most columns that any file's header line can have: its commas and one more."""
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        (F.length("value") - F.length(F.replace("value", F.lit(","), F.lit(""))) + 1).alias("columns"))
+    firsts = lines.where("block = 0").groupBy("file").agg(F.min_by("columns", "place").alias("columns"))
+    return firsts.agg(F.max("columns")).first()[0] or 1
+
+
+def _raw_scan(spark: SparkSession, paths: list[str]) -> DataFrame:
     """One row per physical CSV record: file name, read position and the field texts.
 
     Records are split on LF only, so a quoted CR LF stays inside its field
     exactly as written (the automatic line-end mode would turn it into LF).
     A CRLF file then leaves its CR on the last field of each record; readers
-    remove it with ``_field``.
+    remove it with ``_field``. Blank lines are no records.
     """
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
-    rows = (spark.read.schema(schema)
+    width = _widest_header(spark, paths)
+    names = [f"_c{i}" for i in range(width + 1)]  # one more, so that a blank line never fills a row
+    rows = (spark.read.schema(T.StructType([T.StructField(n, T.StringType()) for n in names]))
             .option("header", False).option("multiLine", True).option("lineSep", "\n")
             .option("quote", '"').option("escape", '"')
             .option("mode", "PERMISSIVE").option("emptyValue", "")
-            .csv(folder))
-    fields = F.array(*[F.col(f"_c{i}") for i in range(max_columns)])
-    return rows.select(F.col("_metadata.file_name").alias("file_name"),
-                       F.monotonically_increasing_id().alias("_row_id"),
-                       fields.alias("_fields"))
+            .csv(paths))
+    fields = F.array(*names)
+    blank = (F.col("_c0") == "\r") & F.col("_c1").isNull() & (F.size(F.array_compact(fields)) == 1)
+    rows = rows.select(F.col("_metadata.file_name").alias("file_name"), fields.alias("_fields"),
+                       F.coalesce(blank, F.lit(False)).alias("_blank")).where("not _blank")
+    return storage.materialize(rows.select("file_name", F.monotonically_increasing_id().alias("_row_id"), "_fields"))
 
 
-def _field(fields: Column, pos: Column, max_columns: int) -> Column:
-    """Field at 1-based ``pos``; the last field of its record loses a line-end CR."""
+def _field(fields: Column, pos: Column, crlf: Column) -> Column:
+    """Field at 1-based ``pos``; in a CRLF file the last field of a record loses the line-end CR."""
     value = F.get(fields, pos - 1)
-    is_last = F.size(F.array_compact(F.slice(fields, pos + 1, F.lit(max_columns)))) == 0
-    return F.when(is_last & value.endswith("\r"),
+    is_last = F.size(F.array_compact(F.slice(fields, pos + 1, F.size(fields)))) == 0
+    return F.when(crlf & is_last & value.endswith("\r"),
                   F.regexp_replace(value, "\r\\z", "")).otherwise(value)
 
 
-def read_export_files_table(spark: SparkSession, folder, max_columns: int = 128) -> DataFrame:
-    """One row per export file: first read position, record count, normalized header names.
-
-    A single aggregation over the scan takes each file's first record (its
-    header) with ``min_by``; the result, one small row per file, is
-    checkpointed so later steps do not parse the files again for it.
-    """
-    raw = _raw_scan(spark, folder, max_columns)
+def _export_headers(raw: DataFrame) -> DataFrame:
+    """One row per export file: first read position, record count, line ends, normalized header names."""
     firsts = raw.groupBy("file_name").agg(
         F.min("_row_id").alias("_first"),
         (F.count(F.lit(1)) - 1).alias("records"),
         F.min_by("_fields", "_row_id").alias("_h"))
-    width = F.size(F.col("_h")) - F.coalesce(F.array_position(
-        F.transform(F.reverse(F.col("_h")), lambda x: x.isNotNull()), True) - 1, F.size(F.col("_h")))
-    named = firsts.select("*", width.alias("_width"))
-    last = F.col("_width")
-    header = F.transform(F.slice(F.col("_h"), 1, F.greatest(last, F.lit(1))),
-                         lambda x, i: normalize_name_col(
-                             F.when((i + 1 == last) & x.endswith("\r"),
-                                    F.regexp_replace(x, "\r\\z", "")).otherwise(x)))
-    files = named.select("file_name", "_first", "records", header.alias("header"),
-                         (last >= max_columns).alias("_too_wide"))
-    return files.select(
-        "*", *[F.array_position(F.col("header"), h).cast("int").alias(f"_pos_{h}")
-               for h in BOUND_HEADERS]).checkpoint(eager=True)
-
-
-def read_export_fields(spark: SparkSession, folder, max_columns: int = 128,
-                       require_headers: bool = True) -> tuple[DataFrame, DataFrame]:
+    filled = F.array_max(F.transform("_h", lambda x, i: F.when(x.isNotNull(), i + 1)))
+    named = firsts.withColumn("_h", F.slice("_h", 1, F.greatest(F.coalesce(filled, F.lit(1)), F.lit(1))))
+    named = named.withColumn("_crlf", F.coalesce(F.element_at("_h", -1).endswith("\r"), F.lit(False)))
+    header = F.transform("_h", lambda x, i: normalize_name_col(
+        F.when((i + 1 == F.size("_h")) & x.endswith("\r"), F.regexp_replace(x, "\r\\z", "")).otherwise(x)))
+    files = named.select("file_name", "_first", "records", "_crlf", header.alias("header"))
+    return storage.materialize(files.select(
+        "*", *[F.coalesce(F.array_position(F.col("header"), h), F.lit(0)).cast("int").alias(f"_pos_{h}")
+               for h in BOUND_HEADERS]))
+
+
+def read_export_fields(spark: SparkSession, folder, require_headers: bool = True) -> tuple[DataFrame, DataFrame]:
     """Read every CSV file of ``folder`` (a folder or a list of file paths) as raw fields.
 
     Returns ``(records, files)``: ``records`` has ``file_name``, ``record_no``
@@ -210,29 +207,23 @@ def read_export_fields(spark: SparkSession, folder, max_columns: int = 128,
     A file is parsed by one task from start to end (multi-line CSV cannot be
     split), so the read position numbers its records in order.
     """
-    checkpoint_root(spark)
     if isinstance(folder, str):
-        # One listing for both scans below: they must see the same files.
-        listed = storage.list_files(spark, folder)
-        if not listed:
-            return _no_records(spark)
-        folder = [f"{folder.rstrip('/')}/{f['name']}" for f in listed]
-    files = read_export_files_table(spark, folder, max_columns)
+        folder = [f"{folder.rstrip('/')}/{f['name']}" for f in storage.list_files(spark, folder)]
+    if not folder:
+        return _no_records(spark)
+    raw = _raw_scan(spark, folder)
+    files = _export_headers(raw)
     if require_headers:
         bad = files.where(F.greatest(*[F.col(f"_pos_{h}") == 0 for h in BOUND_HEADERS]))
         names = [r.file_name for r in bad.select("file_name").limit(5).collect()]
         if names:
             raise ValueError(f"export files lack a bound header: {names}")
-        wide = [r.file_name for r in files.where("_too_wide").select("file_name").limit(5).collect()]
-        if wide:
-            raise ValueError(f"export files have {max_columns} or more columns: {wide}; "
-                             "raise max_columns")
-    raw = _raw_scan(spark, folder, max_columns)
-    body = raw.join(files.drop("records", "header", "_too_wide"), "file_name").where(
-        F.col("_row_id") > F.col("_first"))
+        if files.count() < len(folder):
+            raise ValueError(f"{len(folder) - files.count()} export files are empty and lack every bound header")
+    body = raw.join(files.drop("records", "header"), "file_name").where(F.col("_row_id") > F.col("_first"))
     records = body.select(
         "file_name", (F.col("_row_id") - F.col("_first")).alias("record_no"),
-        *[F.when(F.col(f"_pos_{h}") > 0, _field(F.col("_fields"), F.col(f"_pos_{h}"), max_columns))
+        *[F.when(F.col(f"_pos_{h}") > 0, _field(F.col("_fields"), F.col(f"_pos_{h}"), F.col("_crlf")))
           .alias(h) for h in BOUND_HEADERS])
     return records, files.select("file_name", "records", "header")
 
@@ -264,9 +255,9 @@ def type_records(fields: DataFrame) -> DataFrame:
         text("Summary").alias("summary"))
 
 
-def csv_ingest(spark: SparkSession, folder, max_columns: int = 128) -> DataFrame:
+def csv_ingest(spark: SparkSession, folder) -> DataFrame:
     """Typed ticket records of every CSV export in ``folder``, one row per record."""
-    fields, _ = read_export_fields(spark, folder, max_columns)
+    fields, _ = read_export_fields(spark, folder)
     return type_records(fields)
 
 
@@ -306,7 +297,7 @@ def date_parse_report(fields: DataFrame, files: DataFrame) -> DataFrame:
 
 
 # A well-formed key: capitals and digits starting with a capital, a hyphen, digits.
-ISSUE_KEY_PATTERN = r"^[A-Z][A-Z0-9]*-[0-9]+$"
+ISSUE_KEY_PATTERN = r"^[A-Z][A-Z0-9]*-[0-9]+\z"
 
 
 def validate_records(fields: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ import json
 import time
 import uuid
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,6 +26,22 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The complete address of a path, so that executors never take it for one on their own disks."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def open_system(address: str) -> tuple[pafs.FileSystem, str]:
+    """pyarrow's file system for a complete address, and the path within it."""
+    scheme, _, rest = address.partition(":")
+    if scheme in ("s3a", "s3n"):
+        address = f"s3:{rest}"
+    elif scheme == "file":
+        address = f"file:///{rest.lstrip('/')}"
+    return pafs.FileSystem.from_uri(address)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

@@ -11,29 +11,16 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from ticketlens.session import checkpoint_root
+from ticketlens.sources import storage
+from ticketlens.sources.storage import open_system
 
 
 def new_folder(spark: SparkSession, kind: str) -> str:
-    """A new folder of the shared storage, as a complete address."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/ticketlens/{kind}/{uuid.uuid4().hex}")
-    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    system.mkdirs(path)
-    return system.makeQualified(path).toString()
-
-
-def open_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of an address and the path within it."""
-    scheme, _, rest = folder.partition(":")
-    if scheme in ("s3a", "s3n"):
-        folder = f"s3:{rest}"
-    elif scheme == "file":
-        folder = f"file:///{rest.lstrip('/')}"
-    return fs.FileSystem.from_uri(folder)
+    """The complete address of a new folder on the shared storage."""
+    return storage.qualified(spark, f"{checkpoint_root(spark)}/ticketlens/{kind}/{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -43,6 +30,7 @@ def whole_file(folder: str, name: str) -> Iterator:
     A task that is run again writes the same bytes and replaces the file.
     """
     system, path = open_system(folder)
+    system.create_dir(path, recursive=True)
     attempt = f"{path}/.{name}.{uuid.uuid4().hex}"
     with system.open_output_stream(attempt) as out:
         yield out

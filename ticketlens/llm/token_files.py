@@ -34,9 +34,9 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from ticketlens.llm.bpe import tokenizer_path
-from ticketlens.llm.shared_files import new_folder, open_system, whole_file
+from ticketlens.llm.shared_files import new_folder, whole_file
 from ticketlens.llm.texts import read_documents, words
-from ticketlens.sources.storage import materialize
+from ticketlens.sources.storage import materialize, open_system
 
 MARK = b"TOKPAIR1"
 END_ID = 2

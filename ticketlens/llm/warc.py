@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ticketlens.llm.shared_files import new_folder, open_system, whole_file
-from ticketlens.sources.storage import materialize
+from ticketlens.llm.shared_files import new_folder, whole_file
+from ticketlens.sources.storage import materialize, open_system
 from ticketlens.sources.tables import read_table
 
 #: Compressed bytes after which a file is closed.

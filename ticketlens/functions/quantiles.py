@@ -80,6 +80,8 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
             Window.unboundedPreceding, Window.currentRow)
         counts = counts.withColumn("_end", F.sum("_c").over(run))
         t = _renamed(todo, keys + ["_pb"], "_k_")
+        if not group:
+            t = F.broadcast(t)  # at most two ranks for every wanted quantile
         hit = t.join(counts, _keys_match(keys + ["_pb"], "_k_")
                      & (F.col("_rr") >= F.col("_end") - F.col("_c"))
                      & (F.col("_rr") < F.col("_end")))

@@ -60,8 +60,11 @@ def duration_stats(timed: DataFrame, group_cols: Sequence[str], sample_std: bool
     probs = [0.5, *extra_probs]
     names = ["_median_us", *[f"_{n}_us" for n in extra_names]]
     stats = timed.groupBy(*group).agg(*moments)
-    quant = exact_quantiles(timed, group, "_us", probs, names).drop("_n")
-    q = quant.select(*[F.col(c).alias("_q_" + c) for c in group], *names)
+    quant = exact_quantiles(timed, group_cols, "_us", probs, names).drop("_n")
+    if group_cols:
+        q = quant.select(*[F.col(c).alias("_q_" + c) for c in group], *names)
+    else:
+        q = F.broadcast(quant.withColumn("_q__all", F.lit(0)))  # one row
     cond = reduce(and_, [stats[c].eqNullSafe(q["_q_" + c]) for c in group])
     joined = stats.join(q, cond).drop(*["_q_" + c for c in group])
     group = list(group_cols)

@@ -12,10 +12,12 @@ table, never a mix.
 
 from __future__ import annotations
 
+import atexit
 import json
 import time
 import uuid
 
+from py4j.protocol import Py4JError
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -152,15 +154,31 @@ def read_version(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFr
     return None if path is None else spark.read.format(fmt).load(path)
 
 
+_COPIES: list[tuple] = []  # file system and path of every copy that this process made
+
+
+@atexit.register
+def remove_copies() -> None:
+    """Delete the copies that ``materialize`` made in this process; nothing can read them afterwards."""
+    while _COPIES:
+        fs, path = _COPIES.pop()
+        try:
+            fs.delete(path, True)
+        except (Py4JError, OSError):  # Spark's process has ended already
+            return
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder; continue from it.
 
     The written copy is columnar (later scans read only the columns they
     need), survives the loss of executors, cuts the lineage, and is computed
     exactly once: every later use sees the same rows, even where the plan
-    that produced them (sampling, read order) could differ between runs.
+    that produced them (sampling, read order) could differ between runs. The
+    copy is deleted when the process ends.
     """
     from ticketlens.session import checkpoint_root
     path = f"{checkpoint_root(df.sparkSession)}/ticketlens/materialized/{uuid.uuid4().hex}"
+    _COPIES.append(_fs(df.sparkSession, path))
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

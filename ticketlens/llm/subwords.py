@@ -99,7 +99,7 @@ class WordScores(dict):
         self.sums = np.zeros((0, len(model.classes)), np.float32)
         self.counts = np.zeros(0, np.float32)
 
-    def _learn(self, tokens: set[bytes]) -> None:
+    def _learn(self, tokens: list[bytes]) -> None:
         """Score tokens not seen before, all at once."""
         grams = [[g for word in token_words(token) for g in word_grams(word)] for token in tokens]
         counts = np.array([len(g) for g in grams])
@@ -119,7 +119,7 @@ class WordScores(dict):
         """The row of each token; the store starts afresh when it has grown large."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        if new := set(tokens).difference(self):
+        if new := [t for t in set(tokens) if t not in self]:
             self._learn(new)
         return np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
 

@@ -67,7 +67,7 @@ class WordIds(dict):
         if len(self) > REMEMBERED_WORDS:
             self.clear()
         split = [words(t) for t in texts]
-        new = list(set().union(*split) - self.keys())
+        new = [w for w in set().union(*split) if w not in self]
         found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
         self.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
         last = np.array([end_id], np.uint32).tobytes()

@@ -63,10 +63,9 @@ def test_incremental_load_restarts_without_duplicates(spark, scratch):
     target = os.path.join(scratch, "incremental")
     listing = files.select("file_name", "exported_at")
     # A first run that only sees the earliest file, as if stopped after it.
-    staging.incremental_export_load(spark, listing.where(F.col("file_name") == "t0.csv"), source,
-                                    target, files_per_commit=1)
-    log = staging.incremental_export_load(spark, listing, source, target, files_per_commit=1)
-    staging.incremental_export_load(spark, listing, source, target, files_per_commit=1)
+    staging.incremental_export_load(spark, listing.where(F.col("file_name") == "t0.csv"), source, target)
+    log = staging.incremental_export_load(spark, listing, source, target)
+    staging.incremental_export_load(spark, listing, source, target)
     got = {r.file_name: r.records_loaded for r in log.collect()}
     assert got == {"t0.csv": 2, "t1.csv": 2, "t2.csv": 0}
     assert log.count() == 3
@@ -75,6 +74,31 @@ def test_incremental_load_restarts_without_duplicates(spark, scratch):
     assert data.groupBy("file_name", "record_no").count().where("count > 1").count() == 0
 
 
+def test_incremental_load_of_empty_exports_and_a_stop_before_the_log(spark, scratch, monkeypatch):
+    source, target = os.path.join(scratch, "exports"), os.path.join(scratch, "incremental")
+    files = export_rows(spark, FILES)
+    exports.land_export_files(files, source).collect()
+    listing = files.select("file_name", "exported_at")
+    first = staging.incremental_export_load(spark, listing.where("file_name = 't2.csv'"), source, target)
+    assert [(r.file_name, r.records_loaded) for r in first.collect()] == [("t2.csv", 0)]
+    assert staging.read_incremental_table(spark, target).count() == 0
+    staging.incremental_export_load(spark, listing, source, target)
+    # As if the run had stopped after writing the records: no file is logged, and all are loaded again.
+    monkeypatch.setattr(staging, "read_load_log", lambda spark, path: spark.createDataFrame([], staging.LOG_SCHEMA))
+    staging.incremental_export_load(spark, listing, source, target)
+    assert staging.read_incremental_table(spark, target).count() == 4
+
+
+def test_replaced_versions_are_deleted_with_the_process(spark, scratch, monkeypatch):
+    monkeypatch.setattr(storage, "_COPIES", [])
+    root = os.path.join(scratch, "table")
+    for n in range(3):
+        storage.write_version(spark.range(n), root)
+    assert len(storage.list_dirs(spark, root)) == 3
+    storage.remove_copies()
+    assert len(storage.list_dirs(spark, root)) == 1 and storage.read_version(spark, root).count() == 2
+
+
 def test_export_merge_newest_wins_and_is_idempotent(spark, scratch):
     source = os.path.join(scratch, "exports")
     files = export_rows(spark, FILES)
@@ -167,12 +191,16 @@ def test_streaming_state_with_late_and_repeated_versions(spark, scratch):
 def test_replayed_batch_is_applied_once(spark, scratch):
     from ticketlens.streaming import feeds
     root = os.path.join(scratch, "small")
-    batch = spark.createDataFrame([("a", 2), (None, 1)], "status string, issue_count long")
-    feeds.upsert_small_table(batch, 0, root, "status", "issue_count", "add")
-    feeds.upsert_small_table(batch, 0, root, "status", "issue_count", "add")   # replay
-    feeds.upsert_small_table(batch, 1, root, "status", "issue_count", "add")
-    got = {r.status: r.issue_count for r in feeds.read_small_table(spark, root).collect()}
-    assert got == {"a": 4, None: 2}
+
+    def rows(*found):
+        return spark.createDataFrame(found, "issue_id long, status string")
+
+    feeds.upsert_rows(rows((1, "Open"), (None, "Open"), (2, "Open")), 0, root, "issue_id")
+    feeds.upsert_rows(rows((1, "Closed"), (None, None), (3, "Open")), 1, root, "issue_id")
+    feeds.upsert_rows(rows((1, "Closed"), (None, None), (3, "Open")), 1, root, "issue_id")   # replay
+    feeds.upsert_rows(rows((1, "Open")), 0, root, "issue_id")   # applied long ago
+    got = sorted(map(tuple, storage.read_version(spark, root).collect()), key=repr)
+    assert got == [(1, "Closed"), (2, "Open"), (3, "Open"), (None, None)]
 
 
 def test_streaming_monthly_volume_counts_late_rows(spark, scratch):
@@ -206,6 +234,58 @@ def test_report_from_exports(spark, scratch):
     assert memory["weekday_volume"] == 7 and memory["prepared_tickets"] == 4
 
 
+def _write_csv(folder, header, *lines):
+    # Made-up export for the test.
+    os.makedirs(folder)
+    with open(os.path.join(folder, "tickets.csv"), "w") as out:
+        out.write("\n".join([header, *lines]) + "\n")
+
+
+def test_report_from_an_export_with_some_columns(spark, scratch):
+    from ticketlens.plans import report
+
+    def sections(folder, **options):
+        index = report.report_from_exports(spark, folder, f"{folder}-report", **options).collect()
+        return {r.section: r.row_count for r in index}
+
+    usual = os.path.join(scratch, "usual")
+    _write_csv(usual, "Issue Type,Application,Created,Resolved,Updated,Priority,Status,Assignee",
+               "Bug,Portal,2025-01-01 10:00:00,2025-01-02 10:00:00,2025-01-02 10:00:00,High,Closed,ana",
+               "Task,Billing,2025-01-03 10:00:00,,2025-01-03 10:00:00,Low,Open,bo")
+    assert set(report.CHUNKED_SECTIONS) <= set(sections(usual))
+
+    renamed = os.path.join(scratch, "renamed")
+    _write_csv(renamed, "Kind,Component,Created,Resolved,Updated,Status,Assignee",
+               "Bug,Portal,2025-01-01 10:00:00,2025-01-02 10:00:00,2025-01-02 10:00:00,Closed,ana")
+    found = sections(renamed, columns={"issue_type": "Kind", "application": "Component"})
+    lost = {"resolution_by_priority", "assignee_priority_mix", "priority_distribution",
+            "priority_status_breakdown", "dimension_summary"}
+    assert lost >= set(report.CHUNKED_SECTIONS) - set(found) >= lost - {"dimension_summary"}
+    assert found["issue_type_distribution"] == found["application_top_issues"] == 1
+    with pytest.raises(ValueError, match="application"):
+        sections(renamed, columns={"application": "Module"})
+
+
+def test_summary_keeps_month_totals_and_charts_have_boxes_and_rates(spark, tiny_dir):
+    from ticketlens.operators import resolution, team
+    from ticketlens.plans import report
+    tickets = spark.read.parquet(f"{tiny_dir}/tickets.parquet")
+    # An untyped month after all others, made up for the test.
+    late = tickets.limit(4).withColumn("created", F.lit("2031-01-05 00:00:00").cast("timestamp_ntz")).withColumn(
+        "issue_type", F.lit(None).cast("string"))
+    sections = report.chunked_report(tickets.unionByName(late), sections=report.SUMMARY_SECTIONS)
+    months = report.summary_cut(sections)["recent_months"].collect()
+    assert {(r.period, r.total_tickets, r.issue_type) for r in months if r.period == "2031-01"} == {("2031-01", 4, None)}
+    assert len({r.period for r in months}) == 3
+
+    chart = report.chart_series(tickets).where("chart in ('resolution_box', 'scorecard')").collect()
+    box = resolution.resolution_box_summary(tickets).first()
+    assert {r.label: r.value for r in chart if r.chart == "resolution_box"} == {
+        name: box[name] for name in ("whisker_low", "q1", "median_hours", "q3", "whisker_high")}
+    rates = {r.label: r.value for r in chart if r.series == "resolution_rate"}
+    assert rates == {r.assignee: r.resolution_rate for r in team.assignee_scorecard(tickets).collect()}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_export_merge_matches_brute_force(spark, folder):
     import pandas as pd

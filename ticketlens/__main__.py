@@ -4,6 +4,7 @@
     python -m ticketlens --list
     python -m ticketlens --csv EXPORT_FOLDER --out REPORT_PATH [--flavour chunked|memory]
                          [--staging auto|forced|off] [--format parquet|json|csv]
+                         [--column application=Component ...]
 
 ``TABLES_DIR`` holds ``tickets.parquet``, ``ticket_updates.parquet`` and
 ``export_files.parquet``. Jobs that keep tables (staging, merges, streams,
@@ -41,12 +42,14 @@ def main(argv=None) -> None:
     parser.add_argument("--out", help="where the report tables go (with --csv)")
     parser.add_argument("--flavour", default="chunked", choices=["chunked", "memory"])
     parser.add_argument("--staging", default="auto", choices=["auto", "forced", "off"])
+    parser.add_argument("--column", action="append", default=[], metavar="COLUMN=HEADER",
+                        help="header of a ticket column where it is not the usual one (with --csv)")
     args = parser.parse_args(argv)
     if args.csv:
         extra = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
         spark = build_session(args.master, extra=extra)
         index = report.report_from_exports(spark, args.csv, args.out, args.flavour, args.staging,
-                                           args.format)
+                                           args.format, columns=dict(c.split("=", 1) for c in args.column))
         index.show(100, truncate=False)
         return
     queries = available()

@@ -475,7 +475,7 @@ def _stream_dirs(spark, kind: str, tables_dir: str) -> tuple[str, str]:
 
 def streaming_ticket_state(spark, tables_dir):
     """Current version of every issue from the update feed read as a stream."""
-    table, checkpoint = _stream_dirs(spark, "ticket-state", tables_dir)
+    table, checkpoint = _stream_dirs(spark, "issue-table", tables_dir)
     feed = read_stream(spark, tables_dir, "ticket_updates")
     ticket_state.ticket_state_query(feed, table, checkpoint).awaitTermination()
     return ticket_state.read_ticket_state(spark, table, read_ticket_updates(spark, tables_dir))
@@ -483,7 +483,7 @@ def streaming_ticket_state(spark, tables_dir):
 
 def streaming_status_counts(spark, tables_dir):
     """Issues per current status, kept from the update feed read as a stream."""
-    table, checkpoint = _stream_dirs(spark, "status-counts", tables_dir)
+    table, checkpoint = _stream_dirs(spark, "status-table", tables_dir)
     feed = read_stream(spark, tables_dir, "ticket_updates")
     ticket_state.status_count_query(feed, table, checkpoint).awaitTermination()
     return ticket_state.read_status_counts(spark, table)

@@ -270,6 +270,11 @@ insight_stale_backlog.__doc__ = "Fires when more than 1,000 open tickets had no
 insight_overloaded_assignee.__doc__ = "Fires when the assignee with most open tickets holds more than 100."
 
 
+def answerable(sections) -> list[str]:
+    """The rules, in report order, whose analysis is among the named sections."""
+    return [rule for rule in RULE_ORDER if RULE_INPUTS[rule][0] in sections]
+
+
 def collect_fired(sections: dict[str, DataFrame], rules=RULE_ORDER, summary_size: int = 5) -> DataFrame:
     """Evaluate the rules on precomputed analysis results; number the fired ones in order."""
     parts = [RULE_FUNCTIONS[r](sections[RULE_INPUTS[r][0]]).withColumn("_order", F.lit(i))

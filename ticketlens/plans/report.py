@@ -83,13 +83,16 @@ REPORT_COLUMNS = ("issue_id", "issue_key", "issue_type", "application", "priorit
 
 
 def _required(sections: dict, t: DataFrame) -> dict[str, DataFrame]:
-    """Each section's DataFrame; a section whose input columns are missing is skipped."""
+    """Each section's DataFrame; one that reads a ticket column missing from ``t`` is skipped."""
+    absent = set(REPORT_COLUMNS) - set(t.columns)
     built = {}
     for name, fn in sections.items():
         try:
             df = fn(t)
             df.schema   # resolves the plan only; runs no job
-        except AnalysisException:
+        except AnalysisException as error:
+            if (error.getMessageParameters() or {}).get("objectName", "").strip("`") not in absent:
+                raise
             continue
         built[name] = df
     return built
@@ -117,10 +120,8 @@ def chunked_report(t: DataFrame, as_of: str = bottlenecks.DEFAULT_AS_OF,
         report["stale_summary"] = bottlenecks.stale_summary(base, as_of)
     if "stale_by_status" in report:
         report["stale_by_status"] = bottlenecks.stale_by_status(base, as_of)
-    for rule_input, fn in insights.rule_sections_fns(as_of).items():
-        if rule_input not in report:
-            report[rule_input] = fn(base)
-    return report
+    rule_inputs = insights.rule_sections_fns(as_of)
+    return report | _required({name: fn for name, fn in rule_inputs.items() if name not in report}, base)
 
 
 # Sections the written summary shows (the insights add what they read).
@@ -131,8 +132,8 @@ SUMMARY_SECTIONS = ("issue_type_distribution", "application_top_issues", "resolu
 
 
 def report_insights(sections: dict[str, DataFrame]) -> DataFrame:
-    """The ordered insight list from a report's sections (when all inputs are present)."""
-    return insights.collect_fired(sections)
+    """The ordered insight list, from the rules whose sections the report has."""
+    return insights.collect_fired(sections, insights.answerable(sections))
 
 
 # Sections computed from other sections after those are written.
@@ -143,8 +144,7 @@ def memory_report(t: DataFrame, materialized: bool = True) -> dict[str, DataFram
     """All in-memory-report sections, plus the prepared table's derived columns."""
     base = report_input(t, materialized)
     report = _required(MEMORY_SECTIONS, base)
-    report["prepared_tickets"] = prepare.prepare_tickets(base)
-    return report
+    return report | _required({"prepared_tickets": prepare.prepare_tickets}, base)
 
 
 def write_report(report: dict[str, DataFrame], path: str, fmt: str = "parquet",
@@ -198,9 +198,10 @@ def summary_cut(report: dict[str, DataFrame], name_width: int = 30) -> dict[str,
         cut["team"] = report["team_performance"].where(F.col("member_rank") <= 10).withColumn(
             "assignee", F.substring("assignee", 1, name_width))
     if "monthly_volume" in report and "monthly_top_issues" in report:
-        months = report["monthly_volume"].orderBy(F.col("period").desc()).limit(3).select("period")
-        cut["recent_months"] = report["monthly_top_issues"].where(F.col("issue_rank") <= 2).join(
-            F.broadcast(months), "period", "left_semi")
+        # A month without typed tickets keeps its total.
+        months = report["monthly_volume"].orderBy(F.col("period").desc()).limit(3).select("period", "total_tickets")
+        cut["recent_months"] = months.join(
+            report["monthly_top_issues"].where(F.col("issue_rank") <= 2), "period", "left")
     if "overloaded_assignees" in report:
         cut["overloaded_assignees"] = report["overloaded_assignees"].where(F.col("load_rank") <= 5)
     if "status_bottlenecks" in report:
@@ -255,8 +256,6 @@ def chart_series(t: DataFrame, materialized: bool = True) -> DataFrame:
                 "mean_hours", c("prio_rank"), c("priority"), c("mean_hours")),
         _series(resolution.slowest_applications(base), "slowest_applications", "mean_hours",
                 c("app_rank"), c("application"), c("mean_hours")),
-        _series(team.assignee_scorecard(base), "scorecard", "total_tickets",
-                c("card_rank"), c("assignee"), c("total_tickets")),
         _series(team.workload_share(base), "workload", "percentage",
                 c("share_rank"), c("assignee"), c("percentage")),
         _series(trends.weekday_volume(base), "weekday_volume", "tickets",
@@ -264,6 +263,16 @@ def chart_series(t: DataFrame, materialized: bool = True) -> DataFrame:
         _series(trends.hourly_volume(base), "hourly_volume", "tickets",
                 c("created_hour"), c("created_hour"), c("ticket_count")),
     ]
+    box = F.array(*[F.struct(F.lit(name).alias("label"), c(name).alias("value"))
+                    for name in ("whisker_low", "q1", "median_hours", "q3", "whisker_high")])
+    parts.append(_series(resolution.resolution_box_summary(base).select(F.posexplode(box).alias("at", "point")),
+                         "resolution_box", "hours", c("at"), c("point.label"), c("point.value")))
+    bars = F.array(*[F.struct(F.lit(name).alias("series"), c(name).cast("double").alias("value"))
+                     for name in ("total_tickets", "resolution_rate", "avg_resolution_hours")])
+    cards = team.assignee_scorecard(base).select("card_rank", "assignee", F.explode(bars).alias("bar"))
+    parts.append(cards.select(F.lit("scorecard").alias("chart"), c("bar.series").alias("series"),
+                              c("card_rank").cast("int").alias("position"), c("assignee").alias("label"),
+                              c("bar.value").alias("value")))
     # The type trend chart shows the five types with most tickets.
     top_types = distributions.issue_type_distribution(base, top=5).select("issue_type", "issue_rank")
     matrix = trends.issue_type_monthly_matrix(base).join(F.broadcast(top_types), "issue_type")
@@ -278,15 +287,19 @@ def chart_series(t: DataFrame, materialized: bool = True) -> DataFrame:
 
 def report_from_exports(spark, csv_folder: str, out_path: str, flavour: str = "chunked",
                         staging_mode: str = "auto", fmt: str = "parquet",
-                        as_of: str = bottlenecks.DEFAULT_AS_OF) -> DataFrame:
+                        as_of: str = bottlenecks.DEFAULT_AS_OF,
+                        columns: dict[str, str] | None = None) -> DataFrame:
     """One call from a folder of CSV exports to written report tables.
 
     The exports are read through the staging rules (staged to Parquet above
     1 GiB in automatic mode, next to the source folder), the chosen report is
     computed, and one table per section is written below ``out_path``.
-    Returns the index of written sections.
+    ``columns`` names the header of a ticket column where it is not the usual
+    one (``{"application": "Component"}``); sections that need a column which
+    the exports lack are left out. Returns the index of written sections.
     """
-    tickets = load_staged_tickets(spark, csv_folder, mode=staging_mode)
+    tickets = load_staged_tickets(spark, csv_folder, mode=staging_mode, columns=columns or {})
     if flavour == "memory":
         return write_report(memory_report(tickets), out_path, fmt)
-    return write_report(chunked_report(tickets, as_of), out_path, fmt, derived=DERIVED)
+    sections = chunked_report(tickets, as_of)
+    return write_report(sections, out_path, fmt, derived=DERIVED if insights.answerable(sections) else None)

@@ -178,7 +178,12 @@ def _field(fields: Column, pos: Column, crlf: Column) -> Column:
                   F.regexp_replace(value, "\r\\z", "")).otherwise(value)
 
 
-def _export_headers(raw: DataFrame) -> DataFrame:
+def _header_of(bound: str, columns: dict[str, str] | None) -> str:
+    """The normalized header that holds a bound column; ``columns`` may name another one."""
+    return normalize_name((columns or {}).get(bound.lower(), bound))
+
+
+def _export_headers(raw: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
     """One row per export file: first read position, record count, line ends, normalized header names."""
     firsts = raw.groupBy("file_name").agg(
         F.min("_row_id").alias("_first"),
@@ -191,18 +196,20 @@ def _export_headers(raw: DataFrame) -> DataFrame:
         F.when((i + 1 == F.size("_h")) & x.endswith("\r"), F.regexp_replace(x, "\r\\z", "")).otherwise(x)))
     files = named.select("file_name", "_first", "records", "_crlf", header.alias("header"))
     return storage.materialize(files.select(
-        "*", *[F.coalesce(F.array_position(F.col("header"), h), F.lit(0)).cast("int").alias(f"_pos_{h}")
+        "*", *[F.coalesce(F.array_position(F.col("header"), _header_of(h, columns)), F.lit(0)).cast("int").alias(f"_pos_{h}")
                for h in BOUND_HEADERS]))
 
 
-def read_export_fields(spark: SparkSession, folder, require_headers: bool = True) -> tuple[DataFrame, DataFrame]:
+def read_export_fields(spark: SparkSession, folder, require_headers: bool = True,
+                       columns: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Read every CSV file of ``folder`` (a folder or a list of file paths) as raw fields.
 
     Returns ``(records, files)``: ``records`` has ``file_name``, ``record_no``
     (from 1 in file order) and one raw string column per bound header, named
     by the normalized header; ``files`` has one row per file with its header
     names and record count. Raises when a file lacks a bound header and
-    ``require_headers`` is set.
+    ``require_headers`` is set. ``columns`` gives the header of a ticket column
+    (``{"application": "Component"}``) where it is not the usual one.
 
     A file is parsed by one task from start to end (multi-line CSV cannot be
     split), so the read position numbers its records in order.
@@ -212,7 +219,7 @@ def read_export_fields(spark: SparkSession, folder, require_headers: bool = True
     if not folder:
         return _no_records(spark)
     raw = _raw_scan(spark, folder)
-    files = _export_headers(raw)
+    files = _export_headers(raw, columns)
     if require_headers:
         bad = files.where(F.greatest(*[F.col(f"_pos_{h}") == 0 for h in BOUND_HEADERS]))
         names = [r.file_name for r in bad.select("file_name").limit(5).collect()]
@@ -261,6 +268,26 @@ def csv_ingest(spark: SparkSession, folder) -> DataFrame:
     return type_records(fields)
 
 
+def read_present_columns(spark: SparkSession, folder, columns: dict[str, str] | None = None) -> DataFrame:
+    """Typed records with the ticket columns that at least one file has.
+
+    ``columns`` maps ticket columns to headers, as in ``read_export_fields``.
+    Raises when it names an unknown column or a header that no file has, and
+    when no ticket column is found at all.
+    """
+    columns = columns or {}
+    unknown = sorted(set(columns) - {h.lower() for h in BOUND_HEADERS})
+    if unknown:
+        raise ValueError(f"no such ticket columns: {unknown}")
+    fields, files = read_export_fields(spark, folder, require_headers=False, columns=columns)
+    found = files.agg(*[F.max(F.array_contains("header", _header_of(h, columns))).alias(h.lower())
+                        for h in BOUND_HEADERS]).first().asDict()
+    absent = [name for name, there in found.items() if not there]
+    if len(absent) == len(found) or set(absent) & set(columns):
+        raise ValueError(f"headers not found for: {sorted(set(absent) & set(columns)) or absent}")
+    return type_records(fields).drop(*absent)
+
+
 def normalize_headers(export_files: DataFrame) -> DataFrame:
     """Each file's header columns, as written and normalized; fails on a collision.
 

@@ -6,19 +6,18 @@
 * ``load_staged_tickets`` returns tickets from the staged copy, restaging
   when the copy is absent, incomplete or older than its sources; in
   automatic mode it stages only sources above 1 GiB.
-* ``incremental_export_load`` appends files in arrival order, committing the
-  records of each file into its own partition before logging the file, so a
-  restarted run loads only unlogged files and never writes a record twice.
+* ``incremental_export_load`` appends the files not loaded yet, each into its
+  own partition, and logs them in arrival order once their records are
+  committed, so a restarted run never writes a record twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketlens.sources import storage
-from ticketlens.sources.exports import RECORD_COLUMNS, csv_ingest
+from ticketlens.sources.exports import csv_ingest, read_export_fields, read_present_columns, type_records
 
 STAGING_THRESHOLD_BYTES = 1 << 30   # stage automatically above 1 GiB
 
@@ -28,11 +27,17 @@ def source_manifest(spark: SparkSession, source_folder: str) -> list[dict]:
     return storage.list_files(spark, source_folder)
 
 
-def stage_tickets(spark: SparkSession, source_folder: str, staged_root: str) -> DataFrame:
+def _read_exports(spark: SparkSession, source_folder: str, columns: dict[str, str] | None) -> DataFrame:
+    if columns is None:
+        return csv_ingest(spark, source_folder)
+    return read_present_columns(spark, source_folder, columns)
+
+
+def stage_tickets(spark: SparkSession, source_folder: str, staged_root: str,
+                  columns: dict[str, str] | None = None) -> DataFrame:
     """Write all exports of ``source_folder`` as a new staged version; return it read back."""
-    manifest = {"source": source_folder, "files": source_manifest(spark, source_folder)}
-    records = csv_ingest(spark, source_folder).select(*RECORD_COLUMNS)
-    path = storage.write_version(records, staged_root, manifest=manifest)
+    manifest = {"source": source_folder, "files": source_manifest(spark, source_folder), "columns": columns}
+    path = storage.write_version(_read_exports(spark, source_folder, columns), staged_root, manifest=manifest)
     return spark.read.parquet(path)
 
 
@@ -40,36 +45,45 @@ def default_staged_root(source_folder: str) -> str:
     return source_folder.rstrip("/") + ".staged"
 
 
-def staged_copy_is_current(spark: SparkSession, source_folder: str, staged_root: str) -> str | None:
+def staged_copy_is_current(spark: SparkSession, source_folder: str, staged_root: str,
+                           columns: dict[str, str] | None = None) -> str | None:
     """Path of a complete staged version whose manifest matches the sources, else None."""
     path = storage.current_version(spark, staged_root)
     if path is None:
         return None
     manifest = storage.read_json(spark, f"{path}/_MANIFEST.json")
-    if not manifest or manifest.get("files") != source_manifest(spark, source_folder):
+    if not manifest or manifest.get("columns") != columns \
+            or manifest.get("files") != source_manifest(spark, source_folder):
         return None
     return path
 
 
 def load_staged_tickets(spark: SparkSession, source_folder: str, mode: str = "auto",
                         staged_root: str | None = None,
-                        threshold_bytes: int = STAGING_THRESHOLD_BYTES) -> DataFrame:
+                        threshold_bytes: int = STAGING_THRESHOLD_BYTES,
+                        columns: dict[str, str] | None = None) -> DataFrame:
     """Tickets of ``source_folder``, through the staged copy when staging applies.
 
     ``mode`` is ``auto`` (stage above ``threshold_bytes``), ``forced`` or
     ``off``. A current complete copy is reused without reading the CSV.
+    Every file must have all ticket columns, unless ``columns`` is given: then
+    those that exist are read, from the headers that it names.
     """
     if mode not in ("auto", "forced", "off"):
         raise ValueError(f"unknown staging mode {mode!r}")
     size = sum(f["size"] for f in source_manifest(spark, source_folder))
     if mode == "off" or (mode == "auto" and size <= threshold_bytes):
-        return csv_ingest(spark, source_folder).select(*RECORD_COLUMNS)
+        return _read_exports(spark, source_folder, columns)
     root = staged_root or default_staged_root(source_folder)
-    current = staged_copy_is_current(spark, source_folder, root)
+    current = staged_copy_is_current(spark, source_folder, root, columns)
     if current is not None:
         return spark.read.parquet(current)
-    return stage_tickets(spark, source_folder, root)
+    return stage_tickets(spark, source_folder, root, columns)
+
 
+RECORD_SCHEMA = """file_name string, record_no long, issue_key string, issue_id long, issue_type string,
+    application string, priority string, status string, assignee string, created timestamp_ntz,
+    updated timestamp_ntz, resolved timestamp_ntz, summary string"""
 
 LOG_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType(), False),
@@ -84,36 +98,28 @@ def read_load_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(log_path)
 
 
-def incremental_export_load(spark: SparkSession, files: DataFrame, source_folder: str,
-                            target_root: str, files_per_commit: int = 16) -> DataFrame:
-    """Append export files to ``target_root/data`` in arrival order; return the load log.
+def incremental_export_load(spark: SparkSession, files: DataFrame, source_folder: str, target_root: str) -> DataFrame:
+    """Append export files to ``target_root/data``; return the load log, kept in arrival order.
 
     ``files`` lists the arriving files (``file_name``, ``exported_at``) whose
-    content lies in ``source_folder``. Files are taken by ``exported_at``,
-    then ``file_name``; each commit appends up to ``files_per_commit`` files,
-    every file into its own partition (replaced, never appended, so a redo
-    cannot double it), and only then adds the files to the log.
+    content lies in ``source_folder``. All files not logged yet are parsed in one
+    pass, and each one's records replace that file's partition, so that a run
+    stopped before it logged them is redone without doubling any. The log
+    follows ``exported_at``, then ``file_name``.
     """
-    data_path = f"{target_root}/data"
     log_path = f"{target_root}/log"
     logged = read_load_log(spark, log_path).select("file_name")
-    # The file list is metadata (one row per file); the driver walks it in order.
-    pending = (files.select("file_name", "exported_at").join(logged, "file_name", "left_anti")
-               .orderBy("exported_at", "file_name").collect())
-    for start in range(0, len(pending), files_per_commit):
-        chunk = pending[start:start + files_per_commit]
-        paths = [f"{source_folder.rstrip('/')}/{r.file_name}" for r in chunk]
-        records = csv_ingest(spark, paths).select(*RECORD_COLUMNS)
-        (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_name").parquet(data_path))
-        committed = spark.read.parquet(data_path).where(
-            F.col("file_name").isin(*[r.file_name for r in chunk]))
-        loaded = {r.file_name: r["count"] for r in committed.groupBy("file_name").count().collect()}
-        entries = [(r.file_name, r.exported_at, int(loaded.get(r.file_name, 0))) for r in chunk]
-        spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+    pending = storage.materialize(files.select("file_name", "exported_at").join(logged, "file_name", "left_anti"))
+    paths = [f"{source_folder.rstrip('/')}/{r.file_name}" for r in pending.select("file_name").collect()]
+    if paths:
+        fields, read = read_export_fields(spark, paths)
+        (type_records(fields).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_name").parquet(f"{target_root}/data"))
+        (pending.join(read, "file_name").selectExpr("file_name", "exported_at", "records AS records_loaded")
+         .orderBy("exported_at", "file_name").coalesce(1).write.mode("append").parquet(log_path))
     return read_load_log(spark, log_path)
 
 
 def read_incremental_table(spark: SparkSession, target_root: str) -> DataFrame:
     """Records appended so far by ``incremental_export_load``."""
-    return spark.read.parquet(f"{target_root}/data")
+    return spark.read.schema(RECORD_SCHEMA).parquet(f"{target_root}/data")

@@ -134,7 +134,8 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet", partition_by=(
     """Write ``df`` as a new version of the table at ``root`` and make it live.
 
     The optional ``manifest`` is stored inside the version before the pointer
-    moves, so a live version always carries its manifest.
+    moves, so a live version always carries its manifest. A version that this
+    process wrote and replaced is deleted when the process ends.
     """
     spark = df.sparkSession
     name = f"v-{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
@@ -146,6 +147,9 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet", partition_by=(
     if manifest is not None:
         write_json(spark, f"{path}/_MANIFEST.json", manifest)
     write_text(spark, f"{root}/{POINTER}", name)
+    if root in _LIVE:
+        _COPIES.append(_fs(spark, _LIVE[root]))
+    _LIVE[root] = path
     return path
 
 
@@ -154,12 +158,13 @@ def read_version(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFr
     return None if path is None else spark.read.format(fmt).load(path)
 
 
-_COPIES: list[tuple] = []  # file system and path of every copy that this process made
+_COPIES: list[tuple] = []  # file system and path of the copies and replaced versions that this process made
+_LIVE: dict[str, str] = {}  # the version that this process wrote last, by table
 
 
 @atexit.register
 def remove_copies() -> None:
-    """Delete the copies that ``materialize`` made in this process; nothing can read them afterwards."""
+    """Delete this process's ``materialize`` copies and the table versions that it wrote and replaced."""
     while _COPIES:
         fs, path = _COPIES.pop()
         try:

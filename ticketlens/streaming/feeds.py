@@ -2,13 +2,9 @@
 
 Sources are Spark's file stream source over a table folder. Sinks are
 ``foreachBatch`` writers keyed by the micro-batch id, which Spark replays
-with the same id and the same data after a failure:
-
-* a change log writes each batch into its own ``batch_id=N`` folder,
-  replacing that folder on a replay;
-* a small keyed table (counts per status or per month, bounded by the
-  number of labels) is rewritten as a new version whose manifest records the
-  last applied batch id, so a replayed batch is recognised and skipped.
+with the same id and the same data after a failure. Each batch is merged into
+a keyed table, written as a new version whose manifest records the batch id, so
+a replayed batch is recognised and skipped.
 """
 
 from __future__ import annotations
@@ -37,27 +33,11 @@ def read_stream(spark: SparkSession, tables_dir: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
 
 
-def write_change_batch(batch: DataFrame, batch_id: int, log_root: str) -> None:
-    """Write one micro-batch of changed rows, replacing an earlier try of the same batch."""
-    batch.write.mode("overwrite").parquet(f"{log_root}/batch_id={batch_id}")
-
-
-def read_change_log(spark: SparkSession, log_root: str, key: str, schema_df: DataFrame) -> DataFrame:
-    """Latest row per ``key`` across the change log (the current state)."""
-    if not storage.exists(spark, log_root):
-        return spark.createDataFrame([], schema_df.schema)
-    changes = spark.read.parquet(log_root)
-    cols = [c for c in schema_df.columns]
-    latest = changes.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_w"))
-    return latest.select(*[F.col(f"_w.{c}").alias(c) for c in cols])
-
+def upsert_rows(batch: DataFrame, batch_id: int, root: str, key: str) -> None:
+    """Merge one micro-batch into a keyed table, exactly once per batch id.
 
-def upsert_small_table(batch: DataFrame, batch_id: int, root: str, key: str, value: str,
-                       how: str) -> None:
-    """Fold one micro-batch into a small keyed table, exactly once per batch id.
-
-    ``how`` is ``replace`` (the batch carries new values) or ``add`` (the
-    batch carries deltas). Null keys are a group of their own.
+    A row of the batch replaces the table's row of the same key; a null key is
+    a key like any other. The batch holds at most one row per key.
     """
     spark = batch.sparkSession
     current = storage.current_version(spark, root)
@@ -65,22 +45,7 @@ def upsert_small_table(batch: DataFrame, batch_id: int, root: str, key: str, val
         manifest = storage.read_json(spark, f"{current}/_MANIFEST.json") or {}
         if manifest.get("batch_id", -1) >= batch_id:
             return   # this batch was applied before a restart
-        prev = spark.read.parquet(current)
-    else:
-        prev = None
-    new = batch.select(key, value)
-    if prev is not None:
-        if how == "add":
-            merged = prev.select(key, value).unionByName(new).groupBy(key).agg(
-                F.sum(value).alias(value))
-        else:
-            tagged = prev.select(key, value, F.lit(0).alias("_t")).unionByName(
-                new.select(key, value, F.lit(1).alias("_t")))
-            merged = tagged.groupBy(key).agg(F.max_by(value, "_t").alias(value))
-    else:
-        merged = new.groupBy(key).agg(F.sum(value).alias(value)) if how == "add" else new
-    storage.write_version(merged.coalesce(1), root, manifest={"batch_id": batch_id})
-
-
-def read_small_table(spark: SparkSession, root: str) -> DataFrame | None:
-    return storage.read_version(spark, root)
+        both = spark.read.parquet(current).withColumn("_new", F.lit(0)).unionByName(
+            batch.withColumn("_new", F.lit(1)))
+        batch = both.groupBy(key).agg(F.max_by(F.struct(*batch.columns), "_new").alias("_row")).select("_row.*")
+    storage.write_version(batch, root, manifest={"batch_id": batch_id})

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketlens.functions.columns import period
+from ticketlens.sources import storage
 from ticketlens.streaming import feeds
 
 
@@ -25,7 +26,7 @@ def month_counts(tickets: DataFrame) -> DataFrame:
 def monthly_volume_query(tickets: DataFrame, counts_root: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        feeds.upsert_small_table(batch, batch_id, counts_root, "period", "ticket_count", "replace")
+        feeds.upsert_rows(batch.select("period", "ticket_count"), batch_id, counts_root, "period")
 
     writer = (month_counts(tickets).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
@@ -34,7 +35,7 @@ def monthly_volume_query(tickets: DataFrame, counts_root: str, checkpoint: str,
 
 
 def read_monthly_volume(spark: SparkSession, counts_root: str) -> DataFrame:
-    table = feeds.read_small_table(spark, counts_root)
+    table = storage.read_version(spark, counts_root)
     if table is None:
         return spark.createDataFrame([], "period string, ticket_count long")
     return table.select("period", F.col("ticket_count").cast("long").alias("ticket_count"))

@@ -1,132 +1,81 @@
 """Current state of every issue, and issue counts per status, from the update feed stream.
 
-``ticket_state_query`` keeps the newest version of each issue in Spark's
-state store with a streaming ``max_by`` aggregation (newest ``updated``,
-null lowest, ties to the later ``exported_at``). Late versions lose to the
-state and repeats change nothing. Each micro-batch's changed issues are
-upserted into a change log; the current table is the latest entry per issue.
-
-``status_count_query`` tracks, per issue, the status of its current version
-with ``applyInPandasWithState`` and emits +1/-1 moves between statuses; each
-micro-batch folds the moves into a small per-status count table.
+A streaming ``max_by`` aggregation keeps the newest version of each issue in
+Spark's state store (newest ``updated``, null lowest, ties to the later
+``exported_at``): late versions lose to the state and repeats change nothing.
+Each micro-batch upserts the issues that it touched into a table with one row
+per issue. The status counts keep such a table of statuses alone and count it
+after every micro-batch, so an issue that moves leaves its old count.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticketlens.functions.columns import micros_between
+from ticketlens.sources import storage
 from ticketlens.streaming import feeds
 
 STATE_COLUMNS = ("issue_id", "issue_key", "issue_type", "application", "priority", "status",
                  "assignee", "created", "updated", "resolved", "exported_at")
 
 
-def _epoch() -> F.Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def version_order() -> F.Column:
     """Ordering of versions: known update first, then newest update, then latest export."""
     return F.struct(F.col("updated").isNotNull().alias("_known"), F.col("updated").alias("_u"),
                     F.col("exported_at").alias("_e"))
 
 
-def newest_versions(feed: DataFrame) -> DataFrame:
+def newest_versions(feed: DataFrame, columns=STATE_COLUMNS) -> DataFrame:
     """One row per issue_id with its newest version (a streaming or batch aggregation)."""
-    best = feed.groupBy("issue_id").agg(
-        F.max_by(F.struct(*STATE_COLUMNS), version_order()).alias("_w"))
-    return best.select(*[F.col(f"_w.{c}").alias(c) for c in STATE_COLUMNS])
+    best = feed.groupBy("issue_id").agg(F.max_by(F.struct(*columns), version_order()).alias("_w"))
+    return best.select(*[F.col(f"_w.{c}").alias(c) for c in columns])
+
+
+def _start(versions: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
+           available_now: bool) -> StreamingQuery:
+    writer = (versions.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(sink))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
 
 
 def ticket_state_query(feed: DataFrame, state_root: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Start the stream that maintains the current issue table under ``state_root``."""
-    log_root = f"{state_root}/changes"
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        feeds.write_change_batch(batch, batch_id, log_root)
+        feeds.upsert_rows(batch, batch_id, state_root, "issue_id")
 
-    writer = (newest_versions(feed).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(sink))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(newest_versions(feed), sink, checkpoint, available_now)
 
 
 def read_ticket_state(spark: SparkSession, state_root: str, like: DataFrame) -> DataFrame:
-    """The current issue table: the latest change-log entry per issue."""
-    return feeds.read_change_log(spark, f"{state_root}/changes", "issue_id",
-                                 like.select(*STATE_COLUMNS))
-
-
-_STATE_SCHEMA = "known boolean, updated_us long, exported_us long, status string"
-_LOWEST = -(2 ** 62)   # stands below every update time when an update is missing
-_DELTA_SCHEMA = "status string, delta long"
-
-
-def _track_status(key, batches, state):
-    """Per issue: keep the status of the newest version; emit moves between statuses.
-
-    Arrow batches of the issue's new rows are folded one at a time into the
-    best version seen, so memory stays one batch however many rows arrive.
-    """
-    best_key, best_status, best_updated = None, None, None
-    for pdf in batches:
-        for known, updated_us, exported_us, status in zip(
-                pdf["known"], pdf["updated_us"], pdf["exported_us"], pdf["status"]):
-            missing = updated_us is None or pd.isna(updated_us)
-            cand = (bool(known), _LOWEST if missing else int(updated_us), int(exported_us))
-            if best_key is None or cand > best_key:
-                best_key = cand
-                best_status = None if status is None or pd.isna(status) else str(status)
-                best_updated = None if missing else int(updated_us)
-    if best_key is None:
-        return
-    if state.exists:
-        known, updated_us, exported_us, old_status = state.get
-        old_key = (bool(known), _LOWEST if updated_us is None else int(updated_us), int(exported_us))
-        if best_key <= old_key:
-            return
-        moves = [(old_status, -1), (best_status, 1)]
-    else:
-        moves = [(best_status, 1)]
-    state.update((best_key[0], best_updated, best_key[2], best_status))
-    yield pd.DataFrame({"status": [m[0] for m in moves], "delta": [m[1] for m in moves]})
-
-
-def status_moves(feed: DataFrame) -> DataFrame:
-    """+1/-1 moves of issues between statuses as their current versions change."""
-    keyed = feed.select(
-        "issue_id", "status", F.col("updated").isNotNull().alias("known"),
-        micros_between(_epoch(), F.col("updated")).alias("updated_us"),
-        micros_between(_epoch(), F.col("exported_at")).alias("exported_us"))
-    return keyed.groupBy("issue_id").applyInPandasWithState(
-        _track_status, _DELTA_SCHEMA, _STATE_SCHEMA, "append", "NoTimeout")
+    """The current issue table; empty, with the columns of ``like``, before the first batch."""
+    table = storage.read_version(spark, state_root)
+    return like.select(*STATE_COLUMNS).limit(0) if table is None else table
 
 
 def status_count_query(feed: DataFrame, counts_root: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps the number of issues currently in each status."""
+    issues = f"{counts_root}/issues"
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("status").agg(F.sum("delta").alias("issue_count"))
-        feeds.upsert_small_table(deltas, batch_id, counts_root, "status", "issue_count", "add")
+        feeds.upsert_rows(batch, batch_id, issues, "issue_id")
+        statuses = storage.read_version(batch.sparkSession, issues)
+        storage.write_version(statuses.groupBy("status").agg(F.count(F.lit(1)).alias("issue_count")),
+                              f"{counts_root}/counts")
 
-    writer = (status_moves(feed).writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint).foreachBatch(sink))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(newest_versions(feed, ("issue_id", "status")), sink, checkpoint, available_now)
 
 
 def read_status_counts(spark: SparkSession, counts_root: str) -> DataFrame:
     """Issues per current status; statuses with no issues are left out."""
-    table = feeds.read_small_table(spark, counts_root)
-    if table is None:
-        return spark.createDataFrame([], "status string, issue_count long")
-    return table.where(F.col("issue_count") != 0).select(
-        "status", F.col("issue_count").cast("long").alias("issue_count"))
+    table = storage.read_version(spark, f"{counts_root}/counts")
+    return spark.createDataFrame([], "status string, issue_count long") if table is None else table
 
 
 # SQL stating the expected result (DuckDB) over a view named ``ticket_updates``.

@@ -116,6 +116,16 @@ def test_token_shards_round_trip(spark, odd):
     assert manifest.count() > 1
 
 
+def test_words_encoded_in_parts_match_the_library():
+    # Made-up words: case, trailing punctuation, contractions, special tokens, other scripts.
+    texts = ["Word, word. WORD!! word's don't' x<|endoftext|> ab<|startoftext|>, 12. 3,4! \u0130x, \u00e9t\u00e9. e\u0301, ...", ",", ""]
+    encoder = token_files.WordIds(bpe.tokenizer_path())
+    assert encoder.parts_words
+    for _ in range(2):  # the second time from memory
+        for text, ids in zip(texts, encoder.encode(texts, 2)):
+            assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [2]
+
+
 def test_compression_is_lossless_and_random_access_works(tmp_path):
     rng = np.random.default_rng(1)
     texts = [np.tile(rng.integers(0, 30, 50), 20).astype(np.uint32), np.full(999, 7, np.uint32), np.array([2], np.uint32)]

@@ -21,6 +21,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -47,12 +48,18 @@ LEAST_COUNT, LEAST_GAIN, MOST_ROUNDS = 6, 0.01, 12
 SLOT_BITS = 21
 #: Distinct words a worker remembers before it starts afresh, about 200 bytes each.
 REMEMBERED_WORDS = 1_000_000
+PUNCTUATION = string.punctuation.encode()
 MANIFEST = "file string, documents long, ids long"
 DOCUMENT = "doc_id long, start long, n_tokens long, ids_crc32 long, file string"
 
 
 class WordIds(dict):
-    """Packed ids of words, from the tokenizers library. White space always separates its words."""
+    """Packed ids of words, from the tokenizers library. White space always separates its words.
+
+    Most new words are known ones in another case or before other punctuation.
+    Where the tokenizer ignores case and parts letters from punctuation, the
+    letters and what follows them are encoded and remembered apart.
+    """
 
     def __init__(self, path: str):
         super().__init__()
@@ -61,15 +68,34 @@ class WordIds(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.parts_words = all(not t.content[:1].isalpha() for t in added) and all(
+            self._ids(["Ab" + mark]) == [b"".join(self._ids(["ab", mark]))] for mark in string.punctuation)
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _learn(self, new: list[bytes]) -> None:
+        """Remember the ids of new words."""
+        parts = {}
+        if self.parts_words:
+            for word in new:
+                letters = word.rstrip(PUNCTUATION)
+                if letters.isalpha():  # of bytes: A-Z and a-z only
+                    parts[word] = letters.lower(), word[len(letters):]
+        unknown = {p for pair in parts.values() for p in pair if p not in self}
+        unknown.update(w for w in new if w not in parts)
+        unknown = list(unknown)
+        self.update(zip(unknown, self._ids([w.decode("utf-8", "replace") for w in unknown])))
+        self.update((word, self[letters] + self[marks]) for word, (letters, marks) in parts.items())
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """Ids of every text, the end id last."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
         split = [words(t) for t in texts]
-        new = [w for w in set().union(*split) if w not in self]
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
+        self._learn([w for w in set().union(*split) if w not in self])
         last = np.array([end_id], np.uint32).tobytes()
         return [np.frombuffer(b"".join(map(self.__getitem__, s)) + last, np.uint32) for s in split]
 

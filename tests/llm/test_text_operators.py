@@ -120,7 +120,7 @@ def test_words_encoded_in_parts_match_the_library():
     # Made-up words: case, trailing punctuation, contractions, special tokens, other scripts.
     texts = ["Word, word. WORD!! word's don't' x<|endoftext|> ab<|startoftext|>, 12. 3,4! \u0130x, \u00e9t\u00e9. e\u0301, ...", ",", ""]
     encoder = token_files.WordIds(bpe.tokenizer_path())
-    assert encoder.parts_words
+    assert encoder.letters > set("abcXYZ\u00e9\u00dc") and "\u0130" not in encoder.letters
     for _ in range(2):  # the second time from memory
         for text, ids in zip(texts, encoder.encode(texts, 2)):
             assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [2]

@@ -34,7 +34,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from ticketlens.llm.bpe import tokenizer_path
+from ticketlens.llm.bpe import byte_symbols, tokenizer_path
 from ticketlens.llm.shared_files import new_folder, whole_file
 from ticketlens.llm.texts import read_documents, words
 from ticketlens.sources.storage import materialize, open_system
@@ -49,6 +49,8 @@ SLOT_BITS = 21
 #: Distinct words a worker remembers before it starts afresh, about 200 bytes each.
 REMEMBERED_WORDS = 1_000_000
 PUNCTUATION = string.punctuation.encode()
+#: Letters of the Latin blocks.
+LATIN = [chr(c) for c in range(0x250) if chr(c).isalpha()]
 MANIFEST = "file string, documents long, ids long"
 DOCUMENT = "doc_id long, start long, n_tokens long, ids_crc32 long, file string"
 
@@ -56,9 +58,10 @@ DOCUMENT = "doc_id long, start long, n_tokens long, ids_crc32 long, file string"
 class WordIds(dict):
     """Packed ids of words, from the tokenizers library. White space always separates its words.
 
-    Most new words are known ones in another case or before other punctuation.
-    Where the tokenizer ignores case and parts letters from punctuation, the
-    letters and what follows them are encoded and remembered apart.
+    Most words are Latin letters with some punctuation behind them. Where the
+    tokenizer parts the two, drops case and spells bytes as symbols, the letters
+    go straight to its model, which is three times as fast as the whole library
+    call. Which letters allow that is found out by comparing both ways.
     """
 
     def __init__(self, path: str):
@@ -68,32 +71,46 @@ class WordIds(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        self.model = self.tokenizer.model
+        self.letter_runs: dict[str, bytes] = {}
+        symbols = byte_symbols()
+        self.spelling = {ord(c): "".join(symbols[b] for b in c.lower().encode()) for c in LATIN}
         added = self.tokenizer.get_added_tokens_decoder().values()
-        self.parts_words = all(not t.content[:1].isalpha() for t in added) and all(
-            self._ids(["Ab" + mark]) == [b"".join(self._ids(["ab", mark]))] for mark in string.punctuation)
+        apart = all(not t.content[:1].isalpha() for t in added) and all(
+            self._ids(["b" + mark]) == [b"".join(self._ids(["b", mark]))] for mark in string.punctuation)
+        whole = self._ids([f"{c}b{c}" for c in LATIN])
+        self.letters = {c for c, ids in zip(LATIN, whole) if apart and self._letter_ids(f"{c}b{c}") == ids}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def _letter_ids(self, letters: str) -> bytes:
+        spelled = letters.translate(self.spelling)
+        if spelled not in self.letter_runs:
+            self.letter_runs[spelled] = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+        return self.letter_runs[spelled]
+
     def _learn(self, new: list[bytes]) -> None:
         """Remember the ids of new words."""
-        parts = {}
-        if self.parts_words:
-            for word in new:
-                letters = word.rstrip(PUNCTUATION)
-                if letters.isalpha():  # of bytes: A-Z and a-z only
-                    parts[word] = letters.lower(), word[len(letters):]
-        unknown = {p for pair in parts.values() for p in pair if p not in self}
-        unknown.update(w for w in new if w not in parts)
-        unknown = list(unknown)
-        self.update(zip(unknown, self._ids([w.decode("utf-8", "replace") for w in unknown])))
-        self.update((word, self[letters] + self[marks]) for word, (letters, marks) in parts.items())
+        others = []
+        for word in new:
+            stem = word.rstrip(PUNCTUATION)
+            letters = stem.decode("utf-8", "replace")
+            if letters and self.letters.issuperset(letters):
+                marks = word[len(stem):]
+                if marks and marks not in self:
+                    self[marks] = self._ids([marks.decode()])[0]
+                self[word] = self._letter_ids(letters) + (self[marks] if marks else b"")
+            else:
+                others.append(word)
+        self.update(zip(others, self._ids([w.decode("utf-8", "replace") for w in others])))
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """Ids of every text, the end id last."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
+            self.letter_runs.clear()
         split = [words(t) for t in texts]
         self._learn([w for w in set().union(*split) if w not in self])
         last = np.array([end_id], np.uint32).tobytes()

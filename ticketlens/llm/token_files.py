@@ -80,41 +80,42 @@ class WordIds(dict):
             self._ids(["b" + mark]) == [b"".join(self._ids(["b", mark]))] for mark in string.punctuation)
         whole = self._ids([f"{c}b{c}" for c in LATIN])
         self.letters = {c for c, ids in zip(LATIN, whole) if apart and self._letter_ids(f"{c}b{c}") == ids}
+        self.plain_letters = self.letters.issuperset(string.ascii_letters)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
     def _letter_ids(self, letters: str) -> bytes:
-        spelled = letters.translate(self.spelling)
+        return self._spelled_ids(letters.translate(self.spelling))
+
+    def _spelled_ids(self, spelled: str) -> bytes:
         if spelled not in self.letter_runs:
             self.letter_runs[spelled] = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
         return self.letter_runs[spelled]
 
-    def _learn(self, new: list[bytes]) -> None:
-        """Remember the ids of new words."""
-        others = []
-        for word in new:
-            stem = word.rstrip(PUNCTUATION)
+    def __missing__(self, word: bytes) -> bytes:
+        """Encode and remember a new word."""
+        stem = word.rstrip(PUNCTUATION)
+        if self.plain_letters and stem.isalpha():  # of bytes: ASCII letters only, which spell themselves
+            ids = self._spelled_ids(stem.lower().decode())
+        else:
             letters = stem.decode("utf-8", "replace")
-            if letters and self.letters.issuperset(letters):
-                marks = word[len(stem):]
-                if marks and marks not in self:
-                    self[marks] = self._ids([marks.decode()])[0]
-                self[word] = self._letter_ids(letters) + (self[marks] if marks else b"")
-            else:
-                others.append(word)
-        self.update(zip(others, self._ids([w.decode("utf-8", "replace") for w in others])))
+            ids = self._letter_ids(letters) if letters and self.letters.issuperset(letters) else None
+        if ids is None:
+            ids = self._ids([word.decode("utf-8", "replace")])[0]
+        elif len(stem) < len(word):
+            ids += self[word[len(stem):]]
+        self[word] = ids
+        return ids
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """Ids of every text, the end id last."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
             self.letter_runs.clear()
-        split = [words(t) for t in texts]
-        self._learn([w for w in set().union(*split) if w not in self])
         last = np.array([end_id], np.uint32).tobytes()
-        return [np.frombuffer(b"".join(map(self.__getitem__, s)) + last, np.uint32) for s in split]
+        return [np.frombuffer(b"".join(map(self.__getitem__, words(t))) + last, np.uint32) for t in texts]
 
 
 @functools.lru_cache(maxsize=2)

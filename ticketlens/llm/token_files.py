@@ -136,6 +136,7 @@ def compress(ids: np.ndarray, starts: np.ndarray, vocabulary: int) -> tuple[np.n
             break
         left, right = symbols[:-1], symbols[1:]
         slots = ((left * np.uint32(0x9E3779B1)) ^ (right * np.uint32(0x85EBCA77))) >> np.uint32(32 - SLOT_BITS)
+        slots = slots.astype(np.intp)
         slots[starts[1:] - 1] = 0  # no pair spans two documents; slot 0 is never used
         counts = np.bincount(slots, minlength=1 << SLOT_BITS)
         counts[0] = 0
@@ -150,7 +151,7 @@ def compress(ids: np.ndarray, starts: np.ndarray, vocabulary: int) -> tuple[np.n
             break
         symbol_of = np.zeros(1 << SLOT_BITS, np.uint32)
         symbol_of[chosen] = np.arange(len(chosen), dtype=np.uint32) + vocabulary + len(rules)
-        at = np.flatnonzero(symbol_of[slots])
+        at = np.flatnonzero((symbol_of > 0)[slots])
         holder = np.zeros(1 << SLOT_BITS, np.int64)
         holder[slots[at[::-1]]] = at[::-1]  # a slot stands for the first pair in it
         first = holder[slots[at]]

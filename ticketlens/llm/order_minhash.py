@@ -17,6 +17,7 @@ ignored.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -100,6 +101,16 @@ def as_text(s: Column) -> Column:
     return F.array_join(F.transform(s, lambda x: F.lower(F.lpad(F.hex(x), 10, "0"))), "")
 
 
+def _place(bounds: list[int], value: Column) -> Column:
+    """How many of the sorted bounds are below ``value``: first by blocks of bounds, then within one."""
+    width = max(1, isqrt(len(bounds)))
+    blocks = [bounds[at:at + width] for at in range(0, len(bounds), width)]
+    below = lambda array: F.size(F.filter(array, lambda b: b < value))
+    block = below(F.array(*[F.lit(b[0]) for b in blocks])) - 1
+    within = below(F.get(F.array(*[F.array(*map(F.lit, b)) for b in blocks]), block))
+    return F.when(block < 0, 0).otherwise(block * width + within)
+
+
 def in_order(documents: DataFrame) -> DataFrame:
     """``part, guest, doc_id, text``: the documents dealt to parts by ranges of their ids.
 
@@ -110,18 +121,19 @@ def in_order(documents: DataFrame) -> DataFrame:
     parts = PARTS_PER_PARTITION * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ids = documents.select("doc_id").where("doc_id is not null")
     bounds = ids.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)], 100 * parts)).first()[0]
-    steps = F.array(*map(F.lit, sorted(set(bounds or [0]))))
-    part = F.size(F.filter(steps, lambda b: b < F.col("doc_id")))
+    part = _place(sorted(set(bounds or [0])), F.col("doc_id"))
     # A row for each part: a table as long as the list of bounds.
     firsts = ids.groupBy(part.alias("part")).agg(F.min("doc_id").alias("first")).orderBy("part").collect()
     own = F.struct(part.alias("part"), F.lit(False).alias("guest"))
     places = F.array(own)
     if firsts:
-        before = [firsts[i - 1]["part"] for i in range(len(firsts))]
-        at = F.array_position(F.array(*[F.lit(r["first"]) for r in firsts]), F.col("doc_id"))
-        visit = F.struct(F.get(F.array(*map(F.lit, before)), (at - 1).cast("int")).alias("part"),
-                         F.lit(True).alias("guest"))
-        places = F.when(at > 0, F.array(own, visit)).otherwise(places)
+        # By part: its first id and the part before it; parts without documents have neither.
+        ids_at, before = [None] * (firsts[-1]["part"] + 1), [None] * (firsts[-1]["part"] + 1)
+        for i, row in enumerate(firsts):
+            ids_at[row["part"]], before[row["part"]] = row["first"], firsts[i - 1]["part"]
+        at = lambda values, kind: F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), part)
+        visit = F.struct(at(before, "int").alias("part"), F.lit(True).alias("guest"))
+        places = F.when(at(ids_at, "bigint") == F.col("doc_id"), F.array(own, visit)).otherwise(places)
     return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.inline(places))
 
 

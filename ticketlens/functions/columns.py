@@ -51,6 +51,15 @@ def resolution_hours(created="created", resolved="resolved") -> Column:
     return duration_micros(created, resolved) / F.lit(float(MICROS_PER_HOUR))
 
 
+def mean_hours(micros: Column) -> Column:
+    """Aggregate: mean of the non-null microseconds, in hours.
+
+    The sum is exact and divided once, so the mean is the same however rows are partitioned.
+    """
+    mean = F.try_divide(F.sum(micros.cast("decimal(38,0)")), F.count(micros))
+    return mean.cast("double") / F.lit(float(MICROS_PER_HOUR))
+
+
 def round2(c) -> Column:
     """Round to two decimals, halves to even, on the binary value of ``100 * c``."""
     return F.rint(col(c) * 100.0) / 100.0

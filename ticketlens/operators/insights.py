@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlens.functions.columns import duration_micros, priority_class, resolution_hours, round2
+from ticketlens.functions.columns import duration_micros, mean_hours, priority_class, round2
 from ticketlens.operators.bottlenecks import DEFAULT_AS_OF, overloaded_assignees, stale_summary
 from ticketlens.operators.distributions import application_top_issues, issue_type_distribution
 from ticketlens.operators.resolution import resolution_stats
@@ -107,9 +107,9 @@ def rule_resolution_skew(stats: DataFrame) -> DataFrame:
 def priority_class_means(t: DataFrame) -> DataFrame:
     """Pooled mean positive duration of the high and low priority classes, rounded."""
     cls = priority_class()
-    rows = t.where(duration_micros() > 0).select(cls.alias("c"), resolution_hours().alias("h"))
-    agg = rows.agg(F.avg(F.when(F.col("c") == "high", F.col("h"))).alias("hm"),
-                   F.avg(F.when(F.col("c") == "low", F.col("h"))).alias("lm"))
+    rows = t.where(duration_micros() > 0).select(cls.alias("c"), duration_micros().alias("us"))
+    agg = rows.agg(mean_hours(F.when(F.col("c") == "high", F.col("us"))).alias("hm"),
+                   mean_hours(F.when(F.col("c") == "low", F.col("us"))).alias("lm"))
     return agg.select(round2("hm").alias("high_mean"), round2("lm").alias("low_mean"))
 
 

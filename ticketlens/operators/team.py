@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.functions.columns import duration_micros, resolution_hours, round2
+from ticketlens.functions.columns import duration_micros, mean_hours, round2
 from ticketlens.functions.ranking import count_order, top_n
 
 UNASSIGNED = "unassigned"
@@ -21,11 +21,10 @@ UNASSIGNED = "unassigned"
 
 def _per_assignee(t: DataFrame) -> DataFrame:
     us = duration_micros()
-    h = resolution_hours()
     return t.where(F.col("assignee").isNotNull()).groupBy("assignee").agg(
         F.count(F.lit(1)).alias("total_tickets"),
         F.count("resolved").alias("resolved_tickets"),
-        F.avg(F.when(us > 0, h)).alias("_avg_h"))
+        mean_hours(F.when(us > 0, us)).alias("_avg_h"))
 
 
 def team_performance(t: DataFrame, more_than: int = 10, top: int = 20) -> DataFrame:
@@ -56,11 +55,11 @@ def active_team_size(t: DataFrame, more_than: int = 10) -> DataFrame:
 
 def _scorecard_all(t: DataFrame, exclude=(UNASSIGNED,)) -> DataFrame:
     rows = t.where(F.col("assignee").isNotNull() & ~F.col("assignee").isin(*exclude))
-    h = resolution_hours()
+    us = duration_micros()
     per = rows.groupBy("assignee").agg(
         F.count("issue_key").alias("total_tickets"),
-        F.count(h).alias("resolved_count"),
-        F.avg(h).alias("_avg_h"))
+        F.count(us).alias("resolved_count"),
+        mean_hours(us).alias("_avg_h"))
     return per.select(
         "assignee", "total_tickets", "resolved_count",
         round2(F.try_divide(100.0 * F.col("resolved_count"), F.col("total_tickets")))

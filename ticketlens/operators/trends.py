@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.columns import WEEKDAY_NAMES, period
 from ticketlens.functions.ranking import count_order, top_n_per_group
+from ticketlens.sources.storage import materialize
 
 
 def _created(t: DataFrame) -> DataFrame:
@@ -128,19 +129,20 @@ def monthly_volume_forecast(t: DataFrame, horizon: int = 6) -> DataFrame:
     The model is a least-squares linear trend over the month index (growth)
     times a multiplicative seasonal index per calendar month (the mean ratio
     of observed volume to trend in that month of the year). The months are a
-    small aggregate; trend and seasonal factors are Spark aggregates over it.
+    small aggregate, written once; trend and seasonal factors are Spark
+    aggregates over it.
     Months before the last observed one with no tickets count as zero.
     """
     spark = t.sparkSession
-    counts = month_counts(t).select(
-        "period", (F.substring("period", 1, 4).cast("int") * 12
-                   + F.substring("period", 6, 2).cast("int") - 1).alias("m"),
-        F.col("total_tickets").cast("double").alias("y"))
+    counts = materialize(month_counts(t).select(
+        (F.substring("period", 1, 4).cast("int") * 12
+         + F.substring("period", 6, 2).cast("int") - 1).alias("m"),
+        F.col("total_tickets").cast("double").alias("y")))
     span = counts.agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
     lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
     # One row per month from the first to the last observed month.
     months = spark.range(1).select(F.explode(F.sequence(lo, hi)).alias("m"))
-    series = months.join(counts.select("m", "y"), "m", "left").select(
+    series = months.join(counts, "m", "left").select(
         "m", F.coalesce("y", F.lit(0.0)).alias("y"))
     fit = series.agg(F.regr_slope("y", "m").alias("slope"), F.regr_intercept("y", "m").alias("icpt"))
     slope = F.coalesce(fit.select("slope").scalar(), F.lit(0.0))

@@ -266,5 +266,6 @@ def test_pipeline_keeps_columns(spark, small_dir):
     for name, stage in corpus_pipeline.STAGES[2:-1]:
         after = stage(spark, docs, small_dir)
         assert after.columns == docs.columns and after.count() > 250, name
-    repeated = simhash.keep_first_of_groups(docs.unionByName(docs))
-    assert repeated.count() == repeated.select("doc_id").distinct().count()
+    nameless = docs.limit(3).withColumn("doc_id", F.lit(None).cast("long"))
+    repeated = simhash.keep_first_of_groups(docs.unionByName(docs).unionByName(nameless)).select("doc_id").collect()
+    assert len(repeated) == len({r.doc_id for r in repeated}) > 250 and None not in {r.doc_id for r in repeated}

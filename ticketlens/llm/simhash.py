@@ -234,7 +234,8 @@ def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_first_of_groups(documents: DataFrame) -> DataFrame:
     """The documents whose id is the smallest of their near-duplicate group, all columns kept.
 
-    Rows that repeat an id count as one document, of which one row stays.
+    Rows that repeat an id count as one document, of which one row stays. Rows
+    without an id are dropped: no group can be named after them.
     """
     groups = near_duplicate_groups(fingerprint_documents(documents))
     kept = materialize(groups.where("doc_id = component_id").select("doc_id").distinct())

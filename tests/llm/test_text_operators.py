@@ -198,6 +198,18 @@ def test_line_labels():
     assert total(field.decode(rows)) == pytest.approx(max(map(total, itertools.product((0, 1), repeat=7))))
 
 
+def test_long_lines_of_few_words_are_boilerplate():
+    rng = random.Random(3)
+    field = line_labels.LineField()
+    for n in (150, 399, 400, 401, 5000):
+        junk = " ".join(f"w{rng.randrange(20)}" for _ in range(n))
+        found = line_labels.rate_document(junk, field)
+        assert not found["base_failed"] and not found["kept"], n
+        # Ordinary text repeats some of its words, however long it is.
+        prose = " ".join(f"w{rng.randrange(rng.choice((40, 5000)))}" for _ in range(n))
+        assert line_labels.rate_document(prose, field)["kept"], n
+
+
 def test_order_minhash(spark, odd, empty):
     got = {(r.doc_id, r.n_chars): r for r in order_minhash.compare_with_edited(odd).collect()}
     for i, text in enumerate(ODD_TEXTS):

@@ -29,6 +29,8 @@ from ticketlens.sources.tables import read_table
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 WHITE = " \t\n\v\f\r"
 LEAST_WORDS, REPEAT_PERCENT, WINDOW = 10, 20, 5
+#: Repeated words of a line are counted within runs of this many words.
+RUN_WORDS = 200
 #: Least share of a text's words in content lines.
 CONTENT_SHARE = 0.5
 #: Most labelled documents that the field is fitted on, and most lines of one of them.
@@ -40,6 +42,19 @@ MEASURES = {"always": -3.0, "symbols per word": 6.0, "share of words in capitals
 PRIOR_STAY = 1.0
 
 
+def share_repeated(tokens: list[bytes]) -> float:
+    """Share of words that their run of ``RUN_WORDS`` words holds already, averaged over the line's runs.
+
+    All runs of a long line have the same size (the last one ends with the
+    line), so the share does not rise with the line's length.
+    """
+    last = len(tokens) - RUN_WORDS
+    if last <= 0:
+        return 1 - len(set(tokens)) / len(tokens)
+    starts = [*range(0, last, RUN_WORDS), last]
+    return 1 - sum(len(set(tokens[at:at + RUN_WORDS])) for at in starts) / (RUN_WORDS * len(starts))
+
+
 def line_measures(lines: list[str]) -> tuple[np.ndarray, list[int], int, int]:
     """Measures and word count of every line with a word; symbols in all; lines equal to an earlier one."""
     rows, sizes, symbols, copies, seen = [], [], 0, 0, set()
@@ -55,7 +70,7 @@ def line_measures(lines: list[str]) -> tuple[np.ndarray, list[int], int, int]:
         copies += again
         sizes.append(n)
         rows.append((1.0, min(marks / n, 1.0), sum(map(bytes.isupper, tokens)) / n if n > 2 else 0.0,
-                     1 - len(set(tokens)) / n if 5 < n < 400 else 0.0, float(again), float(n < 3)))
+                     share_repeated(tokens) if n > 5 else 0.0, float(again), float(n < 3)))
     return np.array(rows, np.float64).reshape(-1, len(MEASURES)), sizes, symbols, copies
 
 

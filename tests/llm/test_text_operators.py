@@ -263,6 +263,15 @@ def test_classifiers_on_documents_they_have_not_seen(spark, small_dir):
     assert sum(r.lang_pred == r.lang for r in languages) > 0.97 * len(languages)
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, f"common words number {i}", "en", "s") for i in range(3000)]
+    rare = [(5000 + i, f"zeldzame woorden nummer {i}", "nl", "s") for i in range(6)]
+    drawn = language_id.draw_per_language(frame(spark, rows + rare), 200).groupBy("lang").count().collect()
+    found = {r["lang"]: r["count"] for r in drawn}
+    assert found["nl"] == 6 and 50 < found["en"] < 150
+    assert language_id.fit_language_model(frame(spark, rows + rare), 200).model.classes == ["en", "nl"]
+
+
 def test_classifiers_without_labels_or_letters(spark, odd, empty):
     none = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     scores = [r.score for r in toxicity.score_toxicity(odd, toxicity.fit_toxicity_model(odd, none)).collect()]

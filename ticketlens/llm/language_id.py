@@ -1,6 +1,7 @@
 """Language identification with averaged subword embeddings and calibrated rejection.
 
-The model learns from a bounded sample of labelled documents. A document's
+The model learns from a bounded sample of the labelled documents of every
+language, so that rare languages are learned too. A document's
 score averages the n-gram scores of all its words. The confidence below which
 a prediction is rejected comes from documents kept out of the fit: it is the
 level that only ``REJECTED_SHARE`` of them fall short of.
@@ -12,16 +13,21 @@ is ``und``. Repeated rows each get a row. Extra columns are ignored.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.llm import subwords
 from ticketlens.llm.texts import id_bucket, keep_rows, map_slices, read_documents, words
+from ticketlens.sources.storage import materialize
 
 UNKNOWN = "und"
-#: Most documents the model is fitted on, and most words of one of them in a training bag.
-SAMPLE_DOCUMENTS = 6000
+#: Documents the model is fitted on, shared evenly among the languages, but at least so many of each (all, if
+#: it has fewer).
+SAMPLE_DOCUMENTS, LEAST_OF_LANGUAGE = 6000, 100
+#: Most words of a document in a training bag.
 BAG_WORDS = 24
 BAGS_PER_DOCUMENT = 3
 REJECTED_SHARE = 0.001
@@ -70,22 +76,37 @@ def _training_bags(text: str) -> list[list[int]]:
     return found
 
 
+def draw_per_language(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """``draw, lang, text`` of about equally many documents of every language, drawn by a hash of the row.
+
+    A language gives about ``sample`` over the number of languages, at least
+    ``LEAST_OF_LANGUAGE``, and all its documents if it has no more than that.
+    """
+    marked = labelled.where(F.col("lang").isNotNull())
+    sizes = materialize(marked.groupBy("lang").agg(F.count(F.lit(1)).alias("size")))
+    each = max(LEAST_OF_LANGUAGE, sample // max(1, sizes.count()))
+    draw = F.xxhash64("doc_id", "text")
+    # Each row is drawn with the same chance within its language, so no language has to be put in order.
+    return (marked.join(F.broadcast(sizes), "lang")
+            .where(F.pmod(draw, F.lit(1 << 52)) / float(1 << 52) * F.col("size") < each)
+            .select(draw.alias("draw"), "lang", "text"))
+
+
 def fit_language_model(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """Fit on up to ``sample`` rows of ``(doc_id, text, lang)``, drawn by a hash of the id."""
-    picked = (labelled.where(F.col("lang").isNotNull())
-              .select("doc_id", "lang", "text")
-              .withColumn("_draw", F.xxhash64(F.col("doc_id"))))
-    # The draw is settled on ids alone, so that only chosen texts move.
-    chosen = picked.select("_draw").orderBy("_draw").limit(sample)
-    last = chosen.agg(F.max("_draw")).first()[0]
+    """Fit on a sample of rows of ``(doc_id, text, lang)`` that holds every language."""
     bags_of = map_slices(
-        picked.where(F.col("_draw") <= F.lit(last)).select("_draw", "lang", "text"),
+        draw_per_language(labelled, sample),
         lambda draw, lang, text: {"draw": draw, "lang": lang, "bags": [_training_bags(t) for t in text]},
         "draw long, lang string, bags array<array<int>>")
-    rows = sorted(bags_of.collect(), key=lambda r: (r.draw, r.lang)) if last is not None else []
+    # Copies of a row are drawn together and count once.
+    rows = sorted(bags_of.dropDuplicates(["draw", "lang"]).collect(), key=lambda r: (r.draw, r.lang))
     classes = sorted({r.lang for r in rows})
     number = {c: i for i, c in enumerate(classes)}
-    fitted, held = [r for i, r in enumerate(rows) if i % 5], [r for i, r in enumerate(rows) if not i % 5]
+    # One document in five of each language is kept out of the fit, never its first.
+    fitted, held, met = [], [], Counter()
+    for r in rows:
+        met[r.lang] += 1
+        (fitted if met[r.lang] % 5 else held).append(r)
     pairs = [(bag, number[r.lang]) for r in fitted for bag in r.bags]
     targets = np.eye(len(classes), dtype=np.float32)[[y for _, y in pairs]] if pairs else np.zeros((0, len(classes)))
     share = targets.sum(0)

@@ -290,3 +290,11 @@ def test_pipeline_keeps_columns(spark, small_dir):
     nameless = docs.limit(3).withColumn("doc_id", F.lit(None).cast("long"))
     repeated = simhash.keep_first_of_groups(docs.unionByName(docs).unionByName(nameless)).select("doc_id").collect()
     assert len(repeated) == len({r.doc_id for r in repeated}) > 250 and None not in {r.doc_id for r in repeated}
+
+
+def test_every_group_of_near_duplicates_keeps_one_row(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(1, "a"), (2, "a"), (2, "b"), (2, "c"), (None, "c"), (None, "d"), (None, "d"), (None, "e"), (3, "f"), (3, "f")]
+    kept = simhash.keep_first_of_groups(frame(spark, [(i, text(name), "en", "s") for i, name in rows])).collect()
+    assert sorted(((r.doc_id, r.text[0]) for r in kept), key=lambda r: r[1]) == [
+        (1, "a"), (2, "b"), (2, "c"), (None, "d"), (None, "e"), (3, "f")]

@@ -52,13 +52,17 @@ def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(ones * 2 > len(found)).tobytes(), "big")
 
 
-def fingerprint_documents(documents: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, point`` of every document; ``point`` is the fingerprint as a signed long."""
-    def run(ids, texts):
+def fingerprint_documents(documents: DataFrame, shingle: int = SHINGLE_WORDS, labels: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, point`` of every document; ``point`` is the fingerprint as a signed long.
+
+    The string columns named in ``labels`` are kept behind them.
+    """
+    def run(ids, texts, *kept):
         prints = np.array([fingerprint(t, shingle) for t in texts], np.uint64)
-        return {"doc_id": ids, "point": prints.view(np.int64)}
+        return {"doc_id": ids, "point": prints.view(np.int64)} | dict(zip(labels, kept))
 
-    return map_slices(documents.select("doc_id", "text"), run, "doc_id long, point long")
+    return map_slices(documents.select("doc_id", "text", *labels), run,
+                      ", ".join(["doc_id long, point long", *(f"{name} string" for name in labels)]))
 
 
 def _distance(a: np.ndarray, b) -> np.ndarray:
@@ -181,10 +185,11 @@ def link_within(points: np.ndarray, radius: int, groups: _Groups, home: np.ndarr
 
 
 def near_duplicate_groups(prints: DataFrame, radius: int = MAX_DISTANCE) -> DataFrame:
-    """``doc_id, point, component_id`` for rows of ``(doc_id, point)``.
+    """Rows of ``(doc_id, point)`` with their ``component_id`` and ``component``; other columns are kept.
 
     ``component_id`` is the smallest id reachable over links of at most
-    ``radius`` differing bits, the row's own included.
+    ``radius`` differing bits, the row's own included. ``component`` is one of
+    the group's fingerprints and names the group even where no row has an id.
     """
     prints = materialize(prints)
     points = materialize(prints.groupBy("point").agg(F.min("doc_id").alias("first_id")))
@@ -221,8 +226,9 @@ def near_duplicate_groups(prints: DataFrame, radius: int = MAX_DISTANCE) -> Data
     least = materialize(grouped.join(points, "point").groupBy("component")
                         .agg(F.min("first_id").alias("component_id")))
     known = materialize(points.join(materialize(grouped.join(least, "component")), "point", "left")
-                        .select("point", F.coalesce("component_id", "first_id").alias("component_id")))
-    return prints.join(known, "point").select("doc_id", "point", "component_id")
+                        .select("point", F.coalesce("component_id", "first_id").alias("component_id"),
+                                F.coalesce("component", "point").alias("component")))
+    return prints.join(known, "point").select(*prints.columns, "component_id", "component")
 
 
 def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,11 +238,14 @@ def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_first_of_groups(documents: DataFrame) -> DataFrame:
-    """The documents whose id is the smallest of their near-duplicate group, all columns kept.
+    """One row of every near-duplicate group, all columns kept: the one with the smallest id.
 
-    Rows that repeat an id count as one document, of which one row stays. Rows
-    without an id are dropped: no group can be named after them.
+    Rows without an id come after all others of their group. Rows that share an
+    id, or have none, are told apart by their texts.
     """
-    groups = near_duplicate_groups(fingerprint_documents(documents))
-    kept = materialize(groups.where("doc_id = component_id").select("doc_id").distinct())
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*documents.columns)
+    # Id and digest of the text; rows that agree in both are copies.
+    keyed = documents.withColumn("_row", F.concat_ws(" ", F.col("doc_id").cast("string"), F.md5("text")))
+    groups = near_duplicate_groups(fingerprint_documents(keyed, labels=("_row",)))
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "point", "_row")
+    kept = materialize(groups.groupBy("component").agg(F.min(order).alias("first")).select("first._row"))
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*documents.columns)

@@ -157,6 +157,18 @@ def test_archives_hold_every_page(spark):
     assert warc.read_warc(none, folder).count() == 0
 
 
+def test_archives_hold_every_payload_of_repeated_and_missing_ids(spark):
+    rows = [(3, "shared"), (7, "shared"), (7, "own"), (None, "shared"), (None, "x"), (None, "y"), (8, "own")]
+    folder = shared_files.new_folder(spark, "test-warc")
+    pages = spark.createDataFrame([(i, None, h) for i, h in rows], "page_id long, url string, html string")
+    got = warc.read_warc(warc.write_warc(pages, folder), folder).collect()
+    digest = {base64.b32encode(hashlib.sha1(h.encode()).digest()).decode(): h for _, h in rows}
+    assert {(r.page_id, digest[r.payload_digest], r.refers_to) for r in got} == {
+        (3, "shared", None), (7, "shared", 3), (7, "own", None), (None, "shared", 3), (None, "x", None),
+        (None, "y", None), (8, "own", 7)}
+    assert len(got) == len(rows)
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(3)
     for _ in range(300):

@@ -1,6 +1,6 @@
 """Web archives: pages written to sharded WARC files in a fixed order, and read back.
 
-Rows are range-partitioned and sorted by page id. Every task writes its range
+Rows are range-partitioned and sorted by page id and payload digest. Every task writes its range
 into files that are closed once they reach a compressed size; each record is a
 gzip member of its own, so a reader can start at any record. Headers, lengths
 and digests are made from the payload. Files get their names when complete, and
@@ -28,7 +28,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,8 +51,8 @@ def sha1_base32(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _name(page_id: int | None) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}')}>"
+def _name(page_id: int | None, digest: str) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}:{digest}')}>"
 
 
 def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
@@ -60,52 +60,63 @@ def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if refers_to is None else b"")
     address = "".join(c if c > " " else "%%%02X" % ord(c) for c in url) if url else f"urn:page:{page_id}"
-    head = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", _name(page_id)),
+    digest = sha1_base32(payload)
+    head = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", _name(page_id, digest)),
             ("WARC-Date", CAPTURED), ("WARC-Target-URI", address),
-            ("WARC-Payload-Digest", f"sha1:{sha1_base32(payload)}"), ("WARC-Block-Digest", f"sha1:{sha1_base32(block)}"),
+            ("WARC-Payload-Digest", f"sha1:{digest}"), ("WARC-Block-Digest", f"sha1:{sha1_base32(block)}"),
             ("Content-Type", "application/http; msgtype=response"), ("Content-Length", str(len(block)))]
     if page_id is not None:
         head.append(("X-Page-Id", str(page_id)))
     if refers_to is not None:
         head += [("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
-                 ("WARC-Refers-To", _name(refers_to)), ("X-Refers-To-Page-Id", str(refers_to))]
+                 ("WARC-Refers-To", _name(refers_to, digest)), ("X-Refers-To-Page-Id", str(refers_to))]
     lines = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head) + "\r\n"
     return lines.encode("utf-8", "surrogatepass") + block + b"\r\n\r\n"
 
 
+def _payload() -> Column:
+    return F.coalesce(F.col("html"), F.lit("")).cast("binary")
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha1(_payload()))
+
+
 def _revisits(pages: DataFrame, least: int) -> DataFrame:
-    """``page_id, refers_to`` of the pages whose payload a page with a smaller id has too."""
-    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    digests = materialize(pages.select("page_id", F.octet_length(payload).alias("size"),
-                                       F.unhex(F.sha1(payload)).alias("digest")))
+    """``page_id, digest, refers_to`` of the payloads that a page with a smaller id has too."""
+    digests = materialize(pages.select("page_id", F.octet_length(_payload()).alias("size"), _digest().alias("digest")))
     shared = materialize(digests.where(F.col("size") >= least).groupBy("digest", "size")
                          .agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("rows"))
                          .where("rows > 1 and refers_to is not null").select("digest", "size", "refers_to"))
-    return digests.join(shared, ["digest", "size"]).where("not page_id <=> refers_to").select("page_id", "refers_to")
+    return digests.join(shared, ["digest", "size"]).where("not page_id <=> refers_to").select(
+        "page_id", "digest", "refers_to")
 
 
 def write_warc(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
                least_shared: int = LEAST_SHARED_BYTES) -> DataFrame:
     """Write ``(page_id, url, html)`` rows below ``folder``; returns the manifest of complete files."""
-    # What a page refers to travels as a row of its own just before the page, so payloads move once.
-    rows = pages.select("page_id", "url", "html", F.lit(None).cast("long").alias("refers_to"), F.lit(1).alias("kind"))
+    # What a payload refers to travels as a row of its own just before the pages with that id and payload,
+    # so payloads move once.
+    rows = pages.select("page_id", _digest().alias("digest"), "url", "html",
+                        F.lit(None).cast("long").alias("refers_to"), F.lit(1).alias("kind"))
     notes = _revisits(pages, least_shared).distinct().select(
-        "page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "refers_to",
+        "page_id", "digest", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "refers_to",
         F.lit(0).alias("kind"))
-    ordered = (rows.unionByName(notes).repartitionByRange("page_id")
-               .sortWithinPartitions("page_id", "kind", "url", "html")
-               .select("page_id", "url", "html", "refers_to", "kind", F.spark_partition_id().alias("shard")))
+    ordered = (rows.unionByName(notes).repartitionByRange("page_id", "digest")
+               .sortWithinPartitions("page_id", "digest", "kind", "url")
+               .select("page_id", "digest", "url", "html", "refers_to", "kind", F.spark_partition_id().alias("shard")))
     schema = to_arrow_schema(StructType.fromDDL(MANIFEST))
 
     def records(batches) -> Iterator[tuple[int, bytes]]:
-        noted = (None, None)
+        noted, target = None, None
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 for row in batch.slice(at, 500).to_pylist():
+                    key = row["page_id"], row["digest"]
                     if not row["kind"]:
-                        noted = row["page_id"], row["refers_to"]
+                        noted, target = key, row["refers_to"]
                         continue
-                    refers_to = noted[1] if noted[0] == row["page_id"] else None
+                    refers_to = target if noted == key else None
                     payload = (row["html"] or "").encode("utf-8", "surrogatepass")
                     yield row["shard"], gzip.compress(record_bytes(row["page_id"], row["url"], payload, refers_to),
                                                       6, mtime=0)

@@ -240,6 +240,19 @@ def test_order_minhash(spark, odd, empty):
     assert moved < 0.75 < cut < 1  # order counts
 
 
+def test_order_counts_in_short_texts(spark):
+    rows = [(n, " ".join(w), " ".join(w[n // 2:] + w[:n // 2]))
+            for n in (30, 50, 80) for i in range(30) for w in [[f"w{i}x{j}" for j in range(n)]]]
+    alike = order_minhash.likeness(order_minhash.sketch(F.col("a")), order_minhash.sketch(F.col("b")))
+    found = {r.n: r.alike for r in spark.createDataFrame(rows, "n int, a string, b string")
+             .groupBy("n").agg(F.avg(alike).alias("alike")).collect()}
+    for n, likeness in found.items():
+        # Two k-mers drawn at random must both be unchanged and lie in the same half.
+        kmers, half = n - 4, n // 2 - 4
+        either = kmers + 4
+        assert likeness == pytest.approx(2 * half * (half - 1) / (either * (either - 1)), abs=0.06), n
+
+
 def test_mix_meets_its_targets(spark, odd, empty):
     rows = [(i, "w " * (1 + i % 50), None, f"s{i % 3}" if i % 7 else None) for i in range(900)]
     docs = frame(spark, rows)

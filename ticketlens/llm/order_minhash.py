@@ -2,14 +2,17 @@
 
 A text's word k-mers are numbered by occurrence, so that repeats differ, and
 hashed. The hash range is cut into slots. In each slot the k-mers with the
-smallest hashes are selected, put back into text order and hashed together:
+smallest hashes are selected; where a slot holds too few, those of the whole
+text with the smallest hashes under the slot's own seed follow. The selected
+k-mers are put back into text order and hashed together:
 two texts agree in a slot only if they select the same k-mers in the same
 order. Likeness is the share of agreeing slots. Everything is written with
 Spark's own functions.
 
 Defined cases: null and empty texts and texts without words have an empty
 fingerprint; two empty ones are alike (1), an empty and another one are not
-(0). A text with fewer than ``k`` words has one k-mer, the whole text. Equal
+(0). A text with fewer than ``k`` words has one k-mer, the whole text, in every
+slot. Equal
 texts have equal fingerprints. Repeated rows each get a row. Extra columns are
 ignored.
 """
@@ -59,7 +62,7 @@ def _numbered(kmers: Column) -> Column:
 
 
 def sketch(text: Column, k: int = KMER_WORDS, selected: int = SELECTED) -> Column:
-    """Array of longs, one for every filled slot: the slot's number above 32 bits of its tuple's hash."""
+    """Array of longs, one for every slot if the text has a word: the slot's number above 32 bits of its tuple's hash."""
     tokens = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
     kmers = lambda w: F.when(F.size(w) == 0, F.array().cast("array<bigint>")).otherwise(F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(w) - k, F.lit(0))),
@@ -67,14 +70,29 @@ def sketch(text: Column, k: int = KMER_WORDS, selected: int = SELECTED) -> Colum
     slot = lambda x: F.shiftright(x, 63 - SLOT_BITS)
     low = (1 << POSITION_BITS) - 1
 
+    def fill(g: Column, packed: Column, own: Column) -> Column:
+        """The selected k-mers of every slot with too few of its own: those first, then by a hash seeded with the slot."""
+        full = F.transform(F.filter(own, lambda x, i: (i >= selected - 1) & (
+            slot(F.get(own, F.greatest(i - selected + 1, F.lit(0)))) == slot(x))), slot)
+        thin = F.array_except(F.sequence(F.lit(0).cast("long"), F.lit((1 << SLOT_BITS) - 1).cast("long")), full)
+        rank = lambda x, s: F.when(F.shiftrightunsigned(x, 64 - SLOT_BITS) == s, x.bitwiseOR(F.lit(-1 << 63))).otherwise(
+            F.shiftrightunsigned(F.xxhash64(x, s), 1))
+        pick = lambda s: _let(F.transform(g, lambda x: rank(x, s)), lambda ranks: F.transform(
+            F.slice(F.sort_array(ranks), 1, selected),
+            lambda r: F.get(packed, F.array_position(ranks, r).cast("int") - 1)
+            .bitwiseAND(F.lit((1 << 63 - SLOT_BITS) - 1)).bitwiseOR(F.shiftleft(s, 63 - SLOT_BITS))))
+        return F.flatten(F.transform(thin, pick))
+
     def choose(g: Column) -> Column:
         # Texts of over two million k-mers share positions among neighbours.
         place = lambda i: F.when(F.size(g) <= low, i.cast("long")).otherwise(
             F.floor(i.cast("double") * low / F.size(g)))
         packed = F.transform(g, lambda x, i: F.shiftleft(F.shiftrightunsigned(x, 1 + POSITION_BITS), POSITION_BITS)
                              .bitwiseOR(place(i)))
-        least = _let(F.sort_array(packed), lambda s: F.filter(
+        own = _let(F.sort_array(packed), lambda s: F.filter(
             s, lambda x, i: (i < selected) | (slot(F.get(s, F.greatest(i - selected, F.lit(0)))) != slot(x))))
+        least = F.sort_array(_let(own, lambda s: F.when(F.size(s) == selected << SLOT_BITS, s).otherwise(
+            F.array_union(s, _let(packed, lambda p: fill(g, p, s))))))
         # The same values with the position above the hash: sorted, they are in text order within each slot.
         turned = F.transform(least, lambda x: F.shiftleft(slot(x), 63 - SLOT_BITS)
                              .bitwiseOR(F.shiftleft(x.bitwiseAND(F.lit(low)), HASH_BITS))

@@ -194,6 +194,16 @@ def test_main_text_leaves_boilerplate_out():
     assert [main_text.main_text(p) for p in (None, "", "<", "<p", "<!-- x")][:2] == ["", ""]
 
 
+def test_layout_names_do_not_hide_an_article():
+    story = "The river rose for three days before anyone in the village thought of moving the boats to higher ground."
+    for names in ("class='post no-sidebar'", "id='content' class='has-sidebar'", "class='post tag-social'",
+                  "class=pageWithSidebar"):
+        page = f"<body><div {names}><p>{story}<p>{story}</div><div class='sidebar'><p>{story}</div>"
+        assert main_text.main_text(page) == f"{story}\n{story}", names
+    nested = f"<article><p>{story}<div class='post-comments'><article class=comment><p class=text>{story}</article></div></article>"
+    assert main_text.main_text(nested) == story
+
+
 def test_line_labels():
     field = line_labels.LineField()
     prose = "\n".join(f"Line {i} tells something new about topic{i} in plain{i} words." for i in range(9))

@@ -17,6 +17,8 @@ import html
 import re
 from collections import deque
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,7 +44,11 @@ OTHER_NAMES = set("ad ads advert adverts advertisement advertising banner sponso
                   "notices alert popup modal overlay newsletter subscribe subscription signup login share sharing social "
                   "comment comments respond replies disqus related recommended recommendations widget search pagination "
                   "pager copyright legal disclaimer complementary contentinfo dialog toolbar tags".split())
-CONTENT_NAME, OTHER_NAME = 3.0, -14.0
+#: Words after which a name tells of the layout, not of what the element holds: no-sidebar, has-ads.
+LAYOUT_WORDS = set("no not has with without layout".split())
+NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: What each name adds; together they stay within these bounds, so that the blocks' wording can outweigh them.
+CONTENT_NAME, OTHER_NAME = 3.0, -4.0
 #: Wording: a start value, then per doubling of words, for a sentence's end, and for text that is all links.
 START, PER_DOUBLING, SENTENCE, LINKS = -1.5, 0.5, 1.0, -4.0
 #: Costs of different labels for neighbours in the page and for neighbours in one container.
@@ -56,18 +62,35 @@ class Block:
     evidence: float
 
 
+@lru_cache(1 << 14)
+def _name_evidence(name: str) -> float:
+    """What one class or id says: for boilerplate if any of its words does, else for content."""
+    words = [w.lower() for w in NAME_WORDS.findall(name)]
+    words = set(takewhile(lambda w: w not in LAYOUT_WORDS, words))
+    return OTHER_NAME if words & OTHER_NAMES else CONTENT_NAME if words & CONTENT_NAMES else 0.0
+
+
+def _names_evidence(attributes: str) -> float:
+    """An element's names for content and for boilerplate, weighed against each other."""
+    names = {n for found in NAMES.findall(attributes) for n in found.strip("\"'").split()}
+    return max(OTHER_NAME, min(CONTENT_NAME, sum(map(_name_evidence, names))))
+
+
+def _named(names: float, within: float) -> float:
+    """Evidence under names: boilerplate ends the content around it, and content names do not undo boilerplate."""
+    return min(within, 0.0) + names if names < 0 else within + names * (within >= 0)
+
+
 def _surroundings(tag: str, attributes: str, within: float) -> float:
-    """Evidence of an element on top of what encloses it."""
+    """Evidence of an element and what encloses it."""
     value = TAG_EVIDENCE.get(tag, 0.0)
     if tag == "header" and within > 0:
         value = 0.0  # the heading of an article
-    if attributes:
-        names = {n for found in NAMES.findall(attributes) for n in re.split(r"[^a-z]+", found.lower())}
-        if names & OTHER_NAMES and tag not in ("body", "html", "article", "main"):
-            value = OTHER_NAME
-        elif names & CONTENT_NAMES:
-            value += CONTENT_NAME
-    return value
+    names = _names_evidence(attributes) if attributes else 0.0
+    if tag in ("body", "html", "article", "main"):
+        # Their names often list topics and settings; only amid boilerplate they tell a comment from an article.
+        return within if names < 0 and within < 0 else within + value + max(names, 0.0)
+    return _named(names, within) + value
 
 
 def read_blocks(page: str) -> list[Block]:
@@ -114,7 +137,7 @@ def read_blocks(page: str) -> list[Block]:
             if not closing:
                 containers += 1
                 within = open_elements[-1][2]
-                open_elements.append((tag, containers, within + _surroundings(tag, found[3] or found[6] or "", within)))
+                open_elements.append((tag, containers, _surroundings(tag, found[3] or found[6] or "", within)))
             elif any(tag == name for name, _, _ in open_elements):
                 while open_elements.pop()[0] != tag:
                     pass

@@ -284,7 +284,11 @@ def test_mix_meets_its_targets(spark, odd, empty):
         assert row.target == pytest.approx(target) and abs(row.taken - target) <= 1 and row.most <= 2
     taken = mixing.take_mix(docs)
     assert taken.columns == docs.columns
-    assert taken.agg(F.sum(F.size(F.split(F.trim("text"), " +")))).first()[0] == sum(r.taken for r in mix)
+    times = {r.doc_id: -(-r.taken // r.size) for r in mixing.mix_sources(docs).collect() if r.taken}
+    assert {r.doc_id: r["count"] for r in taken.groupBy("doc_id").count().collect()} == times
+    assert taken.join(docs, ["doc_id", "text", "n_chars"], "left_anti").count() == 0  # every text is whole
+    excess = sum(times[i] * (1 + i % 50) for i in times) - sum(r.taken for r in mix)
+    assert 0 <= excess < 50 * len(mix)
     assert mixing.mix_sources(odd).count() == len(ODD_TEXTS) + 1
     assert mixing.mix_sources(empty).count() == mixing.take_mix(empty).count() == 0
 

@@ -101,22 +101,14 @@ def mix_sources(documents: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE,
 def take_mix(documents: DataFrame, **options) -> DataFrame:
     """The mixed documents: a row for every time one is taken, all columns kept.
 
-    Where only a part of a document is taken, its text is that many leading
-    words, joined by single spaces. Rows that repeat an id are taken alike.
+    Documents stay whole: one of which the mix wants only a part is taken with
+    all its words, so a source can exceed its target by less than one document.
+    Rows that repeat an id are taken alike.
     """
-    mix = mix_sources(documents, **options).groupBy("doc_id").agg(F.max("size").alias("_size"),
-                                                                  F.max("taken").alias("_taken"))
-    mix = materialize(mix.where("_taken > 0").withColumnRenamed("doc_id", "_id"))
-    parts = F.expr("filter(concat(array_repeat(_size, cast(_taken div _size as int)), array(_taken % _size)), n -> n > 0)")
-    cut = F.array_join(F.slice(F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+"),
-                               F.lit(1), F.col("_part").cast("int")), " ")
-    taken = (documents.join(mix, documents.doc_id.eqNullSafe(mix["_id"]))
-             .withColumn("_part", F.explode(parts))
-             .withColumn("text", F.when(F.col("_part") == F.col("_size"), F.col("text")).otherwise(cut)))
-    if "n_chars" in documents.columns:
-        taken = taken.withColumn("n_chars", F.when(F.col("_part") == F.col("_size"), F.col("n_chars"))
-                                 .otherwise(F.char_length("text").cast("long")))
-    return taken.select(*documents.columns)
+    times = F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_times")
+    mix = materialize(mix_sources(documents, **options).where("taken > 0").groupBy(F.col("doc_id").alias("_id")).agg(times))
+    return (documents.join(mix, documents.doc_id.eqNullSafe(mix["_id"]))
+            .withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(*documents.columns))
 
 
 def mixing_query(spark: SparkSession, tables_dir: str) -> DataFrame:

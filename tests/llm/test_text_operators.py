@@ -204,6 +204,17 @@ def test_layout_names_do_not_hide_an_article():
     assert main_text.main_text(nested) == story
 
 
+def test_names_of_plain_blocks_and_items_count():
+    story = "The river rose for three days before anyone in the village thought of moving the boats to higher ground."
+    other = "I was there that week and I can tell you that nobody moved a single boat before the weekend."
+    for extra in (f"<ol class='commentlist'><li class='comment'><p>{other}</ol>", f"<ul><li class=comment><p>{other}</p></ul>",
+                  f"<p class='advert'>{other}</p>", f"<p class='cookie-notice'>{other}</p>", f"<h3 id=newsletterBox>{other}</h3>",
+                  f"<table><tr><td class=sidebar><p>{other}</table>", f"<div class=leftsidebar>{other}</div>"):
+        assert main_text.main_text(f"<article><p>{story}</p>{extra}<p>{story}</p></article>") == f"{story}\n{story}", extra
+    items = f"<article><ul><li class=advert>{other}<li>{story}<li class=commentary>{story}</ul></article>"
+    assert main_text.main_text(items) == f"{story}\n{story}"
+
+
 def test_line_labels():
     field = line_labels.LineField()
     prose = "\n".join(f"Line {i} tells something new about topic{i} in plain{i} words." for i in range(9))

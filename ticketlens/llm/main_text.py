@@ -33,8 +33,13 @@ SKIPPED = {"script", "style", "noscript", "template", "title", "textarea", "ifra
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
              "small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-#: Blocks that open no surroundings of their own.
-PLAIN = set("p h1 h2 h3 h4 h5 h6 li dt dd td th tr hr br caption legend".split())
+#: Blocks that open no surroundings of their own; their names count for their own text.
+PLAIN = set("p h1 h2 h3 h4 h5 h6 hr br caption legend".split())
+#: Items and cells: what they hold has their surroundings and, unless their names speak against them, stays in
+#: the container of their list or table.
+#: Each ends the open ones listed with it, as their end tags may be left out.
+ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
+         "tr": {"tr", "td", "th"}}
 #: What an enclosing element says for content (above 0) or boilerplate.
 TAG_EVIDENCE = {"article": 6.0, "main": 4.0, "nav": -14.0, "footer": -14.0, "aside": -14.0, "form": -14.0,
                 "header": -14.0, "menu": -14.0, "button": -14.0, "dialog": -14.0, "head": -14.0}
@@ -44,6 +49,9 @@ OTHER_NAMES = set("ad ads advert adverts advertisement advertising banner sponso
                   "notices alert popup modal overlay newsletter subscribe subscription signup login share sharing social "
                   "comment comments respond replies disqus related recommended recommendations widget search pagination "
                   "pager copyright legal disclaimer complementary contentinfo dialog toolbar tags".split())
+#: Boilerplate words that count inside longer ones too: commentlist, leftsidebar.
+OTHER_PARTS = re.compile(r"comment(?!ar)|advert|sidebar|navigation|navbar|breadcrumb|footer|masthead|cookie|newsletter|disqus|"
+                         r"sponsor")
 #: Words after which a name tells of the layout, not of what the element holds: no-sidebar, has-ads.
 LAYOUT_WORDS = set("no not has with without layout".split())
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -67,7 +75,9 @@ def _name_evidence(name: str) -> float:
     """What one class or id says: for boilerplate if any of its words does, else for content."""
     words = [w.lower() for w in NAME_WORDS.findall(name)]
     words = set(takewhile(lambda w: w not in LAYOUT_WORDS, words))
-    return OTHER_NAME if words & OTHER_NAMES else CONTENT_NAME if words & CONTENT_NAMES else 0.0
+    if words & OTHER_NAMES or any(map(OTHER_PARTS.search, words)):
+        return OTHER_NAME
+    return CONTENT_NAME if words & CONTENT_NAMES else 0.0
 
 
 def _names_evidence(attributes: str) -> float:
@@ -99,14 +109,17 @@ def read_blocks(page: str) -> list[Block]:
     open_elements = [("", 0, 0.0)]
     parts: list[str] = []
     linked = in_link = containers = at = 0
+    own_names = 0.0
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             _, container, evidence = open_elements[-1]
+            if own_names < 0:
+                container = -1 - len(blocks)  # an advert among paragraphs is none of them
             words = text.count(" ") + 1
-            value = evidence + START + PER_DOUBLING * min(words.bit_length(), 8)
+            value = _named(own_names, evidence) + START + PER_DOUBLING * min(words.bit_length(), 8)
             value += SENTENCE * (text[-1] in ".!?:;\"'”»…") + LINKS * min(1.0, linked / len(text))
             blocks.append(Block(text, container, value))
         parts.clear()
@@ -132,12 +145,21 @@ def read_blocks(page: str) -> list[Block]:
         else:
             close()
             in_link = 0
-            if tag in PLAIN or tag in VOID:
+            if tag in VOID and tag not in PLAIN:
+                continue
+            attributes = "" if closing else found[3] or found[6] or ""
+            own_names = _names_evidence(attributes) if attributes and tag in PLAIN else 0.0
+            if tag in PLAIN:
                 continue
             if not closing:
-                containers += 1
-                within = open_elements[-1][2]
-                open_elements.append((tag, containers, _surroundings(tag, found[3] or found[6] or "", within)))
+                while open_elements[-1][0] in ITEMS.get(tag, ()):
+                    open_elements.pop()
+                _, container, within = open_elements[-1]
+                value = _surroundings(tag, attributes, within)
+                if tag not in ITEMS or value < within:
+                    containers += 1
+                    container = containers
+                open_elements.append((tag, container, value))
             elif any(tag == name for name, _, _ in open_elements):
                 while open_elements.pop()[0] != tag:
                     pass

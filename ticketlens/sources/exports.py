@@ -6,13 +6,10 @@ spellings differ between files (``Issue Key``, ``Issue_Key``, ``Issue-Key``)
 and so does the column order, so every file binds its own columns by the
 normalized header name.
 
-Reading is one distributed CSV scan of the whole folder in multi-line mode
-(a file is parsed by one task, start to end). Each row is tagged with its
-file and its place in the read, and the tagged rows are written once: headers
-and records both come from that copy, so they agree however Spark would deal
-out the files another time. The first row of a file is its header. A per-file
-table of header positions (one row per file) is joined back to bind values, so
-files with different layouts are read in the same pass.
+All files are read in one pass, each by as many tasks as it has parts
+(``ticketlens.sources.csv_records``). The first record of a file is its header.
+A table of header positions (one row per file) is joined back to bind values, so
+files with different layouts are read together.
 """
 
 from __future__ import annotations
@@ -25,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketlens.sources import storage
+from ticketlens.sources.csv_records import read_records, split_fields
 
 # Header names the readers bind, in their normalized spelling; each becomes the
 # lower-case column of the same name.
@@ -138,64 +136,22 @@ def land_export_files(export_files: DataFrame, folder: str) -> DataFrame:
 # Reading.
 
 
-def _widest_header(spark: SparkSession, paths: list[str]) -> int:
-    """The most columns that any file's header line can have: its commas and one more."""
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        (F.length("value") - F.length(F.replace("value", F.lit(","), F.lit(""))) + 1).alias("columns"))
-    firsts = lines.where("block = 0").groupBy("file").agg(F.min_by("columns", "place").alias("columns"))
-    return firsts.agg(F.max("columns")).first()[0] or 1
-
-
-def _raw_scan(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """One row per physical CSV record: file name, read position and the field texts.
-
-    Records are split on LF only, so a quoted CR LF stays inside its field
-    exactly as written (the automatic line-end mode would turn it into LF).
-    A CRLF file then leaves its CR on the last field of each record; readers
-    remove it with ``_field``. Blank lines are no records.
-    """
-    width = _widest_header(spark, paths)
-    names = [f"_c{i}" for i in range(width + 1)]  # one more, so that a blank line never fills a row
-    rows = (spark.read.schema(T.StructType([T.StructField(n, T.StringType()) for n in names]))
-            .option("header", False).option("multiLine", True).option("lineSep", "\n")
-            .option("quote", '"').option("escape", '"')
-            .option("mode", "PERMISSIVE").option("emptyValue", "")
-            .csv(paths))
-    fields = F.array(*names)
-    blank = (F.col("_c0") == "\r") & F.col("_c1").isNull() & (F.size(F.array_compact(fields)) == 1)
-    rows = rows.select(F.col("_metadata.file_name").alias("file_name"), fields.alias("_fields"),
-                       F.coalesce(blank, F.lit(False)).alias("_blank")).where("not _blank")
-    return storage.materialize(rows.select("file_name", F.monotonically_increasing_id().alias("_row_id"), "_fields"))
-
-
-def _field(fields: Column, pos: Column, crlf: Column) -> Column:
-    """Field at 1-based ``pos``; in a CRLF file the last field of a record loses the line-end CR."""
-    value = F.get(fields, pos - 1)
-    is_last = F.size(F.array_compact(F.slice(fields, pos + 1, F.size(fields)))) == 0
-    return F.when(crlf & is_last & value.endswith("\r"),
-                  F.regexp_replace(value, "\r\\z", "")).otherwise(value)
-
-
 def _header_of(bound: str, columns: dict[str, str] | None) -> str:
     """The normalized header that holds a bound column; ``columns`` may name another one."""
     return normalize_name((columns or {}).get(bound.lower(), bound))
 
 
-def _export_headers(raw: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
-    """One row per export file: first read position, record count, line ends, normalized header names."""
-    firsts = raw.groupBy("file_name").agg(
-        F.min("_row_id").alias("_first"),
-        (F.count(F.lit(1)) - 1).alias("records"),
-        F.min_by("_fields", "_row_id").alias("_h"))
-    filled = F.array_max(F.transform("_h", lambda x, i: F.when(x.isNotNull(), i + 1)))
-    named = firsts.withColumn("_h", F.slice("_h", 1, F.greatest(F.coalesce(filled, F.lit(1)), F.lit(1))))
-    named = named.withColumn("_crlf", F.coalesce(F.element_at("_h", -1).endswith("\r"), F.lit(False)))
-    header = F.transform("_h", lambda x, i: normalize_name_col(
-        F.when((i + 1 == F.size("_h")) & x.endswith("\r"), F.regexp_replace(x, "\r\\z", "")).otherwise(x)))
-    files = named.select("file_name", "_first", "records", "_crlf", header.alias("header"))
-    return storage.materialize(files.select(
+def _export_headers(records: DataFrame, files: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
+    """One row per export file: record count, normalized header names and the places of the bound ones."""
+    first = storage.materialize(records.where("record_no = 1").select("file_name", "text"))
+    # A header has at most one column more than it has commas.
+    width = (first.agg(F.max(F.length("text") - F.length(F.replace("text", F.lit(","), F.lit(""))))).first()[0] or 0) + 1
+    names = split_fields(F.col("text"), width)
+    filled = F.array_max(F.transform("names", lambda x, i: F.when(x.isNotNull(), i + 1)))
+    header = F.transform(F.slice("names", 1, F.coalesce(filled, F.lit(1))), normalize_name_col)
+    named = first.select("file_name", names.alias("names")).join(files, "file_name").select(
+        "file_name", (F.col("records") - 1).alias("records"), header.alias("header"))
+    return storage.materialize(named.select(
         "*", *[F.coalesce(F.array_position(F.col("header"), _header_of(h, columns)), F.lit(0)).cast("int").alias(f"_pos_{h}")
                for h in BOUND_HEADERS]))
 
@@ -211,15 +167,14 @@ def read_export_fields(spark: SparkSession, folder, require_headers: bool = True
     ``require_headers`` is set. ``columns`` gives the header of a ticket column
     (``{"application": "Component"}``) where it is not the usual one.
 
-    A file is parsed by one task from start to end (multi-line CSV cannot be
-    split), so the read position numbers its records in order.
+    Large files are read by many tasks (see ``ticketlens.sources.csv_records``).
     """
     if isinstance(folder, str):
         folder = [f"{folder.rstrip('/')}/{f['name']}" for f in storage.list_files(spark, folder)]
     if not folder:
         return _no_records(spark)
-    raw = _raw_scan(spark, folder)
-    files = _export_headers(raw, columns)
+    found, counts = read_records(spark, folder)
+    files = _export_headers(found, counts, columns)
     if require_headers:
         bad = files.where(F.greatest(*[F.col(f"_pos_{h}") == 0 for h in BOUND_HEADERS]))
         names = [r.file_name for r in bad.select("file_name").limit(5).collect()]
@@ -227,11 +182,12 @@ def read_export_fields(spark: SparkSession, folder, require_headers: bool = True
             raise ValueError(f"export files lack a bound header: {names}")
         if files.count() < len(folder):
             raise ValueError(f"{len(folder) - files.count()} export files are empty and lack every bound header")
-    body = raw.join(files.drop("records", "header"), "file_name").where(F.col("_row_id") > F.col("_first"))
+    width = files.agg(F.max(F.greatest(*[F.col(f"_pos_{h}") for h in BOUND_HEADERS]))).first()[0] or 1
+    body = found.where("record_no > 1").withColumn("_fields", split_fields(F.col("text"), width)).join(
+        files.drop("records", "header"), "file_name")
     records = body.select(
-        "file_name", (F.col("_row_id") - F.col("_first")).alias("record_no"),
-        *[F.when(F.col(f"_pos_{h}") > 0, _field(F.col("_fields"), F.col(f"_pos_{h}"), F.col("_crlf")))
-          .alias(h) for h in BOUND_HEADERS])
+        "file_name", (F.col("record_no") - 1).alias("record_no"),
+        *[F.when(F.col(f"_pos_{h}") > 0, F.get("_fields", F.col(f"_pos_{h}") - 1)).alias(h) for h in BOUND_HEADERS])
     return records, files.select("file_name", "records", "header")
 
 

@@ -6,7 +6,7 @@ import pytest
 from helpers import assert_same_rows, duckdb_rows
 
 from ticketlens import jobs
-from ticketlens.operators import (bottlenecks, distributions, prepare, profile, questions, resolution,
+from ticketlens.operators import (bottlenecks, distributions, history, prepare, profile, questions, resolution,
                                   team, trends, versions)
 from ticketlens.sources import exports
 from ticketlens.streaming import monthly_volume, ticket_state
@@ -70,6 +70,12 @@ CASES = {
     "streaming_monthly_volume": (jobs.streaming_monthly_volume,
                                  monthly_volume.STREAMING_MONTHLY_VOLUME_SQL),
     "prepare_tickets": (jobs.prepare_tickets, prepare.PREPARE_TICKETS_SQL),
+    "report_changes": (jobs.report_changes, versions.REPORT_CHANGES_SQL),
+    "backlog_history": (jobs.backlog_history, trends.BACKLOG_HISTORY_SQL),
+    "ticket_history": (jobs.ticket_history, history.TICKET_HISTORY_SQL),
+    "time_in_status": (jobs.time_in_status, history.TIME_IN_STATUS_SQL),
+    "ticket_flow": (jobs.ticket_flow, history.TICKET_FLOW_SQL),
+    "bottleneck_history": (jobs.bottleneck_history, history.BOTTLENECK_HISTORY_SQL),
 }
 
 # Two-decimal results may differ by one unit in the last place when a value

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.operators import (bottlenecks, distributions, insights, prepare, profile,
+from ticketlens.operators import (bottlenecks, distributions, history, insights, prepare, profile,
                                   questions, resolution, team, trends, versions)
 from ticketlens.plans import report
 from ticketlens.session import work_path
@@ -466,6 +466,48 @@ def export_merge(spark, tables_dir):
                          versions.export_merge(_t(spark, tables_dir), accepted, files))
 
 
+def standardize_categories(spark, tables_dir):
+    """Spellings of each category with their standard; also writes the cleaned ticket table."""
+    t = _t(spark, tables_dir)
+    standards = storage.materialize(distributions.category_standards(t))
+    storage.write_version(distributions.standardize_categories(t, standards), work_path(spark, "standardized", tables_dir))
+    return standards
+
+
+def report_changes(spark, tables_dir):
+    """Issues with each value before and after the update feed is merged."""
+    tickets = _t(spark, tables_dir)
+    return versions.report_changes(versions.ticket_dedup(tickets),
+                                   versions.ticket_upsert(tickets, read_ticket_updates(spark, tables_dir)))
+
+
+def backlog_history(spark, tables_dir):
+    """Issues opened, closed and left open in every month."""
+    return trends.backlog_history(versions.ticket_dedup(_t(spark, tables_dir)))
+
+
+# Histories. Each job writes the history table anew and works on that copy.
+def ticket_history(spark, tables_dir):
+    """Every version of every issue with the time it was valid."""
+    versions_of = history.ticket_history(_t(spark, tables_dir), read_ticket_updates(spark, tables_dir))
+    return spark.read.parquet(storage.write_version(versions_of, work_path(spark, "history", tables_dir)))
+
+
+def time_in_status(spark, tables_dir):
+    """How long issues stay in each status before they move on."""
+    return history.time_in_status(ticket_history(spark, tables_dir))
+
+
+def ticket_flow(spark, tables_dir):
+    """Moves of issues between statuses and between people."""
+    return history.ticket_flow(ticket_history(spark, tables_dir))
+
+
+def bottleneck_history(spark, tables_dir):
+    """The bottleneck report as it stood on each day of the last quarter."""
+    return history.bottleneck_history(ticket_history(spark, tables_dir))
+
+
 # Streaming. Each job runs its stream until the available input is processed
 # (a restart resumes from the checkpoint) and returns the table it maintains.
 def _stream_dirs(spark, kind: str, tables_dir: str) -> tuple[str, str]:

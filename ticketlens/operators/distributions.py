@@ -9,6 +9,8 @@ the smaller value in code-point order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,6 +131,35 @@ def dimension_summary(t: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
                           "most_common")
 
 
+#: Columns whose spellings are brought together.
+CATEGORIES = ("issue_type", "application", "priority", "status", "assignee")
+
+
+def category_standards(t: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:
+    """``column_name, value, ticket_count, standard_value`` of every non-null value.
+
+    Values of a column that differ only in case (of any script) or in spaces,
+    tabs and line breaks at their ends belong together; the commonest is their
+    standard, the least in code-point order among equals.
+    """
+    values = t.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])))
+    counts = values.where("value is not null").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("ticket_count"))
+    same = F.lower(F.trim("value", F.lit(" \t\r\n")))
+    standards = counts.groupBy("column_name", same.alias("same")).agg(
+        F.min_by("value", F.struct(-F.col("ticket_count"), "value")).alias("standard_value"))
+    return counts.withColumn("same", same).join(standards, ["column_name", "same"]).select(
+        "column_name", "value", "ticket_count", "standard_value")
+
+
+def standardize_categories(t: DataFrame, standards: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:
+    """All rows of ``t`` with each value of ``columns`` replaced by its standard; the rest is unchanged."""
+    changed = standards.where("value <> standard_value")
+    for c in columns:
+        new = changed.where(F.col("column_name") == c).select(F.col("value").alias("_old"), F.col("standard_value").alias("_new"))
+        t = t.join(new, F.col(c) == F.col("_old"), "left").withColumn(c, F.coalesce("_new", c)).drop("_old", "_new")
+    return t
+
+
 # SQL stating the expected result (DuckDB) for the breakdowns, over a view named ``tickets``.
 ISSUE_TYPE_DISTRIBUTION_SQL = """
 WITH c AS (SELECT issue_type, count(*) AS ticket_count FROM tickets

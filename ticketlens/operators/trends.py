@@ -8,11 +8,12 @@ per-month top-N run on those counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.columns import WEEKDAY_NAMES, period
 from ticketlens.functions.ranking import count_order, top_n_per_group
+from ticketlens.operators.versions import TICKET_DEDUP_SQL
 from ticketlens.sources.storage import materialize
 
 
@@ -162,6 +163,28 @@ def monthly_volume_forecast(t: DataFrame, horizon: int = 6) -> DataFrame:
     return out.where(hi.isNotNull())
 
 
+def backlog_history(issues: DataFrame) -> DataFrame:
+    """Issues opened and closed in every month and those open at its end.
+
+    ``issues`` has one row per issue. An issue without ``created`` is left out;
+    one resolved before it was created closes when it opens. An issue is an opening
+    and perhaps a closing, summed by month along a calendar without gaps.
+    """
+    closed = F.when(F.col("resolved").isNotNull(), F.greatest("created", "resolved"))
+    events = _created(issues).select(F.inline(F.array(
+        F.struct(F.trunc("created", "month").alias("month"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.struct(F.trunc(closed, "month").alias("month"), F.lit(0).alias("opened"), F.lit(1).alias("closed")))))
+    counts = materialize(events.where("month is not null").groupBy("month").agg(
+        F.sum("opened").alias("opened_count"), F.sum("closed").alias("closed_count")))
+    months = counts.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first is not null").select(
+        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    # One row per calendar month.
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = months.join(counts, "month", "left").fillna(0, ["opened_count", "closed_count"])
+    return filled.select(period("month").alias("period"), "opened_count", "closed_count",
+                         F.sum(F.col("opened_count") - F.col("closed_count")).over(so_far).alias("open_at_end"))
+
+
 _PERIOD = "strftime(created, '%Y-%m')"
 
 # SQL stating the expected result (DuckDB) over a view named ``tickets``.
@@ -231,3 +254,15 @@ SELECT {_PERIOD} AS period, count(*) AS ticket_count,
        count(DISTINCT assignee) AS approx_assignees, count(DISTINCT application) AS approx_applications
 FROM tickets WHERE created IS NOT NULL GROUP BY 1
 """
+
+BACKLOG_HISTORY_SQL = f"""
+WITH i AS (SELECT date_trunc('month', created) AS opened, date_trunc('month', greatest(created, resolved)) AS closed
+           FROM ({TICKET_DEDUP_SQL}) WHERE created IS NOT NULL AND resolved IS NOT NULL
+           UNION ALL SELECT date_trunc('month', created), NULL FROM ({TICKET_DEDUP_SQL})
+           WHERE created IS NOT NULL AND resolved IS NULL),
+m AS (SELECT unnest(generate_series(min(opened)::TIMESTAMP, greatest(max(opened), max(closed))::TIMESTAMP, INTERVAL 1 MONTH)) AS month FROM i)
+SELECT strftime(month, '%Y-%m') AS period, (SELECT count(*) FROM i WHERE opened = month) AS opened_count,
+       (SELECT count(*) FROM i WHERE closed = month) AS closed_count,
+       (SELECT count(*) FROM i WHERE opened <= month AND (closed IS NULL OR closed > month)) AS open_at_end
+FROM m
+"""

@@ -96,6 +96,26 @@ def export_merge(staged: DataFrame, records: DataFrame, exports: DataFrame) -> D
         "issue_key", *[c for c in SHARED_COLUMNS if c != "issue_key"], "origin")
 
 
+#: Columns whose values are compared between two states of the tickets.
+COMPARED = ("issue_type", "application", "priority", "status", "assignee")
+
+
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Issues and unresolved issues with each value before and after, and the difference.
+
+    Both arguments have one row per issue. The two states are counted together,
+    in one aggregation over all compared columns; null is a value.
+    """
+    columns = [*COMPARED, "resolved"]
+    both = before.select(*columns, F.lit(False).alias("later")).unionByName(after.select(*columns, F.lit(True).alias("later")))
+    values = F.inline(F.array(*[F.struct(F.lit(c).alias("dimension"), F.col(c).alias("value")) for c in COMPARED]))
+    later, is_open = F.col("later"), F.col("resolved").isNull()
+    counts = both.select(values, "later", "resolved").groupBy("dimension", "value").agg(
+        F.count_if(~later).alias("issues_before"), F.count_if(later).alias("issues_after"),
+        F.count_if(~later & is_open).alias("open_before"), F.count_if(later & is_open).alias("open_after"))
+    return counts.withColumn("issues_change", F.col("issues_after") - F.col("issues_before"))
+
+
 # SQL stating the expected result (DuckDB) over views named ``tickets`` and ``ticket_updates``.
 TICKET_DEDUP_SQL = """
 SELECT * EXCLUDE (rn) FROM (
@@ -124,3 +144,14 @@ r AS (SELECT *, row_number() OVER (PARTITION BY issue_id ORDER BY (updated IS NO
 SELECT issue_id, issue_key, issue_type, application, priority, status, assignee, created, updated,
        resolved, exported_at FROM r WHERE rn = 1
 """
+
+REPORT_CHANGES_SQL = f"""
+WITH s AS (SELECT issue_type, application, priority, status, assignee, resolved, 0 AS later FROM ({TICKET_DEDUP_SQL})
+           UNION ALL SELECT issue_type, application, priority, status, assignee, resolved, 1 FROM ({TICKET_UPSERT_SQL})),
+v AS ({" UNION ALL ".join(f"SELECT '{c}' AS dimension, {c} AS value, resolved, later FROM s" for c in COMPARED)})
+SELECT dimension, value, count(*) FILTER (WHERE later = 0) AS issues_before, count(*) FILTER (WHERE later = 1) AS issues_after,
+       count(*) FILTER (WHERE later = 0 AND resolved IS NULL) AS open_before,
+       count(*) FILTER (WHERE later = 1 AND resolved IS NULL) AS open_after,
+       CAST(sum(CASE later WHEN 1 THEN 1 ELSE -1 END) AS BIGINT) AS issues_change
+FROM v GROUP BY dimension, value
+"""

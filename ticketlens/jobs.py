@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.operators import (bottlenecks, distributions, history, insights, prepare, profile,
-                                  questions, resolution, team, trends, versions)
+                                  questions, resolution, shifts, survival, team, trends, versions)
 from ticketlens.plans import report
 from ticketlens.session import work_path
 from ticketlens.sources import exports, staging, storage
@@ -486,6 +486,23 @@ def backlog_history(spark, tables_dir):
     return trends.backlog_history(versions.ticket_dedup(_t(spark, tables_dir)))
 
 
+def export_column_types(spark, tables_dir):
+    """What every column of the raw exports holds, over all files and records."""
+    return exports.export_column_types(spark, land_exports(spark, tables_dir))
+
+
+def resolution_survival(spark, tables_dir):
+    """Resolution times with open issues counted; also writes every application's whole curve."""
+    counts = storage.materialize(survival.duration_counts(versions.ticket_dedup(_t(spark, tables_dir)), AS_OF))
+    curves = storage.write_version(survival.survival_curves(counts), work_path(spark, "survival", tables_dir))
+    return survival.resolution_survival(counts, spark.read.parquet(curves))
+
+
+def volume_shifts(spark, tables_dir):
+    """Months in which an application or issue type began to bring more or fewer tickets."""
+    return shifts.volume_shifts(_t(spark, tables_dir))
+
+
 # Histories. Each job writes the history table anew and works on that copy.
 def ticket_history(spark, tables_dir):
     """Every version of every issue with the time it was valid."""

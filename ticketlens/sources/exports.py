@@ -244,6 +244,48 @@ def read_present_columns(spark: SparkSession, folder, columns: dict[str, str] |
     return type_records(fields).drop(*absent)
 
 
+# What a field can hold besides a timestamp or a truth value.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+FIELD_KINDS = ("missing", "integer", "decimal", "boolean", "timestamp", "text")
+
+
+def field_kind(c: Column) -> Column:
+    """What a raw field holds: the first of ``FIELD_KINDS`` that fits."""
+    return (F.when(is_missing(c), "missing")
+            .when(c.rlike(INTEGER_PATTERN) & c.try_cast("bigint").isNotNull(), "integer")
+            .when(c.rlike(DECIMAL_PATTERN), "decimal")
+            .when(F.lower(c).isin("true", "false"), "boolean")
+            .when(parse_timestamp(c).isNotNull(), "timestamp").otherwise("text"))
+
+
+def export_column_types(spark: SparkSession, folder) -> DataFrame:
+    """Kinds of fields in every column of the CSV files, over all records, and the type that holds them all.
+
+    Columns are named by their normalized header; ``folder`` is a folder or a list of paths.
+    """
+    if isinstance(folder, str):
+        folder = [f"{folder.rstrip('/')}/{f['name']}" for f in storage.list_files(spark, folder)]
+    found, counts = read_records(spark, folder) if folder else (None, None)
+    if found is None:
+        return spark.createDataFrame([], "column_name string, file_count long, " + "".join(
+            f"{k}_count long, " for k in FIELD_KINDS) + "data_type string")
+    files = _export_headers(found, counts).select("file_name", "header")
+    width = files.agg(F.max(F.size("header"))).first()[0] or 1
+    cells = found.where("record_no > 1").select("file_name", split_fields(F.col("text"), width).alias("fields")).join(files, "file_name").select(
+        F.inline(F.arrays_zip(F.col("header").alias("column_name"), F.slice("fields", 1, F.size("header")).alias("field"))))
+    kinds = cells.select("column_name", field_kind(F.col("field")).alias("kind")).groupBy("column_name").agg(
+        *[F.count_if(F.col("kind") == k).alias(k) for k in FIELD_KINDS])
+    columns = files.select(F.explode("header").alias("column_name")).groupBy("column_name").agg(F.count(F.lit(1)).alias("file_count"))
+    filled = columns.join(kinds, "column_name", "left").fillna(0)
+    held = sum(F.col(k) for k in FIELD_KINDS[1:])
+    data_type = (F.when(held == 0, None).when(F.col("integer") == held, "bigint")
+                 .when(F.col("integer") + F.col("decimal") == held, "double").when(F.col("boolean") == held, "boolean")
+                 .when(F.col("timestamp") == held, "timestamp_ntz").otherwise("string"))
+    return filled.select("column_name", "file_count", *[F.col(k).alias(f"{k}_count") for k in FIELD_KINDS], data_type.alias("data_type"))
+
+
 def normalize_headers(export_files: DataFrame) -> DataFrame:
     """Each file's header columns, as written and normalized; fails on a collision.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.operators import (bottlenecks, distributions, history, insights, prepare, profile,
                                   questions, resolution, shifts, survival, team, trends, versions)
-from ticketlens.plans import report
+from ticketlens.plans import incremental, report
 from ticketlens.session import work_path
 from ticketlens.sources import exports, staging, storage
 from ticketlens.sources.tables import read_export_files, read_ticket_updates, read_tickets
@@ -587,6 +587,14 @@ def chunked_report(spark, tables_dir):
                                derived=report.DERIVED)
 
 
+def incremental_report(spark, tables_dir):
+    """The export report from partial results kept for each file; only new and changed files are read."""
+    root, files = work_path(spark, "report-incremental", tables_dir), read_export_files(spark, tables_dir)
+    # Files that are there already stay as they are, so an unchanged file is never read again.
+    names = {r.file_name for r in exports.land_export_files(files, f"{root}/files").select("file_name").collect()}
+    return incremental.incremental_report(spark, f"{root}/files", root, names)
+
+
 def memory_report(spark, tables_dir):
     """The in-memory report's sections over the ticket table; written tables."""
     sections = report.memory_report(_t(spark, tables_dir))

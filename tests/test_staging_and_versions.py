@@ -199,7 +199,7 @@ def test_replayed_batch_is_applied_once(spark, scratch):
     feeds.upsert_rows(rows((1, "Closed"), (None, None), (3, "Open")), 1, root, "issue_id")
     feeds.upsert_rows(rows((1, "Closed"), (None, None), (3, "Open")), 1, root, "issue_id")   # replay
     feeds.upsert_rows(rows((1, "Open")), 0, root, "issue_id")   # applied long ago
-    got = sorted(map(tuple, storage.read_version(spark, root).collect()), key=repr)
+    got = sorted(map(tuple, feeds.read_rows(spark, root, "issue_id").collect()), key=repr)
     assert got == [(1, "Closed"), (2, "Open"), (3, "Open"), (None, None)]
 
 

@@ -20,7 +20,7 @@ from ticketlens.sources import exports, staging, storage
 from ticketlens.sources.tables import read_export_files, read_ticket_updates, read_tickets
 from ticketlens.streaming import monthly_volume as monthly_volume_stream
 from ticketlens.streaming import ticket_state
-from ticketlens.streaming.feeds import read_stream
+from ticketlens.streaming.feeds import read_stream, state_folder
 
 AS_OF = bottlenecks.DEFAULT_AS_OF
 
@@ -527,14 +527,14 @@ def bottleneck_history(spark, tables_dir):
 
 # Streaming. Each job runs its stream until the available input is processed
 # (a restart resumes from the checkpoint) and returns the table it maintains.
-def _stream_dirs(spark, kind: str, tables_dir: str) -> tuple[str, str]:
-    root = work_path(spark, f"stream-{kind}", tables_dir)
+def _stream_dirs(spark, kind: str, tables_dir: str, table: str) -> tuple[str, str]:
+    root = state_folder(spark, work_path(spark, f"stream-{kind}", tables_dir), tables_dir, table)
     return f"{root}/table", f"{root}/checkpoint"
 
 
 def streaming_ticket_state(spark, tables_dir):
     """Current version of every issue from the update feed read as a stream."""
-    table, checkpoint = _stream_dirs(spark, "issue-table", tables_dir)
+    table, checkpoint = _stream_dirs(spark, "issue-table", tables_dir, "ticket_updates")
     feed = read_stream(spark, tables_dir, "ticket_updates")
     ticket_state.ticket_state_query(feed, table, checkpoint).awaitTermination()
     return ticket_state.read_ticket_state(spark, table, read_ticket_updates(spark, tables_dir))
@@ -542,7 +542,7 @@ def streaming_ticket_state(spark, tables_dir):
 
 def streaming_status_counts(spark, tables_dir):
     """Issues per current status, kept from the update feed read as a stream."""
-    table, checkpoint = _stream_dirs(spark, "status-table", tables_dir)
+    table, checkpoint = _stream_dirs(spark, "status-table", tables_dir, "ticket_updates")
     feed = read_stream(spark, tables_dir, "ticket_updates")
     ticket_state.status_count_query(feed, table, checkpoint).awaitTermination()
     return ticket_state.read_status_counts(spark, table)
@@ -550,7 +550,7 @@ def streaming_status_counts(spark, tables_dir):
 
 def streaming_monthly_volume(spark, tables_dir):
     """Tickets per creation month with the ticket table read as a stream."""
-    table, checkpoint = _stream_dirs(spark, "monthly-volume", tables_dir)
+    table, checkpoint = _stream_dirs(spark, "monthly-volume", tables_dir, "tickets")
     tickets = read_stream(spark, tables_dir, "tickets")
     monthly_volume_stream.monthly_volume_query(tickets, table, checkpoint).awaitTermination()
     return monthly_volume_stream.read_monthly_volume(spark, table)

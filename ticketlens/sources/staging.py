@@ -99,13 +99,14 @@ def read_load_log(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def incremental_export_load(spark: SparkSession, files: DataFrame, source_folder: str, target_root: str) -> DataFrame:
-    """Append export files to ``target_root/data``; return the load log, kept in arrival order.
+    """Append export files to ``target_root/data``; return their load log, kept in arrival order.
 
     ``files`` lists the arriving files (``file_name``, ``exported_at``) whose
     content lies in ``source_folder``. All files not logged yet are parsed in one
     pass, and each one's records replace that file's partition, so that a run
     stopped before it logged them is redone without doubling any. The log
-    follows ``exported_at``, then ``file_name``.
+    follows ``exported_at``, then ``file_name``; files that ``files`` no longer
+    lists stay in it but are not returned.
     """
     log_path = f"{target_root}/log"
     logged = read_load_log(spark, log_path).select("file_name")
@@ -117,7 +118,7 @@ def incremental_export_load(spark: SparkSession, files: DataFrame, source_folder
          .partitionBy("file_name").parquet(f"{target_root}/data"))
         (pending.join(read, "file_name").selectExpr("file_name", "exported_at", "records AS records_loaded")
          .orderBy("exported_at", "file_name").coalesce(1).write.mode("append").parquet(log_path))
-    return read_load_log(spark, log_path)
+    return read_load_log(spark, log_path).join(files.select("file_name"), "file_name", "left_semi")
 
 
 def read_incremental_table(spark: SparkSession, target_root: str) -> DataFrame:

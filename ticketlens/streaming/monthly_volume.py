@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketlens.functions.columns import period
-from ticketlens.sources import storage
 from ticketlens.streaming import feeds
 
 
@@ -35,7 +34,7 @@ def monthly_volume_query(tickets: DataFrame, counts_root: str, checkpoint: str,
 
 
 def read_monthly_volume(spark: SparkSession, counts_root: str) -> DataFrame:
-    table = storage.read_version(spark, counts_root)
+    table = feeds.read_rows(spark, counts_root, "period")
     if table is None:
         return spark.createDataFrame([], "period string, ticket_count long")
     return table.select("period", F.col("ticket_count").cast("long").alias("ticket_count"))

@@ -54,7 +54,7 @@ def ticket_state_query(feed: DataFrame, state_root: str, checkpoint: str,
 
 def read_ticket_state(spark: SparkSession, state_root: str, like: DataFrame) -> DataFrame:
     """The current issue table; empty, with the columns of ``like``, before the first batch."""
-    table = storage.read_version(spark, state_root)
+    table = feeds.read_rows(spark, state_root, "issue_id")
     return like.select(*STATE_COLUMNS).limit(0) if table is None else table
 
 
@@ -65,7 +65,7 @@ def status_count_query(feed: DataFrame, counts_root: str, checkpoint: str,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         feeds.upsert_rows(batch, batch_id, issues, "issue_id")
-        statuses = storage.read_version(batch.sparkSession, issues)
+        statuses = feeds.read_rows(batch.sparkSession, issues, "issue_id")
         storage.write_version(statuses.groupBy("status").agg(F.count(F.lit(1)).alias("issue_count")),
                               f"{counts_root}/counts")
 

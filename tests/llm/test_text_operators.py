@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ticketlens.llm import (bpe, components, language_id, line_labels, main_text, mixing, order_minhash, shared_files,
-                            simhash, token_files, toxicity, warc)
+                            simhash, subwords, token_files, toxicity, warc)
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, shard string, part int"
 ODD_TEXTS = [None, "", " \t\n", "one", "a b", "same words here again", "same words here again", "Ünï çödé 字 👍 <|endoftext|>x",
@@ -95,6 +95,8 @@ def test_encoder_matches_the_library(odd):
     texts = [t or "" for t in ODD_TEXTS]
     texts += ["".join(rng.choice("abcdeéthing'<>/w1 .,!ÀßΣσς字\t\n ") for _ in range(rng.randrange(40))) for _ in range(500)]
     texts += ["".join(rng.choice(encoder.tokens).replace("</w>", "") for _ in range(3)) for _ in range(500)]
+    texts += ["".join(chr(rng.choice([rng.randrange(0xA0, 0x3000), rng.randrange(0xA000, 0xD7FF), rng.randrange(0x10000, 0x1F000)]))
+                      for _ in range(6)) for _ in range(3000)] + ["\u1c89 \ua7cb x\u1c89\ua7cby"]
     for text in texts:
         ids = library.encode(text, add_special_tokens=False).ids
         assert encoder.encode(text).tolist() == ids
@@ -215,6 +217,51 @@ def test_names_of_plain_blocks_and_items_count():
     assert main_text.main_text(items) == f"{story}\n{story}"
 
 
+@pytest.mark.parametrize("page", [
+    "<article><div data-id='menu'>{0}{1}</div></article>",
+    "<body><form id='aspnetForm'><div class='menu'>Home</div><div id='content'>{0}{1}</div></form>",
+    "<div class='article-body'><div class='legal-analysis'>{0}{1}</div></div>",
+    "<article>{0}<div class='share-price'>{1}</div></article>",
+    "<article>{0}<section id='social-history'>{1}</section></article>",
+    "<article>{0}{1}</article><article class='comment'>{2}</article>",
+    "<article>{0}<div class='share-buttons'><p>Share this.</div>{1}</article>",
+])
+def test_one_word_of_a_name_does_not_decide(page):
+    story = [f"The river rose for {n} days before anyone in the village thought of moving the boats uphill." for n in ("two", "three", "ten")]
+    assert main_text.main_text(page.format(*(f"<p>{s}</p>" for s in story))) == "\n".join(story[:2])
+
+
+def test_headlines_in_headers_and_adverts_in_lines():
+    story = "<p>The river rose for three days before anyone in the village thought of moving the boats.</p>"
+    for page in (f"<article><header class='entry-header'><h1>High water</h1></header>{story}</article>",
+                 f"<main><div class='page-header'><h1>High water</h1></div>{story}</main>"):
+        assert main_text.main_text(page).startswith("High water\nThe river")
+    line = "<p>The river rose <span class='ad'>Buy <span>boats</span> now!</span>for three days before anyone in the village moved.</p>"
+    assert main_text.main_text(f"<article>{line}</article>") == "The river rose for three days before anyone in the village moved."
+
+
+CLASHING = ["quality", "size", "_row", "row_key", "_id", "taken_id", "_times", "taken_times", "_time", "point", "key", "taken", "lang_pred", "toxic"]
+
+
+def test_extra_columns_change_nothing(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("doc_id < 250")
+    wide = docs.select("*", *[F.concat(F.lit(f"{c} of "), "doc_id").alias(c) for c in CLASHING])
+    labels = spark.read.parquet(f"{small_dir}/labels.parquet")
+    field = [line_labels.fit_line_field(d, labels).weights.tolist() for d in (docs, wide)]
+    assert field[0] == field[1]
+    for name, stage in corpus_pipeline.STAGES:
+        found, plain = stage(spark, wide, small_dir), stage(spark, docs, small_dir)
+        assert sorted(r.doc_id for r in found.select("doc_id").collect()) == sorted(r.doc_id for r in plain.select("doc_id").collect()), name
+        if name != "encoding":
+            assert found.columns == wide.columns
+            assert found.where(" or ".join(f"{c} <> '{c} of ' || doc_id" for c in CLASHING)).count() == 0, name
+
+
+def test_numbers_are_no_letters():
+    assert subwords.token_words("m²½①x3 Ünï".encode()) == ["m", "x", "ünï"]
+    assert subwords.token_words("²".encode()) == []
+
+
 def test_line_labels():
     field = line_labels.LineField()
     prose = "\n".join(f"Line {i} tells something new about topic{i} in plain{i} words." for i in range(9))

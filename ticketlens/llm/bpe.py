@@ -25,13 +25,13 @@ import hashlib
 import json
 import math
 import os
-import unicodedata
 from array import array
 
 import ahocorasick
 import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from ticketlens.llm.texts import map_slices, read_documents, words
 
@@ -70,6 +70,8 @@ class PrefixEncoder(dict):
         self.tokens = [""] * (1 + max([*self.ids.values(), *self.added.values()]))
         for token, i in [*self.ids.items(), *self.added.items()]:
             self.tokens[i] = token
+        library = Tokenizer.from_file(path)
+        self.normalize, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         self.symbols = byte_symbols()
@@ -167,15 +169,13 @@ class PrefixEncoder(dict):
                 found += array("i", [self.added[part]]).tobytes()
                 continue
             if part.isascii():
-                part = part.lower()
-            else:  # letter by letter: no rule looks at a letter's neighbours
-                part = "".join(map(str.lower, unicodedata.normalize("NFC", part)))
-            for piece in self.pieces.findall(part):
+                pieces = [p if p.isalnum() else "".join(map(self.symbols.__getitem__, p.encode())) for p in self.pieces.findall(part.lower())]
+            else:  # the library's own tables of letters and cases
+                pieces = [p for p, _ in self.split(self.normalize(part))]
+            for piece in pieces:
                 packed = self.seen_pieces.get(piece)
                 if packed is None:
-                    symbols = piece if piece.isascii() and piece.isalnum() else "".join(
-                        map(self.symbols.__getitem__, piece.encode("utf-8")))
-                    packed = self.seen_pieces[piece] = array("i", self.encode_piece(symbols)).tobytes()
+                    packed = self.seen_pieces[piece] = array("i", self.encode_piece(piece)).tobytes()
                 found += packed
         self[word] = found
         return found

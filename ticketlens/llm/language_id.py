@@ -82,7 +82,7 @@ def draw_per_language(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Da
     A language gives about ``sample`` over the number of languages, at least
     ``LEAST_OF_LANGUAGE``, and all its documents if it has no more than that.
     """
-    marked = labelled.where(F.col("lang").isNotNull())
+    marked = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
     sizes = materialize(marked.groupBy("lang").agg(F.count(F.lit(1)).alias("size")))
     each = max(LEAST_OF_LANGUAGE, sample // max(1, sizes.count()))
     draw = F.xxhash64("doc_id", "text")

@@ -162,7 +162,7 @@ def fit_line_field(documents: DataFrame, labels: DataFrame) -> LineField:
         return {"quality": quality,
                 "rows": [line_measures((t or "").split("\n"))[0][:SAMPLE_LINES].tolist() for t in texts]}
 
-    found = map_slices(documents.join(F.broadcast(bounded), "doc_id").select("quality", "text"), measures,
+    found = map_slices(documents.select("doc_id", "text").join(F.broadcast(bounded), "doc_id").select("quality", "text"), measures,
                        "quality int, rows array<array<double>>").collect()
     found = sorted((r for r in found if r.rows), key=lambda r: (r.quality, r.rows))
     texts = [np.array(r.rows) for r in found]

@@ -27,7 +27,9 @@ from ticketlens.sources.tables import read_table
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
                     r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>", re.S)
-NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+ATTRIBUTES = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+#: Attributes that name an element.
+NAMING = {"class", "id", "role", "itemprop"}
 #: Elements whose content is no text of the page.
 SKIPPED = {"script", "style", "noscript", "template", "title", "textarea", "iframe", "svg", "select", "object"}
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
@@ -44,14 +46,20 @@ ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"
 TAG_EVIDENCE = {"article": 6.0, "main": 4.0, "nav": -14.0, "footer": -14.0, "aside": -14.0, "form": -14.0,
                 "header": -14.0, "menu": -14.0, "button": -14.0, "dialog": -14.0, "head": -14.0}
 CONTENT_NAMES = set("article articlebody content entry main post story body text".split())
-OTHER_NAMES = set("ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion sidebar menu "
-                  "nav navbar navigation breadcrumb breadcrumbs footer header masthead cookie cookies consent gdpr notice "
-                  "notices alert popup modal overlay newsletter subscribe subscription signup login share sharing social "
-                  "comment comments respond replies disqus related recommended recommendations widget search pagination "
-                  "pager copyright legal disclaimer complementary contentinfo dialog toolbar tags".split())
+ADVERT_NAMES = set("ad ads advert adverts advertisement advertising sponsor sponsored promo".split())
+COMMENT_NAMES = set("comment comments respond replies reply disqus".split())
+OTHER_NAMES = ADVERT_NAMES | COMMENT_NAMES | set(
+    "banner sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead cookies gdpr popup modal overlay "
+    "newsletter subscribe signup login related recommended recommendations widget pagination pager copyright disclaimer "
+    "complementary contentinfo dialog toolbar".split())
+#: Words that name boilerplate only if the rest of the name tells of no topic: share-buttons, but not share-price.
+TOPIC_NAMES = set("header cookie consent notice notices alert promotion subscription share sharing social legal search tags".split())
+#: Words that tell of an element's form or place.
+FORM_WORDS = set("bar box block button buttons link links icon icons list item items wrapper wrap container section area panel "
+                 "region inner outer top bottom left right page site global column row group message count form".split())
 #: Boilerplate words that count inside longer ones too: commentlist, leftsidebar.
-OTHER_PARTS = re.compile(r"comment(?!ar)|advert|sidebar|navigation|navbar|breadcrumb|footer|masthead|cookie|newsletter|disqus|"
-                         r"sponsor")
+OTHER_PARTS = re.compile(r"comment(?!ar)|advert|sidebar|navigation|navbar|breadcrumb|footer|masthead|newsletter|disqus|sponsor|"
+                         r"cookie(?:bar|banner|notice|consent)")
 #: Words after which a name tells of the layout, not of what the element holds: no-sidebar, has-ads.
 LAYOUT_WORDS = set("no not has with without layout".split())
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -70,20 +78,34 @@ class Block:
     evidence: float
 
 
+def _name_words(name: str) -> set[str]:
+    return set(takewhile(lambda w: w not in LAYOUT_WORDS, (w.lower() for w in NAME_WORDS.findall(name))))
+
+
 @lru_cache(1 << 14)
-def _name_evidence(name: str) -> float:
-    """What one class or id says: for boilerplate if any of its words does, else for content."""
-    words = [w.lower() for w in NAME_WORDS.findall(name)]
-    words = set(takewhile(lambda w: w not in LAYOUT_WORDS, words))
-    if words & OTHER_NAMES or any(map(OTHER_PARTS.search, words)):
+def _name_evidence(name: str, in_content: bool) -> float:
+    """What one class or id says: for boilerplate if its words do, else for content."""
+    words = _name_words(name)
+    topics = words & TOPIC_NAMES - ({"header"} if in_content else set())  # an article has a header of its own
+    if words & OTHER_NAMES or any(map(OTHER_PARTS.search, words)) or topics and words <= TOPIC_NAMES | FORM_WORDS | CONTENT_NAMES:
         return OTHER_NAME
     return CONTENT_NAME if words & CONTENT_NAMES else 0.0
 
 
-def _names_evidence(attributes: str) -> float:
+def _names(attributes: str) -> set[str]:
+    """The words that an element's naming attributes list."""
+    return {n for key, value in ATTRIBUTES.findall(attributes) if key.lower() in NAMING for n in value.strip("\"'").split()}
+
+
+def _names_evidence(attributes: str, within: float) -> float:
     """An element's names for content and for boilerplate, weighed against each other."""
-    names = {n for found in NAMES.findall(attributes) for n in found.strip("\"'").split()}
-    return max(OTHER_NAME, min(CONTENT_NAME, sum(map(_name_evidence, names))))
+    return max(OTHER_NAME, min(CONTENT_NAME, sum(_name_evidence(n, within > 0) for n in _names(attributes))))
+
+
+def _is_named(attributes: str, kind: set[str]) -> bool:
+    """Whether a name says that the element is of a kind and tells of no topic besides."""
+    found = map(_name_words, _names(attributes)) if attributes else ()
+    return any(words & kind and words <= kind | FORM_WORDS | CONTENT_NAMES for words in found)
 
 
 def _named(names: float, within: float) -> float:
@@ -96,13 +118,22 @@ def _surroundings(tag: str, attributes: str, within: float) -> float:
     value = TAG_EVIDENCE.get(tag, 0.0)
     if tag == "header" and within > 0:
         value = 0.0  # the heading of an article
-    names = _names_evidence(attributes) if attributes else 0.0
+    names = _names_evidence(attributes, within) if attributes else 0.0
+    if tag == "article" and _is_named(attributes, COMMENT_NAMES):
+        return _named(OTHER_NAME, within)
     if tag in ("body", "html", "article", "main"):
         # Their names often list topics and settings; only amid boilerplate they tell a comment from an article.
         return within if names < 0 and within < 0 else within + value + max(names, 0.0)
     return _named(names, within) + value
 
 
+def _holds_the_page(page: str, start: int) -> bool:
+    """Whether the form that opens before ``start`` holds most of the page's text."""
+    end = page.lower().find("</form", start)
+    inside = page[start:end if end >= 0 else len(page)]
+    return 2 * len(inside) > len(page) and 2 * len(MARKUP.sub("", inside)) > len(MARKUP.sub("", page))
+
+
 def read_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, with their container and evidence."""
     blocks: list[Block] = []
@@ -110,9 +141,11 @@ def read_blocks(page: str) -> list[Block]:
     parts: list[str] = []
     linked = in_link = containers = at = 0
     own_names = 0.0
+    adverts: list[list] = []  # open inline adverts: tag, depth, and what was there before them
 
     def close() -> None:
         nonlocal linked
+        adverts.clear()
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             _, container, evidence = open_elements[-1]
@@ -142,15 +175,24 @@ def read_blocks(page: str) -> list[Block]:
                 in_link = 0 if closing else 1
             elif tag == "br":
                 parts.append(" ")
+            if adverts and adverts[-1][0] == tag:
+                adverts[-1][1] += -1 if closing else 1
+                if not adverts[-1][1]:
+                    _, _, before, linked = adverts.pop()
+                    del parts[before:]
+            elif not closing and tag not in VOID and found[3] and _is_named(found[3], ADVERT_NAMES):
+                adverts.append([tag, 1, len(parts), linked])
         else:
             close()
             in_link = 0
             if tag in VOID and tag not in PLAIN:
                 continue
             attributes = "" if closing else found[3] or found[6] or ""
-            own_names = _names_evidence(attributes) if attributes and tag in PLAIN else 0.0
+            own_names = _names_evidence(attributes, open_elements[-1][2]) if attributes and tag in PLAIN else 0.0
             if tag in PLAIN:
                 continue
+            if tag == "form" and not closing and _holds_the_page(page, at):
+                tag = "div"
             if not closing:
                 while open_elements[-1][0] in ITEMS.get(tag, ()):
                     open_elements.pop()

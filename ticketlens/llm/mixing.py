@@ -24,7 +24,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketlens.llm.texts import map_slices, read_documents, words
+from ticketlens.llm.texts import free_name, map_slices, read_documents, words
 from ticketlens.sources.storage import materialize
 
 #: Weights of the sources in code-point order, from the start again after the last.
@@ -105,10 +105,11 @@ def take_mix(documents: DataFrame, **options) -> DataFrame:
     all its words, so a source can exceed its target by less than one document.
     Rows that repeat an id are taken alike.
     """
-    times = F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_times")
-    mix = materialize(mix_sources(documents, **options).where("taken > 0").groupBy(F.col("doc_id").alias("_id")).agg(times))
-    return (documents.join(mix, documents.doc_id.eqNullSafe(mix["_id"]))
-            .withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(*documents.columns))
+    of, times = free_name(documents, "taken_id"), free_name(documents, "taken_times")
+    mix = materialize(mix_sources(documents, **options).where("taken > 0").groupBy(F.col("doc_id").alias(of)).agg(
+        F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias(times)))
+    repeats = F.explode(F.sequence(F.lit(1), times)).alias(times)
+    return documents.join(mix, F.col("doc_id").eqNullSafe(F.col(of))).select(*documents.columns, repeats).drop(times)
 
 
 def mixing_query(spark: SparkSession, tables_dir: str) -> DataFrame:

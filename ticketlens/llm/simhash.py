@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.llm.components import connected_components
-from ticketlens.llm.texts import map_slices, read_documents
+from ticketlens.llm.texts import free_name, map_slices, read_documents
 from ticketlens.sources.storage import materialize
 
 SHINGLE_WORDS, MAX_DISTANCE, HASH_SEED = 3, 2, 42
@@ -244,8 +244,10 @@ def keep_first_of_groups(documents: DataFrame) -> DataFrame:
     id, or have none, are told apart by their texts.
     """
     # Id and digest of the text; rows that agree in both are copies.
-    keyed = documents.withColumn("_row", F.concat_ws(" ", F.col("doc_id").cast("string"), F.md5("text")))
-    groups = near_duplicate_groups(fingerprint_documents(keyed, labels=("_row",)))
-    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "point", "_row")
-    kept = materialize(groups.groupBy("component").agg(F.min(order).alias("first")).select("first._row"))
-    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*documents.columns)
+    row = free_name(documents, "row_key")
+    keyed = documents.withColumn(row, F.concat_ws(" ", F.col("doc_id").cast("string"), F.md5("text")))
+    rows = keyed.select("doc_id", "text", F.col(row).alias("row_key"))
+    groups = near_duplicate_groups(fingerprint_documents(rows, labels=("row_key",)))
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "point", "row_key")
+    kept = materialize(groups.groupBy("component").agg(F.min(order).alias("first")).select(F.col("first.row_key").alias(row)))
+    return keyed.join(kept, row, "left_semi").dropDuplicates([row]).select(*documents.columns)

@@ -35,7 +35,11 @@ def word_grams(word: str) -> list[int]:
 
 def token_words(token: bytes) -> list[str]:
     """The runs of letters in a token, in lower case."""
-    return LETTERS.findall(token.decode("utf-8", "replace").lower())
+    found = LETTERS.findall(token.decode("utf-8", "replace").lower())
+    if all(map(str.isalpha, found)):
+        return found
+    # Some numbers count as word characters but are neither digits nor letters: \u00b2, \u00bd, \u2460.
+    return "".join(c if c.isalpha() else " " for word in found for c in f"{word} ").split()
 
 
 @dataclass

@@ -26,6 +26,14 @@ def words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").split() if text else []
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as it takes to differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def id_bucket(column: str, buckets: int):
     """A stable bucket of a row id: CRC-32 of its decimal text, modulo ``buckets``."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % buckets

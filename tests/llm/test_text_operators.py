@@ -290,17 +290,47 @@ def test_long_lines_of_few_words_are_boilerplate():
         assert line_labels.rate_document(prose, field)["kept"], n
 
 
-def test_order_minhash(spark, odd, empty):
-    got = {(r.doc_id, r.n_chars): r for r in order_minhash.compare_with_edited(odd).collect()}
-    for i, text in enumerate(ODD_TEXTS):
-        following = ODD_TEXTS[(i + 1) % len(ODD_TEXTS)] or ""
-        text, half = text or "", len(text or "") // 2
-        edited = text[:len(text) - half] + following[:half]
-        if i != 5:  # the repeated row follows itself
-            assert got[i, len(text)].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-    assert got[5, 21].near_next == 1 and got[5, 21].fingerprint == got[6, 21].fingerprint
-    assert got[0, 0].near_next == 1 and got[2, 3].near_next == 0
-    assert order_minhash.compare_with_edited(empty).count() == 0
+def plain_fingerprint(text):
+    """Order MinHash in plain Python, with the hashes that Spark's functions give."""
+    mask, slots = (1 << 64) - 1, 1 << order_minhash.SLOT_BITS
+    of_long = lambda value, seed: xxhash.xxh64_intdigest((value & mask).to_bytes(8, "little"), seed)
+    of_int = lambda value, seed: xxhash.xxh64_intdigest(value.to_bytes(4, "little"), seed)
+    tokens, k = (text or "").split(), order_minhash.KMER_WORDS
+    if not tokens:
+        return ""
+    kmers, met = [], {}
+    for i in range(max(len(tokens) - k, 0) + 1):
+        h = 42
+        for word in tokens[i:i + k]:
+            h = xxhash.xxh64_intdigest(word.encode(), h)
+        n = met[h] = met.get(h, -1) + 1
+        kmers.append(of_int(n, of_long(h, 42)))
+    front = lambda g: g >> 64 - order_minhash.SLOT_BITS - order_minhash.HASH_BITS
+    found = []
+    for slot in range(slots):
+        own = sorted((front(g), i) for i, g in enumerate(kmers) if g >> 64 - order_minhash.SLOT_BITS == slot)[:order_minhash.SELECTED]
+        if len(own) < order_minhash.SELECTED:
+            others = sorted((of_long(slot, of_long(g, 42)) >> 1, i) for i, g in enumerate(kmers) if g >> 64 - order_minhash.SLOT_BITS != slot)
+            own += others[:order_minhash.SELECTED - len(own)]
+        h = 42
+        for i in sorted(i for _, i in own):
+            h = of_long(kmers[i], h)
+        found.append(f"{slot << 32 | h >> 32:010x}")
+    return "".join(found)
+
+
+def test_fingerprints_match_a_plain_version(spark, odd, empty):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choice("abcdefghijkl") * rng.randrange(1, 3) for _ in range(n)) for n in (1, 4, 5, 6, 7, 30, 300, 3000, 9000)]
+    texts += ["a b c d e f " * 50, " Ünï\tçödé\n字 "]
+    found = order_minhash.fingerprint_documents(frame(spark, [(i, t, None, None) for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: r.fingerprint for r in found} == {i: plain_fingerprint(t) for i, t in enumerate(texts)}
+    assert {(r.doc_id, r.fingerprint) for r in order_minhash.fingerprint_documents(odd).collect()} == {
+        (i, plain_fingerprint(t)) for i, t in enumerate(ODD_TEXTS)}
+    assert order_minhash.fingerprint_documents(empty).count() == 0
+
+
+def test_order_minhash_notices_moved_passages(spark):
     words = [f"w{i}" for i in range(400)]
     pair = spark.createDataFrame([(" ".join(words), " ".join(words[200:] + words[:200]), " ".join(words[:390]))], "a string, b string, c string")
     moved, cut = pair.select(*[order_minhash.likeness(order_minhash.sketch(F.col("a")), order_minhash.sketch(F.col(x)))

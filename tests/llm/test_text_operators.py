@@ -171,6 +171,24 @@ def test_archives_hold_every_payload_of_repeated_and_missing_ids(spark):
     assert len(got) == len(rows)
 
 
+def test_archives_are_the_same_however_rows_are_dealt(spark):
+    rng = random.Random(9)
+    rows = [(rng.choice([None, rng.randrange(2 ** 60), i]), f"http://x/{i % 40}", "p" * rng.randrange(900) if i % 5 else "same") for i in range(400)]
+    found = []
+    for partitions in (3, 11):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        rng.shuffle(rows)
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(partitions)
+        folder = shared_files.new_folder(spark, "test-warc")
+        manifest = warc.write_warc(pages, folder, file_bytes=9000, range_bytes=100_000)
+        system, path = shared_files.open_system(folder)
+        found.append({r.file: hashlib.md5(system.open_input_stream(f"{path}/{r.file}", compression=None).read()).hexdigest()
+                      for r in manifest.collect()})
+        assert warc.read_warc(manifest, folder).count() == len(rows)
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+    assert found[0] == found[1] and len(found[0]) > 8 and len({name[:12] for name in found[0]}) > 3
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(3)
     for _ in range(300):

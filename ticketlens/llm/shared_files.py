@@ -27,11 +27,16 @@ def new_folder(spark: SparkSession, kind: str) -> str:
 def whole_file(folder: str, name: str) -> Iterator:
     """Write a file under a temporary name; it gets its own name when it is complete.
 
-    A task that is run again writes the same bytes and replaces the file.
+    A task that is run again writes the same bytes and replaces the file. What
+    a failed attempt left is deleted.
     """
     system, path = open_system(folder)
     system.create_dir(path, recursive=True)
     attempt = f"{path}/.{name}.{uuid.uuid4().hex}"
-    with system.open_output_stream(attempt) as out:
-        yield out
+    try:
+        with system.open_output_stream(attempt) as out:
+            yield out
+    except BaseException:
+        system.delete_file(attempt)
+        raise
     system.move(attempt, f"{path}/{name}")

@@ -295,4 +295,5 @@ def read_tokens(manifest: DataFrame, folder: str) -> DataFrame:
 def token_files_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token shards, then list the documents from the shards."""
     folder = new_folder(spark, "tokens")
-    return read_tokens(write_tokens(read_documents(spark, tables_dir), folder), folder)
+    documents = read_tokens(write_tokens(read_documents(spark, tables_dir), folder), folder)
+    return documents.withColumn("file", F.concat(F.lit(f"{folder}/"), "file"))

@@ -1,8 +1,9 @@
 """Web archives: pages written to sharded WARC files in a fixed order, and read back.
 
-Rows are range-partitioned and sorted by page id and payload digest. Every task writes its range
-into files that are closed once they reach a compressed size; each record is a
-gzip member of its own, so a reader can start at any record. Headers, lengths
+Pages are divided into ranges of ids with equal amounts of data, which follow
+from exact sums, and sorted by id and payload digest. A range goes into files that
+are closed once they reach a compressed size; each record is a gzip member of
+its own, so a reader can start at any record. Headers, lengths
 and digests are made from the payload. Files get their names when complete, and
 a manifest that Spark commits lists the files that count. Names, order, dates
 and record ids depend only on the rows, so a repeated task writes the same
@@ -27,8 +28,9 @@ import uuid
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,6 +41,8 @@ from ticketlens.sources.tables import read_table
 
 #: Compressed bytes after which a file is closed.
 FILE_BYTES = 64 << 20
+#: Bytes of payloads and headers in a range of pages, which one task writes; few enough to sort in memory.
+RANGE_BYTES, HEADER_BYTES = 128 << 20, 1 << 10
 #: Payloads of at least this many bytes are stored once.
 LEAST_SHARED_BYTES = 0
 CAPTURED = "1970-01-01T00:00:00Z"
@@ -92,9 +96,36 @@ def _revisits(pages: DataFrame, least: int) -> DataFrame:
         "page_id", "digest", "refers_to")
 
 
+def range_starts(pages: DataFrame, range_bytes: int = RANGE_BYTES) -> list[int]:
+    """The ids at which new ranges begin, each with about ``range_bytes``.
+
+    They follow from exact sums over all smaller ids, so they do not depend on
+    how Spark deals out the rows. There is one for every range of data.
+    """
+    size = F.sum(F.octet_length(_payload()) + HEADER_BYTES)
+    sizes = materialize(pages.where("page_id is not null").groupBy("page_id").agg(size.alias("size"))
+                        .repartitionByRange("page_id").select("*", F.spark_partition_id().alias("part")))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for every partition
+    parts = sizes.groupBy("part").agg(F.sum("size").alias("size")).select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("part").orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.floor((F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0))) / range_bytes)
+    return sorted(r.start for r in sizes.join(F.broadcast(parts), "part").select("page_id", place.alias("place"))
+                  .groupBy("place").agg(F.min("page_id").alias("start")).collect())
+
+
 def write_warc(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
-               least_shared: int = LEAST_SHARED_BYTES) -> DataFrame:
-    """Write ``(page_id, url, html)`` rows below ``folder``; returns the manifest of complete files."""
+               least_shared: int = LEAST_SHARED_BYTES, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Write ``(page_id, url, html)`` rows below ``folder``; returns the manifest of complete files.
+
+    The same pages give the same files, byte for byte.
+    """
+    starts = np.array(range_starts(pages, range_bytes), np.int64)
+
+    @F.arrow_udf("int")
+    def range_of(ids: pa.Array) -> pa.Array:
+        found = np.searchsorted(starts, ids.fill_null(0).to_numpy(zero_copy_only=False), "right")
+        return pa.array(np.where(ids.is_null().to_numpy(zero_copy_only=False), 0, found).astype(np.int32))
+
     # What a payload refers to travels as a row of its own just before the pages with that id and payload,
     # so payloads move once.
     rows = pages.select("page_id", _digest().alias("digest"), "url", "html",
@@ -102,9 +133,8 @@ def write_warc(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
     notes = _revisits(pages, least_shared).distinct().select(
         "page_id", "digest", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "refers_to",
         F.lit(0).alias("kind"))
-    ordered = (rows.unionByName(notes).repartitionByRange("page_id", "digest")
-               .sortWithinPartitions("page_id", "digest", "kind", "url")
-               .select("page_id", "digest", "url", "html", "refers_to", "kind", F.spark_partition_id().alias("shard")))
+    ordered = (rows.unionByName(notes).withColumn("range", range_of("page_id")).repartition("range")
+               .sortWithinPartitions("range", "page_id", "digest", "kind", "url"))
     schema = to_arrow_schema(StructType.fromDDL(MANIFEST))
 
     def records(batches) -> Iterator[tuple[int, bytes]]:
@@ -118,22 +148,21 @@ def write_warc(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
                         continue
                     refers_to = target if noted == key else None
                     payload = (row["html"] or "").encode("utf-8", "surrogatepass")
-                    yield row["shard"], gzip.compress(record_bytes(row["page_id"], row["url"], payload, refers_to),
+                    yield row["range"], gzip.compress(record_bytes(row["page_id"], row["url"], payload, refers_to),
                                                       6, mtime=0)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, number = records(batches), 0
+        source, at, number = records(batches), None, 0
         first = next(source, None)
         while first:
-            name, count, size = f"pages-{first[0]:06d}-{number:06d}.warc.gz", 0, 0
+            number = number + 1 if first[0] == at else 0
+            at = first[0]
+            name, count, size = f"pages-{at:06d}-{number:06d}.warc.gz", 0, 0
             with whole_file(folder, name) as out:
-                while first:
+                while first and first[0] == at and size < file_bytes:
                     out.write(first[1])
                     count, size = count + 1, size + len(first[1])
                     first = next(source, None)
-                    if size >= file_bytes:
-                        break
-            number += 1
             yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip((name, count, size), schema)],
                                              schema=schema)
 
@@ -201,4 +230,5 @@ def read_warc(manifest: DataFrame, folder: str) -> DataFrame:
 def archive_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages, then list the archives' records."""
     folder = new_folder(spark, "warc")
-    return read_warc(write_warc(read_table(spark, tables_dir, "pages"), folder), folder)
+    records = read_warc(write_warc(read_table(spark, tables_dir, "pages"), folder), folder)
+    return records.withColumn("file", F.concat(F.lit(f"{folder}/"), "file"))

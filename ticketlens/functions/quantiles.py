@@ -2,20 +2,17 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 task's memory, which fails when one application holds a third of the rows.
-``exact_quantiles`` instead finds the needed order statistics by radix
-selection over the 64-bit value, in three passes of 21 bits:
+``exact_quantiles`` reads the rows once, counts them by group and value, and
+looks the wanted ranks up in these counts in two steps:
 
-1. count rows per (group, top bits); a running sum over those buckets tells
-   which bucket holds each wanted rank;
-2. keep only rows of the chosen buckets and count per (group, middle bits);
-3. keep only rows of the chosen sub-buckets and count per (group, value).
+1. counts of coarse ranges of values tell which range holds each wanted rank;
+2. only the values of these ranges are put in order.
 
-Each pass is an ordinary aggregation with map-side partial counts, so a hot
-group costs no more shuffle than a cold one, and each running sum covers at
-most 2**21 bucket rows per group. Values must be integers (durations are
-exact microseconds); results are interpolated linearly at position
-``q * (n - 1)``, which is also the "middle value or mean of the two middle
-values" median.
+Counting combines map-side, and no step puts a whole group in order: a range
+spans about 70 minutes, so durations of ten years fall into some 70,000. Values
+must be integers (durations are exact microseconds); results are interpolated
+linearly at position ``q * (n - 1)``, which is also the "middle value or mean
+of the two middle values" median.
 """
 
 from __future__ import annotations
@@ -24,18 +21,11 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_SHIFTS = (42, 21, 0)
-
-def _renamed(df: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
-    return df.select(*[F.col(c).alias(prefix + c) if c in keys else F.col(c) for c in df.columns])
-
-
-def _keys_match(keys: Sequence[str], prefix: str):
-    """Null-safe equality of ``keys`` against their ``prefix``-renamed copies."""
-    return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(prefix + k)) for k in keys])
+#: Bits of a value within its range.
+RANGE_BITS = 32
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
@@ -49,59 +39,33 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     """
     group = list(group_cols)
     keys = group or ["_all"]
-    base = df.select(*([F.col(c) for c in group] or [F.lit(0).alias("_all")]),
-                     F.col(value_col).cast("long").alias("_v")).where(F.col("_v").isNotNull())
-
-    # Pass 1: bucket counts on the top bits give the group sizes and ranks.
-    counts = base.groupBy(*keys, F.shiftright("_v", _SHIFTS[0]).alias("_b")).agg(
-        F.count(F.lit(1)).alias("_c"))
-    counts = counts.withColumn("_pb", F.lit(0).cast("long"))
-    sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    base = df.select(*([F.col(c) for c in group] or [F.lit(0).alias("_all")]), F.col(value_col).cast("long").alias("_v"))
+    counts = base.where("_v is not null").groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn(
+        "_range", F.shiftright("_v", RANGE_BITS))
+
+    def holding(ranks, end):
+        """The wanted ranks that the rows up to ``end`` hold and those before them do not."""
+        return F.filter(ranks, lambda r: (r >= end - F.col("_c")) & (r < end))
+
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    of_group = Window.partitionBy(*keys)
+    ranges = counts.groupBy(*keys, "_range").agg(F.sum("_c").alias("_c")).select(
+        "*", F.sum("_c").over(of_group).alias("_n"), F.sum("_c").over(of_group.orderBy("_range").rowsBetween(*so_far)).alias("_end"))
     positions = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
-    wanted = F.array_distinct(F.array(*[F.floor(p).cast("long") for p in positions],
-                                      *[F.ceil(p).cast("long") for p in positions]))
-    # Ranks still to locate: (group, parent bucket, rank inside it, original rank).
-    todo = sizes.select(*keys, F.lit(0).cast("long").alias("_pb"),
-                        F.explode(wanted).alias("_rr"))
-    todo = todo.withColumn("_r", F.col("_rr"))
-
-    for level, shift in enumerate(_SHIFTS):
-        if level > 0:
-            prev = _SHIFTS[level - 1]
-            wanted_buckets = _renamed(todo.select(*keys, "_pb").distinct(), keys, "_k_")
-            rows = base.join(wanted_buckets,
-                             _keys_match(keys, "_k_")
-                             & (F.shiftright(F.col("_v"), prev) == F.col("_pb")), "left_semi")
-            counts = rows.groupBy(*keys, F.shiftright("_v", prev).alias("_pb"),
-                                  F.shiftright("_v", shift).alias("_b")).agg(
-                F.count(F.lit(1)).alias("_c"))
-        # A running count over at most 2**21 buckets of one (group, parent).
-        run = Window.partitionBy(*keys, "_pb").orderBy("_b").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        counts = counts.withColumn("_end", F.sum("_c").over(run))
-        t = _renamed(todo, keys + ["_pb"], "_k_")
-        if not group:
-            t = F.broadcast(t)  # at most two ranks for every wanted quantile
-        hit = t.join(counts, _keys_match(keys + ["_pb"], "_k_")
-                     & (F.col("_rr") >= F.col("_end") - F.col("_c"))
-                     & (F.col("_rr") < F.col("_end")))
-        todo = hit.select(*[F.col("_k_" + k).alias(k) for k in keys],
-                          F.col("_b").alias("_pb"),
-                          (F.col("_rr") - (F.col("_end") - F.col("_c"))).alias("_rr"),
-                          "_r")
-
-    # After the last pass the bucket is the value itself.
-    values = todo.groupBy(*keys).agg(F.map_from_entries(
-        F.collect_list(F.struct("_r", "_pb"))).alias("_vals"))  # at most 2 * len(probs) entries
-    out = sizes.join(_renamed(values, keys, "_k_"), _keys_match(keys, "_k_"))
+    wanted = F.array_distinct(F.array(*[side(p).cast("long") for p in positions for side in (F.floor, F.ceil)]))
+    located = ranges.withColumn("_ranks", holding(wanted, F.col("_end"))).where(F.size("_ranks") > 0).select(
+        *[F.col(k).alias(f"_of_{k}") for k in keys], F.col("_range").alias("_in"), "_n", "_ranks", (F.col("_end") - F.col("_c")).alias("_before"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys], F.col("_range") == F.col("_in"))
+    within = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(*so_far)
+    hits = counts.join(located, same).withColumn("_end", F.col("_before") + F.sum("_c").over(within)).select(
+        *keys, "_n", "_v", F.explode(holding(F.col("_ranks"), F.col("_end"))).alias("_rank"))
+    # At most two values for every wanted quantile.
+    values = hits.groupBy(*keys, "_n").agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_vals"))
     cols = []
-    for p, name in zip(probs, names):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        lo = F.element_at("_vals", F.floor(pos).cast("long")).cast("double")
-        hi = F.element_at("_vals", F.ceil(pos).cast("long")).cast("double")
+    for pos, name in zip(positions, names):
+        lo, hi = (F.element_at("_vals", side(pos).cast("long")).cast("double") for side in (F.floor, F.ceil))
         cols.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(name))
-    result = out.select(*[F.col(k) for k in keys], "_n", *cols)
-    return result.drop("_all") if not group else result
+    return values.select(*group, "_n", *cols)
 
 
 def approx_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,

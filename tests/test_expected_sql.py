@@ -70,6 +70,7 @@ CASES = {
     "streaming_monthly_volume": (jobs.streaming_monthly_volume,
                                  monthly_volume.STREAMING_MONTHLY_VOLUME_SQL),
     "prepare_tickets": (jobs.prepare_tickets, prepare.PREPARE_TICKETS_SQL),
+    "resolution_drivers": (jobs.resolution_drivers, resolution.RESOLUTION_DRIVERS_SQL),
     "report_changes": (jobs.report_changes, versions.REPORT_CHANGES_SQL),
     "backlog_history": (jobs.backlog_history, trends.BACKLOG_HISTORY_SQL),
     "ticket_history": (jobs.ticket_history, history.TICKET_HISTORY_SQL),

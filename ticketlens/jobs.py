@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.operators import (bottlenecks, distributions, history, insights, prepare, profile,
                                   questions, resolution, shifts, survival, team, trends, versions)
-from ticketlens.plans import incremental, report
+from ticketlens.plans import incremental, nightly, report
 from ticketlens.session import work_path
 from ticketlens.sources import exports, staging, storage
 from ticketlens.sources.tables import read_export_files, read_ticket_updates, read_tickets
@@ -136,6 +136,11 @@ def approx_resolution_quantiles(spark, tables_dir):
     return resolution.approx_resolution_quantiles(_t(spark, tables_dir))
 
 
+def resolution_drivers(spark, tables_dir):
+    """Combinations of values that cost the most resolution time beyond the average."""
+    return resolution.resolution_drivers(_t(spark, tables_dir))
+
+
 # Team.
 def team_performance(spark, tables_dir):
     """Workload and resolution figures of the twenty busiest assignees."""
@@ -595,6 +600,19 @@ def incremental_report(spark, tables_dir):
     return incremental.incremental_report(spark, f"{root}/files", root, names)
 
 
+NIGHTLY_AS_OF = "2026-01-01 00:00:00"
+
+
+def nightly_refresh(spark, tables_dir):
+    """Merge exports and feed into the ticket table, then report load, speed and stale work per application."""
+    root, files = work_path(spark, "nightly", tables_dir), read_export_files(spark, tables_dir)
+    fields, _ = exports.read_export_fields(spark, land_exports(spark, tables_dir))
+    checked = storage.materialize(nightly.check_records(fields))
+    storage.write_version(nightly.set_aside(checked), f"{root}/quarantine")
+    merged = versions.merge_sources(_t(spark, tables_dir), read_ticket_updates(spark, tables_dir), exports.accepted(checked), files)
+    return nightly.application_status(_write_merged(f"{root}/tickets", merged), NIGHTLY_AS_OF)
+
+
 def memory_report(spark, tables_dir):
     """The in-memory report's sections over the ticket table; written tables."""
     sections = report.memory_report(_t(spark, tables_dir))

@@ -229,6 +229,31 @@ def approx_resolution_quantiles(t: DataFrame, relative_error: float = 0.001) ->
                             ["p50_hours", "p90_hours", "p95_hours"], relative_error)
 
 
+#: Columns whose combinations are searched for what costs the most time.
+DRIVER_COLUMNS = ("issue_type", "application", "priority", "assignee")
+
+
+def resolution_drivers(t: DataFrame, columns: Sequence[str] = DRIVER_COLUMNS, more_than: int = 10, top: int = 50) -> DataFrame:
+    """The ``top`` combinations of values with most resolution time beyond the average.
+
+    A group fixes the values of some of the columns (null is a value) and has more
+    than ``more_than`` timed rows. Rows are summed by all columns first; the cube of
+    all combinations is built from these sums.
+    """
+    sums = with_duration(t, columns).groupBy(*columns).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("_us").cast("decimal(38,0)")).alias("us"))
+    mean = sums.agg(_hours(F.sum("us").cast("double")) / F.sum("n")).scalar()
+    cube = sums.cube(*columns).agg(F.sum("n").alias("ticket_count"), _hours(F.sum("us").cast("double")).alias("hours"),
+                                   *[F.grouping(c).alias(f"_free_{c}") for c in columns])
+    fixed = F.array_compact(F.array(*[F.when(F.col(f"_free_{c}") == 0, F.lit(c)) for c in columns]))
+    groups = cube.where(F.col("ticket_count") > more_than).select(
+        F.size(fixed).alias("_fixed"), F.array_join(fixed, ",").alias("fixed_columns"), *columns, "ticket_count",
+        (F.col("hours") / F.col("ticket_count")).alias("mean_hours"),
+        round2(F.col("hours") - F.col("ticket_count") * mean).alias("excess_hours")).where("_fixed > 0 and excess_hours > 0")
+    order = [F.desc("excess_hours"), F.col("_fixed"), F.col("fixed_columns"), *[F.col(c).asc_nulls_last() for c in columns]]
+    return top_n(groups, order, top, "driver_rank").drop("_fixed")
+
+
 # SQL stating the expected result (DuckDB) over a view named ``tickets``.
 _H = "(epoch_us(resolved) - epoch_us(created)) / 3600000000.0"
 _R2 = "round_even(({x}) * 100, 0) / 100"
@@ -320,3 +345,15 @@ SELECT CAST(row_number() OVER (ORDER BY avg({_H}) DESC, application) AS INTEGER)
 FROM tickets WHERE resolved IS NOT NULL AND created IS NOT NULL AND application IS NOT NULL
 GROUP BY application ORDER BY app_rank LIMIT 10
 """
+
+_SETS = ", ".join(DRIVER_COLUMNS)
+RESOLUTION_DRIVERS_SQL = f"""
+WITH timed AS (SELECT *, {_H} AS h FROM tickets WHERE {_H} > 0),
+g AS (SELECT concat_ws(',', {", ".join(f"CASE grouping({c}) WHEN 0 THEN '{c}' END" for c in DRIVER_COLUMNS)}) AS fixed_columns,
+             4 - {" - ".join(f"grouping({c})" for c in DRIVER_COLUMNS)} AS fixed, {_SETS}, count(*) AS ticket_count, avg(h) AS mean_hours,
+             round_even((sum(h) - count(*) * (SELECT avg(h) FROM timed)) * 100, 0) / 100 AS excess_hours
+      FROM timed GROUP BY CUBE ({_SETS}))
+SELECT CAST(row_number() OVER (ORDER BY excess_hours DESC, fixed, fixed_columns, {", ".join(f"{c} NULLS LAST" for c in DRIVER_COLUMNS)}) AS INTEGER)
+       AS driver_rank, fixed_columns, {_SETS}, ticket_count, mean_hours, excess_hours
+FROM g WHERE ticket_count > 10 AND fixed > 0 AND excess_hours > 0 ORDER BY driver_rank LIMIT 50
+"""

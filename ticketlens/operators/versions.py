@@ -96,6 +96,26 @@ def export_merge(staged: DataFrame, records: DataFrame, exports: DataFrame) -> D
         "issue_key", *[c for c in SHARED_COLUMNS if c != "issue_key"], "origin")
 
 
+def merge_sources(tickets: DataFrame, feed: DataFrame, records: DataFrame, exports: DataFrame) -> DataFrame:
+    """One row per issue_id: its newest version among tickets, feed and export records.
+
+    At equal ``updated`` an export record beats a feed row, and that a ticket row.
+    Then the later file (``exported_at``, ``file_name``) and the higher record win
+    among records, and the latest ``exported_at`` among feed rows. Records
+    without an issue_id do not take part.
+    """
+    def source(rows, rank, at=None, file=None, record=None):
+        empty = {"at": "timestamp_ntz", "file": "string", "record": "long"}
+        given = {"at": at, "file": file, "record": record}
+        return rows.select(*SHARED_COLUMNS, F.lit(rank).alias("_rank"),
+                           *[(F.col(given[k]) if given[k] else F.lit(None).cast(kind)).alias(f"_{k}") for k, kind in empty.items()])
+
+    known = records.where("issue_id is not null").join(exports.select("file_name", "exported_at"), "file_name", "left")
+    rows = (source(tickets, 0).unionByName(source(feed, 1, "exported_at"))
+            .unionByName(source(known, 2, "exported_at", "file_name", "record_no")))
+    return _newest(rows, "issue_id", _updated_order() + [F.col(c) for c in ("_rank", "_at", "_file", "_record")], list(SHARED_COLUMNS))
+
+
 #: Columns whose values are compared between two states of the tickets.
 COMPARED = ("issue_type", "application", "priority", "status", "assignee")
 

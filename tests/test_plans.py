@@ -79,7 +79,8 @@ def test_no_python_and_no_single_partition_window_over_rows(spark, tables, name)
     # A window over a single partition may only see aggregated or limited rows.
     lines = text.splitlines()
     for i, line in enumerate(lines):
-        if "Exchange SinglePartition" in line:
+        # A reused exchange is listed without its input, which is checked where the exchange itself stands.
+        if "Exchange SinglePartition" in line and "ReusedExchange" not in line:
             below = "\n".join(lines[i + 1:i + 4])
             allowed = ("Aggregate", "TakeOrderedAndProject", "Limit", "Window", "ShuffleQueryStage")
             extra = SMALL_INPUTS.get(name)

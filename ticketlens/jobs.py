@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.operators import (bottlenecks, distributions, history, insights, prepare, profile,
                                   questions, resolution, shifts, survival, team, trends, versions)
+from ticketlens.plans import application_reports as reports_by_application
 from ticketlens.plans import incremental, nightly, report
 from ticketlens.session import work_path
 from ticketlens.sources import exports, staging, storage
@@ -613,6 +614,12 @@ def nightly_refresh(spark, tables_dir):
     return nightly.application_status(_write_merged(f"{root}/tickets", merged), NIGHTLY_AS_OF)
 
 
+def application_reports(spark, tables_dir):
+    """A full report for every application, each in a folder of its own."""
+    reports = reports_by_application.application_reports(_t(spark, tables_dir), AS_OF)
+    return reports_by_application.write_reports(reports, work_path(spark, "report-applications", tables_dir))
+
+
 def memory_report(spark, tables_dir):
     """The in-memory report's sections over the ticket table; written tables."""
     sections = report.memory_report(_t(spark, tables_dir))

@@ -4,11 +4,14 @@ Each rule reads the already rounded and cut results of one analysis and
 returns zero or one row ``(rule_id, subject, value, baseline, message)``.
 All comparisons are strict. Rules operate on small aggregates (at most a few
 dozen rows), so their cost is the analysis they read.
+
+Given columns ``by``, a rule reads the results of many reports in one table and
+returns at most one row for every value of these columns, which come first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,66 +45,66 @@ def _fmt(c: Column, decimals: int = 1) -> Column:
     return F.format_number(c, decimals)
 
 
-def _rule(df: DataFrame, rule_id: str, subject, value, baseline, message) -> DataFrame:
+def _rule(df: DataFrame, by: Sequence[str], rule_id: str, subject, value, baseline, message) -> DataFrame:
     def as_col(x, kind):
         if isinstance(x, Column):
             return x.cast(kind)
         return F.lit(x).cast(kind)
-    return df.select(F.lit(rule_id).alias("rule_id"), as_col(subject, "string").alias("subject"),
+    return df.select(*by, F.lit(rule_id).alias("rule_id"), as_col(subject, "string").alias("subject"),
                      as_col(value, "double").alias("value"), as_col(baseline, "double").alias("baseline"),
                      message.alias("message"))
 
 
 # Rules over the analysis results they read. Each takes the (small) result
 # DataFrame of one analysis, so a report evaluates them on its written sections.
-def rule_top_issue_type(issue_types: DataFrame) -> DataFrame:
+def rule_top_issue_type(issue_types: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     first = issue_types.where(F.col("issue_rank") == 1)
     msg = F.format_string("%s is the most common issue type, %s%% of typed tickets.",
                           F.col("issue_type"), _fmt(F.col("percentage"), 2))
-    return _rule(first, "top_issue_type", F.col("issue_type"), F.col("percentage"), None, msg)
+    return _rule(first, by, "top_issue_type", F.col("issue_type"), F.col("percentage"), None, msg)
 
 
-def rule_issue_concentration(issue_types: DataFrame) -> DataFrame:
-    top5 = issue_types.where(F.col("issue_rank") <= 5).agg(
+def rule_issue_concentration(issue_types: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    top5 = issue_types.where(F.col("issue_rank") <= 5).groupBy(*by).agg(
         F.sum("percentage").alias("s"), F.count(F.lit(1)).alias("n"))
     fired = top5.where((F.col("n") > 0) & (F.col("s") > ISSUE_CONCENTRATION_PCT))
     msg = F.format_string("The five most common issue types hold %s%% of typed tickets.",
                           _fmt(F.col("s")))
-    return _rule(fired, "issue_concentration", None, F.col("s"), ISSUE_CONCENTRATION_PCT, msg)
+    return _rule(fired, by, "issue_concentration", None, F.col("s"), ISSUE_CONCENTRATION_PCT, msg)
 
 
-def rule_top_application(app_issues: DataFrame) -> DataFrame:
+def rule_top_application(app_issues: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     first = app_issues.where((F.col("app_rank") == 1) & (F.col("issue_rank") == 1))
     msg = F.format_string("%s has the most tickets (%s).",
                           F.coalesce(F.col("application"), F.lit("(no application)")),
                           _fmt(F.col("total_issues"), 0))
-    return _rule(first, "top_application", F.col("application"), F.col("total_issues"), None, msg)
+    return _rule(first, by, "top_application", F.col("application"), F.col("total_issues"), None, msg)
 
 
-def rule_application_concentration(app_issues: DataFrame) -> DataFrame:
-    apps = app_issues.select("app_rank", "total_issues").distinct()
-    agg = apps.agg(F.count(F.lit(1)).alias("n"),
-                   F.sum(F.when(F.col("app_rank") <= 3, F.col("total_issues"))).alias("top3"),
-                   F.sum("total_issues").alias("all"))
+def rule_application_concentration(app_issues: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    apps = app_issues.select(*by, "app_rank", "total_issues").distinct()
+    agg = apps.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
+                                F.sum(F.when(F.col("app_rank") <= 3, F.col("total_issues"))).alias("top3"),
+                                F.sum("total_issues").alias("all"))
     share = 100.0 * F.col("top3") / F.col("all")
     fired = agg.where((F.col("n") >= 2) & (share > APPLICATION_CONCENTRATION_PCT))
     msg = F.format_string("The top three applications hold %s%% of the busiest applications' tickets.",
                           _fmt(share))
-    return _rule(fired, "application_concentration", None, share, APPLICATION_CONCENTRATION_PCT, msg)
+    return _rule(fired, by, "application_concentration", None, share, APPLICATION_CONCENTRATION_PCT, msg)
 
 
-def rule_slow_resolution(stats: DataFrame) -> DataFrame:
+def rule_slow_resolution(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     s = stats.where(F.col("mean_hours") > SLOW_RESOLUTION_HOURS)
     msg = F.format_string("Tickets take %s hours (%s days) to resolve on average.",
                           _fmt(F.col("mean_hours")), _fmt(F.col("mean_hours") / 24))
-    return _rule(s, "slow_resolution", None, F.col("mean_hours"), SLOW_RESOLUTION_HOURS, msg)
+    return _rule(s, by, "slow_resolution", None, F.col("mean_hours"), SLOW_RESOLUTION_HOURS, msg)
 
 
-def rule_resolution_skew(stats: DataFrame) -> DataFrame:
+def rule_resolution_skew(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     s = stats.where(F.col("mean_hours") > SKEW_FACTOR * F.col("median_hours"))
     msg = F.format_string("Resolution times have a long tail: mean %s hours against median %s hours.",
                           _fmt(F.col("mean_hours")), _fmt(F.col("median_hours")))
-    return _rule(s, "resolution_skew", None, F.col("mean_hours"), F.col("median_hours"), msg)
+    return _rule(s, by, "resolution_skew", None, F.col("mean_hours"), F.col("median_hours"), msg)
 
 
 def priority_class_means(t: DataFrame) -> DataFrame:
@@ -113,66 +116,66 @@ def priority_class_means(t: DataFrame) -> DataFrame:
     return agg.select(round2("hm").alias("high_mean"), round2("lm").alias("low_mean"))
 
 
-def rule_priority_inversion(class_means: DataFrame) -> DataFrame:
+def rule_priority_inversion(class_means: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     hm, lm = F.col("high_mean"), F.col("low_mean")
     fired = class_means.where(hm.isNotNull() & lm.isNotNull() & (hm > lm))
     msg = F.format_string("High-priority tickets take longer (%s h) than low-priority ones (%s h).",
                           _fmt(hm), _fmt(lm))
-    return _rule(fired, "priority_inversion", "high", hm, lm, msg)
+    return _rule(fired, by, "priority_inversion", "high", hm, lm, msg)
 
 
-def rule_workload_concentration(team: DataFrame) -> DataFrame:
-    agg = team.agg(F.sum(F.when(F.col("member_rank") <= 5, F.col("total_tickets"))).alias("top5"),
-                   F.sum("total_tickets").alias("all"))
+def rule_workload_concentration(team: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    agg = team.groupBy(*by).agg(F.sum(F.when(F.col("member_rank") <= 5, F.col("total_tickets"))).alias("top5"),
+                                F.sum("total_tickets").alias("all"))
     share = 100.0 * F.col("top5") / F.col("all")
     fired = agg.where(F.col("all").isNotNull() & (share > WORKLOAD_CONCENTRATION_PCT))
     msg = F.format_string("The five busiest assignees handle %s%% of the top twenty's tickets.",
                           _fmt(share))
-    return _rule(fired, "workload_concentration", None, share, WORKLOAD_CONCENTRATION_PCT, msg)
+    return _rule(fired, by, "workload_concentration", None, share, WORKLOAD_CONCENTRATION_PCT, msg)
 
 
-def rule_low_resolution_rate(team: DataFrame) -> DataFrame:
-    agg = team.agg(F.count_if((F.col("resolution_rate") < LOW_RESOLUTION_RATE_PCT)
-                              & (F.col("total_tickets") > LOW_RATE_MIN_TICKETS)).alias("n"))
+def rule_low_resolution_rate(team: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    agg = team.groupBy(*by).agg(F.count_if((F.col("resolution_rate") < LOW_RESOLUTION_RATE_PCT)
+                                           & (F.col("total_tickets") > LOW_RATE_MIN_TICKETS)).alias("n"))
     fired = agg.where(F.col("n") > 0)
     msg = F.format_string("%d busy assignees resolve fewer than 70%% of their tickets.", F.col("n"))
-    return _rule(fired, "low_resolution_rate", None, F.col("n"), LOW_RESOLUTION_RATE_PCT, msg)
+    return _rule(fired, by, "low_resolution_rate", None, F.col("n"), LOW_RESOLUTION_RATE_PCT, msg)
 
 
-def _last_three(months: DataFrame) -> DataFrame:
-    w = Window.orderBy("period")     # at most 24 months reach this window
-    seq = months.select("period", F.col("total_tickets").alias("c"),
-                        F.lag("total_tickets", 1).over(w).alias("b"),
-                        F.lag("total_tickets", 2).over(w).alias("a"))
-    return seq.orderBy(F.col("period").desc()).limit(1).where(F.col("a").isNotNull())
+def _last_three(months: DataFrame, by: Sequence[str]) -> DataFrame:
+    w = Window.partitionBy(*by).orderBy(F.col("period").desc())     # at most 24 months of a report reach this window
+    seq = months.select(*by, "period", F.col("total_tickets").alias("c"),
+                        F.lead("total_tickets", 1).over(w).alias("b"),
+                        F.lead("total_tickets", 2).over(w).alias("a"), F.row_number().over(w).alias("_back"))
+    return seq.where((F.col("_back") == 1) & F.col("a").isNotNull())
 
 
-def rule_volume_rising(months: DataFrame) -> DataFrame:
-    s = _last_three(months).where((F.col("a") < F.col("b")) & (F.col("b") < F.col("c")))
+def rule_volume_rising(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    s = _last_three(months, by).where((F.col("a") < F.col("b")) & (F.col("b") < F.col("c")))
     value = (F.col("c") - F.col("a")) / F.col("a") * 100.0
     msg = F.format_string("Ticket volume rose %s%% over the last three months.", _fmt(value))
-    return _rule(s, "volume_rising", F.col("period"), value, F.col("a"), msg)
+    return _rule(s, by, "volume_rising", F.col("period"), value, F.col("a"), msg)
 
 
-def rule_volume_falling(months: DataFrame) -> DataFrame:
-    s = _last_three(months).where((F.col("a") > F.col("b")) & (F.col("b") > F.col("c")))
+def rule_volume_falling(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    s = _last_three(months, by).where((F.col("a") > F.col("b")) & (F.col("b") > F.col("c")))
     value = (F.col("a") - F.col("c")) / F.col("a") * 100.0
     msg = F.format_string("Ticket volume fell %s%% over the last three months.", _fmt(value))
-    return _rule(s, "volume_falling", F.col("period"), value, F.col("a"), msg)
+    return _rule(s, by, "volume_falling", F.col("period"), value, F.col("a"), msg)
 
 
-def rule_stale_backlog(stale: DataFrame) -> DataFrame:
+def rule_stale_backlog(stale: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     s = stale.where(F.col("stale_total") > STALE_BACKLOG_TICKETS)
     msg = F.format_string("%s open tickets have not been updated for 30 days.",
                           _fmt(F.col("stale_total"), 0))
-    return _rule(s, "stale_backlog", None, F.col("stale_total"), STALE_BACKLOG_TICKETS, msg)
+    return _rule(s, by, "stale_backlog", None, F.col("stale_total"), STALE_BACKLOG_TICKETS, msg)
 
 
-def rule_overloaded_assignee(loads: DataFrame) -> DataFrame:
+def rule_overloaded_assignee(loads: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     first = loads.where((F.col("load_rank") == 1) & (F.col("open_tickets") > OVERLOADED_OPEN_TICKETS))
     msg = F.format_string("%s holds %s open tickets.", F.col("assignee"),
                           _fmt(F.col("open_tickets"), 0))
-    return _rule(first, "overloaded_assignee", F.col("assignee"), F.col("open_tickets"),
+    return _rule(first, by, "overloaded_assignee", F.col("assignee"), F.col("open_tickets"),
                  OVERLOADED_OPEN_TICKETS, msg)
 
 
@@ -275,16 +278,17 @@ def answerable(sections) -> list[str]:
     return [rule for rule in RULE_ORDER if RULE_INPUTS[rule][0] in sections]
 
 
-def collect_fired(sections: dict[str, DataFrame], rules=RULE_ORDER, summary_size: int = 5) -> DataFrame:
+def collect_fired(sections: dict[str, DataFrame], rules=RULE_ORDER, summary_size: int = 5,
+                  by: Sequence[str] = ()) -> DataFrame:
     """Evaluate the rules on precomputed analysis results; number the fired ones in order."""
-    parts = [RULE_FUNCTIONS[r](sections[RULE_INPUTS[r][0]]).withColumn("_order", F.lit(i))
+    parts = [RULE_FUNCTIONS[r](sections[RULE_INPUTS[r][0]], by).withColumn("_order", F.lit(i))
              for i, r in enumerate(rules)]
     fired = parts[0]
     for p in parts[1:]:
         fired = fired.unionByName(p)
-    # At most one row per rule reaches this window.
-    numbered = fired.withColumn("ordinal", F.row_number().over(Window.orderBy("_order")))
-    return numbered.select("ordinal", "rule_id", "subject", "value", "baseline", "message",
+    # At most one row per rule and report reaches this window.
+    numbered = fired.withColumn("ordinal", F.row_number().over(Window.partitionBy(*by).orderBy("_order")))
+    return numbered.select(*by, "ordinal", "rule_id", "subject", "value", "baseline", "message",
                            (F.col("ordinal") <= summary_size).alias("in_summary"))
 
 

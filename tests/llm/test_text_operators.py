@@ -70,8 +70,11 @@ def test_fingerprint_counts_bits():
     assert simhash.fingerprint(None) == simhash.fingerprint(" \n") == 0
 
 
-def test_near_duplicates_match_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "SHARD_POINTS", 100)
+@pytest.mark.parametrize("sample", [20, 1 << 16])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, sample):
+    monkeypatch.setattr(simhash, "SHARD_POINTS", 20)
+    monkeypatch.setattr(simhash, "SAMPLE_PER_SHARD", 16)
+    monkeypatch.setattr(simhash, "SAMPLE_POINTS", sample)
     rng = np.random.default_rng(2)
     base = rng.integers(-2**63, 2**63, 400)
     flip = lambda x: x ^ (np.int64(1) << rng.integers(0, 63, len(x)))

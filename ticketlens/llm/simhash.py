@@ -28,8 +28,8 @@ from ticketlens.llm.texts import free_name, map_slices, read_documents
 from ticketlens.sources.storage import materialize
 
 SHINGLE_WORDS, MAX_DISTANCE, HASH_SEED = 3, 2, 42
-#: Fingerprints a shard should hold, and how many of each future shard the tree is grown on.
-SHARD_POINTS, SAMPLE_PER_SHARD = 8192, 200
+#: Fingerprints a shard should hold, and how many of each future shard the tree is grown on, up to a total.
+SHARD_POINTS, SAMPLE_PER_SHARD, SAMPLE_POINTS = 8192, 200, 1 << 16
 #: Blocks of a shard up to this size are compared outright.
 BLOCK_POINTS = 256
 
@@ -70,23 +70,28 @@ def _distance(a: np.ndarray, b) -> np.ndarray:
 
 
 class VantageTree:
-    """Routes fingerprints to numbered shards; grown on a sample."""
+    """Routes fingerprints to numbered shards; grown on a sample.
+
+    Where few sampled points are left, both sides of a split go on with all of
+    them and the same next split. So the tree stays as small as its sample,
+    however many shards it has.
+    """
 
     def __init__(self, sample: np.ndarray, depth: int):
-        self.shards = 0
         self.root = self._grow(sample, depth)
 
     def _grow(self, points: np.ndarray, depth: int):
-        if depth and len(points) > 1:
-            away = _distance(points, points[0])
-            limit = int(np.median(away))
-            near = away <= limit
-            if near.all():
-                limit, near = limit - 1, away < limit
-            if near.any():
-                return (points[0], limit, self._grow(points[near], depth - 1), self._grow(points[~near], depth - 1))
-        self.shards += 1
-        return self.shards - 1
+        if not depth or len(points) < 2:
+            return None
+        away = _distance(points, points[0])
+        limit = int(np.median(away))
+        near = away <= limit
+        if near.all():
+            limit, near = limit - 1, away < limit
+        if len(points) <= SAMPLE_PER_SHARD:
+            both = self._grow(np.roll(points, -1), depth - 1)
+            return points[0], limit, both, both
+        return points[0], limit, self._grow(points[near], depth - 1), self._grow(points[~near], depth - 1)
 
     def route(self, points: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row number, shard and whether it is the row's home, for every shard a row must visit.
@@ -96,19 +101,19 @@ class VantageTree:
         """
         found = []
 
-        def walk(node, rows, home):
-            if isinstance(node, int):
-                found.append((rows, np.full(len(rows), node), home))
+        def walk(node, shard, rows, home):
+            if node is None:
+                found.append((rows, np.full(len(rows), shard), home))
             elif len(rows):
                 vantage, limit, near, far = node
                 away = _distance(points[rows], vantage)
                 inside = away <= limit
                 near_too = away <= limit + radius
                 far_too = away + radius > limit
-                walk(near, rows[near_too], home[near_too] & inside[near_too])
-                walk(far, rows[far_too], home[far_too] & ~inside[far_too])
+                walk(near, 2 * shard, rows[near_too], home[near_too] & inside[near_too])
+                walk(far, 2 * shard + 1, rows[far_too], home[far_too] & ~inside[far_too])
 
-        walk(self.root, np.arange(len(points)), np.ones(len(points), bool))
+        walk(self.root, 1, np.arange(len(points)), np.ones(len(points), bool))
         rows, shard, home = (np.concatenate([f[i] for f in found]) for i in range(3))
         own = np.zeros(len(points), np.int64)
         own[rows[home]] = shard[home]
@@ -196,7 +201,7 @@ def near_duplicate_groups(prints: DataFrame, radius: int = MAX_DISTANCE) -> Data
     count = points.count()
     depth = max(0, int(np.ceil(np.log2(max(count, 1) / SHARD_POINTS))))
     sample = [r.point for r in points.select("point").orderBy(F.xxhash64("point"), "point")
-              .limit(SAMPLE_PER_SHARD << depth).collect()] if depth else []
+              .limit(min(SAMPLE_PER_SHARD << depth, SAMPLE_POINTS)).collect()] if depth else []
     tree = VantageTree(np.array(sample, np.int64), depth)
 
     def deal(column):
@@ -213,7 +218,7 @@ def near_duplicate_groups(prints: DataFrame, radius: int = MAX_DISTANCE) -> Data
         linked = np.bincount(tops, minlength=len(values))[tops] > 1
         return pd.DataFrame({"a": values[linked], "b": values[tops[linked]], "home": home[linked]})
 
-    links = materialize(map_slices(points.select("point"), deal, "shard int, point long, home boolean")
+    links = materialize(map_slices(points.select("point"), deal, "shard long, point long, home boolean")
                         .groupBy("shard").applyInPandas(link, "a long, b long, home boolean"))
     # A visitor's group in another shard is linked to the group that it tops or joins at home.
     own = links.where("home").select("a", F.col("b").alias("top"))

@@ -175,12 +175,20 @@ def compress(ids: np.ndarray, starts: np.ndarray, vocabulary: int) -> tuple[np.n
     return symbols, starts, np.array(rules, np.uint32).reshape(-1, 2)
 
 
-def expansions(rules: np.ndarray, vocabulary: int) -> list[bytes]:
-    """The packed ids that each symbol stands for."""
+def expand(shard: dict[str, np.ndarray], vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a shard, and where each document's ids end."""
     table = [i.tobytes() for i in np.arange(vocabulary, dtype=np.uint32)]
-    for left, right in rules.tolist():
+    for left, right in shard["rules"].reshape(-1, 2).tolist():
         table.append(table[left] + table[right])
-    return table
+    sizes = np.concatenate([np.ones(vocabulary, np.int32), shard["expansion_lengths"].astype(np.int32)])
+    begins = np.cumsum(sizes, dtype=np.int32) - sizes
+    symbols = shard["symbols"]
+    lengths = sizes[symbols]
+    ends = np.cumsum(lengths, dtype=np.int32)
+    # Each symbol's ids are copied from where they stand in the joined table.
+    at = np.repeat(begins[symbols] - (ends - lengths), lengths)
+    at += np.arange(len(at), dtype=np.int32)
+    return np.frombuffer(b"".join(table), np.uint32)[at], ends[np.cumsum(shard["symbol_counts"], dtype=np.int64) - 1]
 
 
 def write_shard(out, doc_ids: list[int | None], texts: list[np.ndarray], vocabulary: int) -> None:
@@ -275,15 +283,11 @@ def read_tokens(manifest: DataFrame, folder: str) -> DataFrame:
         for row in (r for batch in batches for r in batch.to_pylist()):
             with system.open_input_stream(f"{path}/{row['file']}") as stream:
                 shard, vocabulary = read_shard(stream)
-            table = expansions(shard["rules"].reshape(-1, 2), vocabulary)
-            ends = np.cumsum(shard["symbol_counts"], dtype=np.int64)
-            sums = []
-            for start, end, n in zip([0, *ends[:-1].tolist()], ends.tolist(), shard["id_counts"].tolist()):
-                ids = b"".join(map(table.__getitem__, shard["symbols"][start:end].tolist()))
-                if len(ids) != 4 * n:
-                    raise ValueError(f"{row['file']} is damaged")
-                sums.append(zlib.crc32(ids))
+            ids, ends = expand(shard, vocabulary)
             counts = shard["id_counts"].astype(np.int64)
+            if not np.array_equal(ends, np.cumsum(counts)):
+                raise ValueError(f"{row['file']} is damaged")
+            sums = [zlib.crc32(ids[end - n:end]) for end, n in zip(ends.tolist(), counts.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(shard["doc_ids"], mask=shard["null_ids"].astype(bool)),
                  pa.array(row["start"] + np.cumsum(counts) - counts), pa.array(counts), pa.array(sums, pa.int64()),

@@ -15,7 +15,7 @@ import pytest
 from test_exports import parse_ts
 
 from ticketlens import jobs
-from ticketlens.operators import shifts
+from ticketlens.operators import shifts, survival
 from ticketlens.sources import exports
 from ticketlens.sources.tables import read_export_files, read_tickets
 
@@ -48,6 +48,13 @@ def test_survival_matches_a_plain_estimate(spark, tables):
         assert got[app] == pytest.approx(row), app
 
 
+def test_curves_take_time_in_proportion_to_the_durations(spark):
+    counts = spark.range(1, 50).selectExpr("'Shop' as application", "id as lasted", "1L as issues", "id % 2 as ended")
+    plan = survival.survival_curves(counts)._jdf.queryExecution().toString()
+    # Frames up to the last row are added up anew for each row.
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_best_runs_match_all_splits():
     rng = np.random.default_rng(3)
     for size in (1, 2, 5, 9):

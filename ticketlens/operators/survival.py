@@ -39,16 +39,17 @@ def survival_curves(counts: DataFrame) -> DataFrame:
     """``application, lasted, at_risk, ended, open_share``: one row for each duration at which issues ended."""
     rows = counts.withColumn("day", F.floor(F.col("lasted") / F.lit(MICROS_PER_DAY)))
     of_app, of_day = Window.partitionBy("application").orderBy("day"), Window.partitionBy("application", "day").orderBy("lasted")
-    before, after = (Window.unboundedPreceding, -1), (1, Window.unboundedFollowing)
-    later = F.coalesce(F.sum("of_day").over(of_app.rowsBetween(*after)), F.lit(0))
-    longer = rows.groupBy("application", "day").agg(F.sum("issues").alias("of_day")).select("application", "day", later.alias("later"))
-    at_risk = F.col("later") + F.sum("issues").over(of_day.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # Every frame starts at the first row: Spark keeps a running value for those, but adds up all others anew for each row.
+    before, so_far = (Window.unboundedPreceding, -1), (Window.unboundedPreceding, Window.currentRow)
+    from_day = F.sum("of_day").over(Window.partitionBy("application").orderBy(F.desc("day")).rowsBetween(*so_far))
+    longer = rows.groupBy("application", "day").agg(F.sum("issues").alias("of_day")).select("application", "day", from_day.alias("from_day"))
+    at_risk = F.col("from_day") - F.sum("issues").over(of_day.rowsBetween(*so_far)) + F.col("issues")
     steps = _join_days(rows, longer).withColumn("at_risk", at_risk).where("ended > 0").withColumn(
         "stays", 1 - F.col("ended") / F.col("at_risk"))
     earlier = F.coalesce(F.product("of_day").over(of_app.rowsBetween(*before)), F.lit(1.0))
     shares = steps.groupBy("application", "day").agg(F.product("stays").alias("of_day")).select(
         "application", "day", earlier.alias("earlier"))
-    within = F.product("stays").over(of_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    within = F.product("stays").over(of_day.rowsBetween(*so_far))
     return _join_days(steps, shares).select("application", "lasted", "at_risk", "ended", (F.col("earlier") * within).alias("open_share"))
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -208,7 +208,7 @@ def near_duplicate_groups(prints: DataFrame, radius: int = MAX_DISTANCE) -> Data
         rows, shard, home = tree.route(np.array(column, np.int64), radius)
         return {"shard": shard, "point": np.array(column, np.int64)[rows], "home": home}
 
-    def link(shard: pd.DataFrame) -> pd.DataFrame:
+    def link(shard: pa.Table) -> pa.Table:
         values, home = shard["point"].to_numpy(), shard["home"].to_numpy()
         order = np.lexsort((values, ~home))  # residents first, so that they top their groups
         values, home = values[order], home[order]
@@ -216,10 +216,10 @@ def near_duplicate_groups(prints: DataFrame, radius: int = MAX_DISTANCE) -> Data
         link_within(values, radius, groups, home)
         tops = groups.tops(np.arange(len(values)))
         linked = np.bincount(tops, minlength=len(values))[tops] > 1
-        return pd.DataFrame({"a": values[linked], "b": values[tops[linked]], "home": home[linked]})
+        return pa.table({"a": values[linked], "b": values[tops[linked]], "home": home[linked]})
 
     links = materialize(map_slices(points.select("point"), deal, "shard long, point long, home boolean")
-                        .groupBy("shard").applyInPandas(link, "a long, b long, home boolean"))
+                        .groupBy("shard").applyInArrow(link, "a long, b long, home boolean"))
     # A visitor's group in another shard is linked to the group that it tops or joins at home.
     own = links.where("home").select("a", F.col("b").alias("top"))
     visits = links.where("not home").join(own, "a", "left").select(F.coalesce("top", "a").alias("a"), "b")

@@ -19,8 +19,8 @@ import numpy as np
 LETTERS = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 17
 SHORTEST, LONGEST = 3, 5
-#: Distinct words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 800_000
+#: Distinct words a worker remembers before it forgets those that did not come again.
+REMEMBERED_WORDS = 200_000
 
 
 def word_grams(word: str) -> list[int]:
@@ -102,6 +102,7 @@ class WordScores(dict):
         self.model = model
         self.sums = np.zeros((0, len(model.classes)), np.float32)
         self.counts = np.zeros(0, np.float32)
+        self.again = np.zeros(0, bool)  # met in another text since it was learned or last kept
 
     def _learn(self, tokens: list[bytes]) -> None:
         """Score tokens not seen before, all at once."""
@@ -110,8 +111,8 @@ class WordScores(dict):
         at = len(self)
         if at + len(tokens) > len(self.counts):
             room = len(self.counts) + len(tokens) + 4096
-            self.sums, self.counts = (np.concatenate([x, np.zeros((room, *x.shape[1:]), x.dtype)])
-                                      for x in (self.sums, self.counts))
+            self.sums, self.counts, self.again = (np.concatenate([x, np.zeros((room - len(x), *x.shape[1:]), x.dtype)])
+                                                  for x in (self.sums, self.counts, self.again))
         running = np.cumsum(self.model.gram_scores[np.array([g for found in grams for g in found], np.int64)], 0, dtype=np.float64)
         running = np.concatenate([np.zeros((1, len(self.model.classes))), running.reshape(-1, len(self.model.classes))])
         ends = np.cumsum(counts)
@@ -119,13 +120,26 @@ class WordScores(dict):
         self.counts[at:at + len(tokens)] = counts
         self.update(zip(tokens, range(at, at + len(tokens))))
 
+    def _forget(self) -> None:
+        """Keep the words that came again, or none if those alone fill half of the store."""
+        kept = np.flatnonzero(self.again[:len(self)])
+        if len(kept) > REMEMBERED_WORDS // 2:
+            kept = kept[:0]
+        tokens = [t for t, row in self.items() if self.again[row]] if len(kept) else []
+        self.sums, self.counts, self.again = self.sums[kept], self.counts[kept], np.zeros(len(kept), bool)
+        self.clear()
+        self.update(zip(tokens, range(len(tokens))))
+
     def rows(self, tokens: list[bytes]) -> np.ndarray:
-        """The row of each token; the store starts afresh when it has grown large."""
+        """The row of each token, good until the next call."""
         if len(self) > REMEMBERED_WORDS:
-            self.clear()
+            self._forget()
+        known = len(self)
         if new := [t for t in set(tokens) if t not in self]:
             self._learn(new)
-        return np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
+        found = np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
+        self.again[found[found < known]] = True
+        return found
 
 
 _STORES: dict[str, WordScores] = {}

@@ -46,6 +46,7 @@ def test_each_report_equals_the_queries_over_its_tickets(spark, request, folder)
         assert len(one.inputFiles()) >= 1
         assert {(r.section, r.label): r.value for r in one.collect()} == pytest.approx(want), app
         assert "PartitionFilters: [isnotnull(report" in one._jdf.queryExecution().toString()
+    tickets.unpersist()
 
 
 def test_names_that_differ_little_and_empty_tables(spark, tiny_dir):

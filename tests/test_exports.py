@@ -131,12 +131,25 @@ def test_timestamp_formats(spark):
     # Made-up timestamp texts for the test, valid and deliberately broken.
     cases = ["2024-01-31 23:59:59", "2024-02-30 10:00:00", "8/Jul/21 5:34 PM", "12/Jan/24 12:05 AM",
              "12/Jan/24 12:05 PM", "31/02/2025", "TBD", "not a date", "1/jul/21 1:00 am",
-             "2024-01-01 10:00:60", " 2024-01-01 10:00:00", "13/Foo/21 1:00 PM", "5/May/21 13:00 PM"]
+             "2024-01-01 10:00:60", " 2024-01-01 10:00:00", "13/Foo/21 1:00 PM", "5/May/21 13:00 PM",
+             "2024-02-29 00:00:00", "2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01 10:60:00", "2024-01-01 10:00",
+             "2024-01-01T10:00:00", "2024-01-01 10:00:00Z", "09/DEC/09 09:59 Pm", "29/Feb/23 1:00 PM", "5/May/21 0:30 AM",
+             "5/May/21 00:30 AM", "5/May/21 1:60 AM", "5/May/21 10:07 AM ", "31/Dec/99 11:59 PM"]
     df = spark.createDataFrame([(c,) for c in cases], "s string")
     got = [r.t for r in df.select(exports.parse_timestamp(df.s).alias("t")).collect()]
     assert got == [parse_ts(c) for c in cases]
 
 
+def test_typing_is_compiled(spark, scratch, capsys):
+    # Java only interprets a method of over 8000 bytes, which costs several times as much for every record.
+    columns = ", ".join(f"{h} string" for h in exports.BOUND_HEADERS)
+    path = os.path.join(scratch, "fields")
+    spark.createDataFrame([], f"file_name string, record_no long, {columns}").write.parquet(path)
+    exports.type_records(spark.read.parquet(path)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_header_only_and_crlf_files(spark, scratch):
     # Made-up export files for the test: one header-only file and one with CRLF
     # line ends, a quoted line break and a reordered, dashed header.

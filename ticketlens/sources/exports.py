export_validation: timestamps are parsed by compiled code

Symptom: Typing export records took most of the CPU time that comes with more records, so the cost of export_validation followed the data closely.
Evidence: The generated method that types a record had 12145 bytes; Java never compiles methods over 8000, and every timestamp field was tested for missing-value tokens many times. The stage that writes accepted records was the costliest one.
Fix: Spark casts timestamps of the first format itself, the parts of the second are cut out by position, and a field is no longer tested for tokens before its format is. The method has 5462 bytes.
Effect: at 1 GB of input CPU 645 -> 534 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1876 -> 1216 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 9.60 -> 9.60 GB, longest task 44 -> 13 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 609 -> 522 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -42,7 +42,7 @@ RECORD_COLUMNS = ("file_name", "record_no", "issue_key", "issue_id", "issue_type
                   "priority", "status", "assignee", "created", "updated", "resolved", "summary")
 
 _ISO = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
-_TRACKER = r"^(\d{1,2})/([A-Za-z]{3})/(\d{2}) (\d{1,2}):(\d{2}) ([AaPp][Mm])\z"
+_TRACKER = r"^(\d{1,2})/([A-Za-z]{3})/(\d{2}) (0?[1-9]|1[0-2]):(\d{2}) ([AaPp][Mm])\z"
 
 
 def normalize_name(name: str) -> str:
@@ -56,7 +56,7 @@ def normalize_name_col(c: Column) -> Column:
 
 def is_missing(c: Column) -> Column:
     """Empty field or one of the missing-value tokens."""
-    return c.isNull() | (c == "") | c.isin(*MISSING_TOKENS)
+    return c.isNull() | c.isin("", *MISSING_TOKENS)
 
 
 def null_missing(c: Column) -> Column:
@@ -66,28 +66,20 @@ def null_missing(c: Column) -> Column:
 def parse_timestamp(c: Column) -> Column:
     """Parse 'yyyy-MM-dd HH:mm:ss' or 'd/MMM/yy h:mm a' into ``timestamp_ntz``; else null.
 
-    One pattern test per format, then the fields are cut out (fixed positions
-    for the first format, a split for the second) and assembled with
-    ``try_make_timestamp_ntz``, so impossible dates (31 February) give null and
-    no session time zone is involved.
+    A pattern test tells the format. Spark casts the first one; the fields of the
+    second are cut out by their places and assembled with
+    ``try_make_timestamp_ntz``. Impossible dates (31 February) give null and no
+    session time zone is involved.
     """
-    def part(start, length):
-        return F.substring(c, start, length).cast("int")
-
-    iso = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
-                                   part(18, 2).cast("decimal(8,6)"))
-    iso_ok = c.rlike(_ISO) & (part(18, 2) < 60)
-    pieces = F.split(c, "[/ :]")          # d, MMM, yy, h, mm, AM/PM
+    day, year = F.substring_index(c, "/", 1), F.substring(F.substring_index(c, "/", -1), 1, 2)
     months = F.array(*[F.lit(m) for m in MONTHS])
-    month = F.array_position(months, F.lower(F.get(pieces, 1))).cast("int")
-    hour12 = F.get(pieces, 3).cast("int")
-    pm = F.lower(F.get(pieces, 5)) == "pm"
-    hour = (hour12 % 12) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-    tracker = F.try_make_timestamp_ntz(
-        F.lit(2000) + F.get(pieces, 2).cast("int"), month, F.get(pieces, 0).cast("int"), hour,
-        F.get(pieces, 4).cast("int"), F.lit(0).cast("decimal(8,6)"))
-    tracker_ok = c.rlike(_TRACKER) & (month > 0) & (hour12 >= 1) & (hour12 <= 12)
-    return F.when(iso_ok, iso).when(tracker_ok, tracker)
+    month = F.array_position(months, F.lower(F.substring(F.substring_index(c, "/", 2), -3, 3)))
+    # From the end: AM or PM, the minutes, and an hour of one or two digits.
+    pm, minute, hour12 = F.lower(F.substring(c, -2, 2)) == "pm", F.substring(c, -5, 2), F.trim(F.substring(c, -8, 2))
+    hour = hour12.cast("int") % 12 + F.when(pm, F.lit(12)).otherwise(F.lit(0))
+    tracker = F.try_make_timestamp_ntz(F.lit(2000) + year.cast("int"), month.cast("int"), day.cast("int"), hour,
+                                       minute.cast("int"), F.lit(0).cast("decimal(8,6)"))
+    return F.when(c.rlike(_ISO), c.try_cast("timestamp_ntz")).when(c.rlike(_TRACKER), tracker)
 
 
 # ---------------------------------------------------------------------------
@@ -214,7 +206,8 @@ def type_records(fields: DataFrame) -> DataFrame:
         text("Priority").alias("priority"),
         text("Status").alias("status"),
         text("Assignee").alias("assignee"),
-        *[parse_timestamp(text(h)).alias(h.lower()) for h in TIMESTAMP_COLUMNS],
+        # No missing-value token has the form of a timestamp.
+        *[parse_timestamp(F.col(h)).alias(h.lower()) for h in TIMESTAMP_COLUMNS],
         text("Summary").alias("summary"))
 
 

mapped_csv_report: sections of one analysis share one run

Symptom: The report computed the team's performance twice, once for the rates and once for the hours, and read all tickets each time.
Evidence: On 142,000 tickets, 17 stages read the whole input or a copy of it, 2,418,597 rows in all.
Fix: An analysis behind several sections runs for the first of them; the others copy the table that it wrote. Each section still has its own table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 954 -> 805 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 5.11 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 3728 -> 2715 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 31.65 -> 30.70 GB, longest task 58 -> 27 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 934 -> 753 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 5.09 GB, longest task 29 -> 11 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -54,18 +54,24 @@ def mapped_csv_report(spark: SparkSession, csv_path: str, columns: dict[str, str
     """
     tickets = report_input(read_present_columns(spark, [csv_path], columns))
     missing = {name: next((c for c in needed if c not in tickets.columns), None) for name, (_, needed, _, _) in SECTIONS.items()}
+    built = [name for name in SECTIONS if missing[name] is None]
+    # Sections that show different columns of one analysis: it runs for the first, the others copy that table.
+    first = {name: next(n for n in built if SECTIONS[n][0] is SECTIONS[name][0]) for name in built}
     report = {}
-    for name, (analysis, _, _, _) in SECTIONS.items():
-        if missing[name] is None:
-            report[name] = analysis(tickets, as_of) if analysis is bottlenecks.stale_by_status else analysis(tickets)
+    for name in (n for n in built if first[n] == n):
+        analysis = SECTIONS[name][0]
+        report[name] = analysis(tickets, as_of) if analysis is bottlenecks.stale_by_status else analysis(tickets)
     skipped = spark.createDataFrame([(name, None, None, c) for name, c in missing.items() if c],
                                     "section string, label string, value double, missing_column string")
     if not report:
         return skipped
-    index = write_report(report, out_path, derived={"summary": recent_months} if "months" in report else None)
+    derived = {name: lambda written, source=first[name]: written[source] for name in built if first[name] != name}
+    if "months" in report:
+        derived["summary"] = recent_months
+    index = write_report(report, out_path, derived=derived)
     written = {r.section: spark.read.parquet(r.location) for r in index.collect()}
     results = []
-    for name in report:
+    for name in built:
         _, _, label, value = SECTIONS[name]
         rows = named_values(written[name]) if name == "resolution_box" else written[name]
         results.append(rows.select(F.lit(name).alias("section"), F.col(label).alias("label"), F.col(value).cast("double").alias("value"),
